@@ -1,0 +1,29 @@
+"""Join helpers that broadcast only sides whose size has been checked.
+
+``join_small`` counts at most ``max_rows + 1`` rows of the small side and
+broadcasts it only when it fits; otherwise Spark plans a shuffle join, and
+adaptive execution may still switch to a broadcast once the real size of the
+shuffled side is known.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int | None = None) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most
+    ``max_rows`` rows. Without ``max_rows`` the choice is left to adaptive execution,
+    which measures the shuffled side at run time."""
+    if max_rows is not None and fits(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
