@@ -38,3 +38,8 @@ def utc_day_string(ts: Column | str) -> Column:
 def day_string_to_date(day: Column | str) -> Column:
     """Parse a ``yyyyMMdd`` string to a DATE (NULL when it is not one)."""
     return F.try_to_date(_col(day), "yyyyMMdd")
+
+
+def utc_instant(text: str) -> Column:
+    """The instant written as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
+    return F.to_timestamp(F.lit(text.strip() + "Z"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import accesslog as al
-from ..functions.timebuckets import day_string_to_date, epoch_floor, utc_day_string
+from ..functions.timebuckets import day_string_to_date, epoch_floor, utc_day_string, utc_instant
 from .clicks import row_key
 
 
@@ -119,7 +119,7 @@ def distinct_visitors_daily_approx(clicks: DataFrame, lg_config_k: int = 14) ->
 
 def today_so_far_counts(clicks: DataFrame, as_of: str) -> DataFrame:
     """Clicks per course of the day of ``as_of`` (a UTC instant) that had arrived by ``as_of``."""
-    instant = F.to_timestamp(F.lit(as_of))
+    instant = utc_instant(as_of)
     as_of_day = utc_day_string(instant)
     return (clicks.where((F.col("timestamp") <= instant) & (F.col("day") == as_of_day))
             .groupBy("course_id").agg(F.count(F.lit(1)).alias("click_count")))

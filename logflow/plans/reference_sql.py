@@ -38,4 +38,7 @@ def reference_sql(name: str) -> str | None:
               if any(re.search(rf"\b{n}\b", body) for n in names)]
     if not needed:
         return body
-    return "WITH " + ",\n".join(needed) + "\n" + body
+    prefix = "WITH " + ",\n".join(needed)
+    if body.upper().startswith("WITH "):
+        return prefix + ",\n" + body[5:]
+    return prefix + "\n" + body
