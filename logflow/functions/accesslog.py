@@ -1,10 +1,11 @@
 """Column expressions that take an access-log line apart.
 
 A line has five tab-separated fields: client address, ``yyyy-MM-dd HH:mm:ss``
-time, quoted request ``"METHOD /path PROTO"``, status code and referer. Every
-expression here is flat (built straight from the line with ``split``, ``get``
-and regular expressions) so that Catalyst can copy it into pushed-down filters
-without multiplying the work.
+time, quoted request ``"METHOD /path PROTO"``, status code and referer. The
+expressions are flat (``split``, ``get`` and regular expressions, no nested
+re-splitting), and every value that could be malformed is parsed with a
+``try_`` function, so an expression evaluated early on a rejected line (as
+Catalyst may do when it pushes a filter down) yields NULL instead of failing.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def log_field(line: Column | str, index: int) -> Column:
 def parse_log_time(text: Column | str) -> Column:
     """Instant of a ``yyyy-MM-dd HH:mm:ss`` UTC time, NULL unless it is exactly that and real."""
     t = _col(text)
-    part = lambda start, length: F.substring(t, start, length).cast("int")
+    part = lambda start, length: F.substring(t, start, length).try_cast("int")
     made = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
                                 part(18, 2).cast("decimal(16,6)"), F.lit("UTC"))
     return F.when(t.rlike(LOG_TIME_PATTERN), made)

@@ -37,34 +37,40 @@ def parse_access_log(messages: DataFrame, value_col: str = "value",
 
     Keeps the message columns other than ``key`` and ``value`` and adds
     ``line, ip, time, ts, day, url, course_id, status_code, referer, reason``.
+
+    The line is decoded and split once per message; the typed fields are then
+    produced by one ``inline`` of a single-row array. Filters on the parsed
+    fields (``reason``, ``course_id``) cannot be pushed below that generator,
+    so Catalyst does not copy the whole parse into the filter condition, and
+    every field is computed exactly once.
     """
-    line = decode_utf8(value_col)
     keep = [c for c in messages.columns if c not in ("key", value_col)]
-    parsed = messages.select(*keep, line.alias("line"))
-    time_text = al.log_field("line", 1)
-    url = al.request_url(al.log_field("line", 2))
-    parsed = parsed.select(
-        *keep, "line",
-        al.has_min_fields("line").alias("_fields_ok"),
-        al.log_field("line", 0).alias("ip"),
-        time_text.alias("_time_text"),
-        al.parse_log_time(time_text).alias("ts"),
-        url.alias("url"),
-        al.parse_status(al.log_field("line", 3)).alias("status_code"),
-        al.course_id_from_url(url, course_prefix).alias("course_id"),
-        al.log_field("line", 4).alias("referer"),
-    )
+    decoded = messages.select(*keep, decode_utf8(value_col).alias("line"))
+    fields = decoded.select(*keep, "line", F.split("line", al.FIELD_SEPARATOR).alias("_f"),
+                            al.has_min_fields("line").alias("_fields_ok"))
+    part = lambda i: F.get(F.col("_f"), F.lit(i))
+    split_up = fields.select(*keep, "line", "_fields_ok", part(0).alias("ip"),
+                             part(1).alias("_time_text"), part(2).alias("_request"),
+                             part(3).alias("_status_text"), part(4).alias("referer"))
+    url = al.request_url("_request")
+    compact = al.compact_log_time("_time_text")
+    typed = split_up.select(
+        *keep, "line", "_fields_ok", "ip", "referer",
+        compact.alias("time"), al.parse_log_time("_time_text").alias("ts"),
+        F.substring(compact, 1, 8).alias("day"), url.alias("url"),
+        al.parse_status("_status_text").alias("status_code"),
+        al.course_id_from_url(url, course_prefix).alias("_course"))
     reason = (F.when(F.col("line").isNull(), F.lit("null_value"))
               .when(~F.col("_fields_ok"), F.lit("too_few_fields"))
               .when(F.col("ts").isNull(), F.lit("bad_time"))
               .when(F.col("url").isNull(), F.lit("bad_url"))
               .when(F.col("status_code").isNull(), F.lit("bad_status"))
-              .when(F.col("course_id").isNull(), F.lit("bad_course_id")))
-    compact = al.compact_log_time("_time_text")
-    return parsed.select(
-        *keep, "line", "ip",
-        compact.alias("time"), "ts", F.substring(compact, 1, 8).alias("day"),
-        "url", "course_id", "status_code", "referer", reason.alias("reason"))
+              .when(F.col("_course").isNull(), F.lit("bad_course_id")))
+    verdict = F.struct(F.col("_course").alias("course_id"), reason.alias("reason"))
+    parsed = typed.select(*keep, "line", "ip", "time", "ts", "day", "url", "status_code",
+                          "referer", F.inline(F.array(verdict)))
+    return parsed.select(*keep, "line", "ip", "time", "ts", "day", "url", "course_id",
+                         "status_code", "referer", "reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

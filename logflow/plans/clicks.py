@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import click_analytics as ca
 from ..operators import click_reports as cr
 from ..operators import clicks as ck
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread_small_input
 
 WEBLOG = "weblog_messages"
 
 
 def weblog_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, WEBLOG)
+    """The access-log topics, spread over all cores when they arrive in too few splits."""
+    return spread_small_input(read_table(spark, root, WEBLOG))
 
 
 def clicks(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

@@ -55,3 +55,32 @@ def stream_parquet_dir(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame scans (file metadata only)."""
+    spark = df.sparkSession
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small_input(df: DataFrame, max_bytes: int | None = 1 << 30) -> DataFrame:
+    """Spread an input over all cores before CPU-heavy parsing, when it arrives in
+    fewer partitions than there are cores (e.g. one file with one row group).
+
+    Only inputs of at most ``max_bytes`` are redistributed (None: no size limit,
+    for bounded micro-batches); larger inputs already come in many splits, and
+    a full shuffle of them would cost more than it saves.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if max_bytes is not None and input_bytes(df) > max_bytes:
+        return df
+    return df.repartition(target)

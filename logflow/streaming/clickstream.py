@@ -21,6 +21,7 @@ from ..functions.timebuckets import epoch_floor
 from ..operators import clicks as ck
 from ..operators.clicks import row_key
 from ..sinks.batch_dirs import read_batches, write_batch
+from ..sources.tables import spread_small_input
 from .progress import record_progress, unseen_messages
 from .runner import drain, start_batches
 
@@ -53,7 +54,8 @@ def click_counter_handler(spark: SparkSession, run: str, strict: bool = False):
     """The per-batch function of the click-counter stream, writing below ``run``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(spark, batch, f"{run}/progress", batch_id)
+        fresh = unseen_messages(spark, spread_small_input(batch, None), f"{run}/progress",
+                                batch_id)
         parsed = ck.parse_access_log(fresh)
         if strict:
             parsed = ck.fail_on_reject(parsed)
@@ -127,7 +129,8 @@ def run_hourly_clicks(stream: DataFrame, run: str) -> None:
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(spark, batch, f"{run}/progress", batch_id)
+        fresh = unseen_messages(spark, spread_small_input(batch, None), f"{run}/progress",
+                                batch_id)
         clicks = (ck.course_clicks(ck.parse_access_log(fresh))
                   .select(*ck.MESSAGE_KEY, "ts", "course_id").distinct())
         hourly = clicks.groupBy(epoch_floor("ts", 3600).alias("window_start"), "course_id") \
