@@ -145,3 +145,16 @@ def row_key(*parts: Column | str) -> Column:
     """Counter row key: the parts joined by '_'."""
     return F.concat_ws("_", *[F.col(p).cast("string") if isinstance(p, str) else p.cast("string")
                               for p in parts])
+
+
+def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
+    """Distinct rejected messages per topic partition and reason, with the share of the
+    partition's distinct messages they make up: a producer writing malformed lines
+    shows up as one partition with a high share."""
+    parsed = parse_access_log(messages).select(*MESSAGE_KEY, "reason").distinct()
+    totals = parsed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_messages"))
+    rejects = (parsed.where(F.col("reason").isNotNull())
+               .groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("rejects")))
+    return (rejects.join(totals, ["topic", "partition"])
+            .select("topic", "partition", "reason", "rejects",
+                    (F.col("rejects") / F.col("_messages")).alias("share")))

@@ -162,3 +162,8 @@ def top_courses_approx(spark: SparkSession, root: str) -> DataFrame:
 def hourly_course_clicks_batch(spark: SparkSession, root: str) -> DataFrame:
     """Course clicks per event-time hour, computed over the whole table at once."""
     return cr.hourly_course_clicks(clicks(spark, root))
+
+
+def reject_reasons_by_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected access-log messages per topic partition and reason, with their share."""
+    return ck.reject_reasons_by_partition(weblog_messages(spark, root))
