@@ -60,23 +60,26 @@ def click_counter_handler(spark: SparkSession, run: str, strict: bool = False):
         if strict:
             parsed = ck.fail_on_reject(parsed)
         parsed = parsed.persist()
+        counts = None
         try:
             rejects = (parsed.where(F.col("reason").isNotNull())
                        .select(*ck.MESSAGE_KEY, "line", "reason").distinct())
             write_batch(rejects, f"{run}/rejects", batch_id)
-            clicks = (ck.course_clicks(parsed)
+            counts = (ck.course_clicks(parsed)
                       .select(*ck.MESSAGE_KEY, "day", "course_id",
                               al.referer_host("referer").alias("host"))
-                      .distinct())
-            course = clicks.groupBy("day", "course_id").agg(
-                F.count(F.lit(1)).alias("click_count"))
-            write_batch(course, f"{run}/course_deltas", batch_id)
-            search = (clicks.where(F.col("host") != "")
+                      .distinct()
                       .groupBy("day", "host", "course_id")
-                      .agg(F.count(F.lit(1)).alias("click_count")))
-            write_batch(search, f"{run}/search_deltas", batch_id)
+                      .agg(F.count(F.lit(1)).alias("click_count"))
+                      .persist())
+            course = counts.groupBy("day", "course_id").agg(
+                F.sum("click_count").alias("click_count"))
+            write_batch(course, f"{run}/course_deltas", batch_id)
+            write_batch(counts.where(F.col("host") != ""), f"{run}/search_deltas", batch_id)
             record_progress(batch, f"{run}/progress", batch_id)
         finally:
+            if counts is not None:
+                counts.unpersist()
             parsed.unpersist()
 
     return handle
