@@ -85,3 +85,8 @@ def as_topic_messages(kept: DataFrame, topic: str) -> DataFrame:
     return kept.select(F.lit(topic).alias("topic"),
                        visit_name().cast("binary").alias("key"),
                        F.col("value").cast("binary").alias("value"))
+
+
+def blacklist_transform(blocked: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    """The filter as a per-batch hook: ``batch.transform(blacklist_transform(blocked))``."""
+    return lambda visits: filter_visits(visits, blocked, max_broadcast_rows)

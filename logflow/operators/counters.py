@@ -112,3 +112,10 @@ def day_keys(spark, first_day: str, last_day: str, courses: list[int]) -> DataFr
         F.to_date(F.lit(first_day), "yyyyMMdd"), F.to_date(F.lit(last_day), "yyyyMMdd"))).alias("d"))
     per_day = days.select("d", F.explode(F.array(*[F.lit(int(c)) for c in courses])).alias("c"))
     return per_day.select(row_key(F.date_format("d", "yyyyMMdd"), F.col("c")).alias("row_key"))
+
+
+def upsert_cells(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """Cells after putting ``updates`` into ``existing``: per cell the value at the highest
+    version wins (a put replaces a lower version); returns one row per cell."""
+    cols = [*CELL_KEY, "value", "version"]
+    return resolve_cells(existing.select(*cols).unionByName(updates.select(*cols)))

@@ -43,18 +43,20 @@ def append_rows(df: DataFrame, target: SqlTarget, batch_id: int) -> None:
     write_batch(df, target.path, batch_id)
 
 
-def merge_statement(table: str, staging: str, key: str, columns: list[str]) -> str:
-    """Standard SQL ``MERGE`` that updates matching keys and inserts new ones."""
-    others = [c for c in columns if c != key]
+def merge_statement(table: str, staging: str, key: str | list[str], columns: list[str]) -> str:
+    """Standard SQL ``MERGE`` that updates rows with matching keys and inserts new ones."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in columns if c not in keys]
+    on = " AND ".join(f't."{k}" = s."{k}"' for k in keys)
     sets = ", ".join(f't."{c}" = s."{c}"' for c in others)
     cols = ", ".join(f'"{c}"' for c in columns)
     vals = ", ".join(f's."{c}"' for c in columns)
-    return (f'MERGE INTO {table} t USING {staging} s ON t."{key}" = s."{key}" '
+    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
 
 
-def upsert_rows(spark: SparkSession, df: DataFrame, target: SqlTarget, key: str,
+def upsert_rows(spark: SparkSession, df: DataFrame, target: SqlTarget, key: str | list[str],
                 batch_id: int) -> None:
     """Update the rows of existing keys and insert new keys."""
     if target.is_jdbc:

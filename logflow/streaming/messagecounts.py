@@ -19,8 +19,9 @@ from ..operators.offsets import current_offsets
 from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
 from ..sources.schemas import OFFSET_STORE_SCHEMA
 from ..functions.timebuckets import epoch_floor
+from ..sinks.sql_tables import SqlTarget, upsert_rows
 from .progress import record_progress, unseen_messages
-from .runner import drain
+from .runner import drain, start_batches
 
 PARTITION_COUNT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -125,14 +126,17 @@ def _positions(store: DataFrame, saved: DataFrame, group_id: str, topic: str) ->
 
 
 def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, group_id: str,
-                             topic: str, processing_time: str | None = None) -> None:
+                             topic: str, processing_time: str | None = None,
+                             offset_table: SqlTarget | None = None) -> None:
     """Consume ``topic`` from the positions stored for ``group_id``, batch by batch.
 
     Each batch starts every partition at its current position (the store's
     latest row for the group and topic, replaced by ranges saved by earlier
     batches; the earliest offset for partitions without one), counts the
     messages it consumed, skips the batch when there were none, and saves all
-    of its ranges together after the count, one row per partition.
+    of its ranges together after the count, one row per partition. With a
+    JDBC ``offset_table`` the same rows are also merged into the database table
+    keyed by (topic, group_id, partition), in one statement per batch.
     """
     spark = stream.sparkSession
     saved_path = f"{run}/offsets"
@@ -161,13 +165,18 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
                                  "from_offset", "until_offset",
                                  F.lit(now).cast("timestamp").alias("committed_at"))
             write_batch(rows, saved_path, batch_id)
+            if offset_table is not None:
+                upsert_rows(spark, rows, offset_table, STORE_KEY, batch_id)
         finally:
             fresh.unpersist()
 
+    if processing_time:
+        return start_batches(stream, handle, f"{run}/checkpoint", processing_time)
     try:
         drain(stream, handle, f"{run}/checkpoint")
     finally:
         store.unpersist()
+    return None
 
 
 def read_offset_table(spark: SparkSession, store: DataFrame, run: str, group_id: str,

@@ -18,7 +18,7 @@ from ..functions.text import COMMA
 from ..operators.tokens import batch_word_counts, earliest_versions
 from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
 from ..sinks.topics import publish_batch
-from .runner import drain
+from .runner import drain, start_batches
 from .wordcount import BATCH_COUNT_SCHEMA
 
 SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
@@ -86,3 +86,22 @@ def relay_lines(stream: DataFrame, run: str, topic: str, format: str = "parquet"
 
 def read_relayed(spark: SparkSession, run: str) -> DataFrame:
     return read_batches(spark, f"{run}/topic", RELAYED_SCHEMA).drop("batch_id")
+
+
+def watch_directory_counts(spark: SparkSession, folder: str, run: str, glob: str = "*.csv",
+                           delimiter: str = COMMA, seconds: int = 10,
+                           processing_time: str | None = None):
+    """Count tokens of text files arriving in ``folder``, per ``seconds``-long batch of
+    file modification time. The file source remembers the files it has read in the
+    checkpoint, so files present at start are read, each file once, across restarts."""
+    from ..sources.streams import text_file_stream
+    stream = text_file_stream(spark, folder, glob=glob)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch_word_counts(batch, "modified_at", seconds, delimiter),
+                    f"{run}/counts", batch_id)
+
+    if processing_time:
+        return start_batches(stream, handle, f"{run}/checkpoint", processing_time)
+    drain(stream, handle, f"{run}/checkpoint")
+    return None

@@ -24,6 +24,7 @@ from ..functions.text import SPACE, split_tokens
 from ..functions.timebuckets import epoch_floor
 from ..operators.tokens import batch_word_counts
 from ..sinks.batch_dirs import latest_batch, read_batches, write_batch
+from ..sinks.console import show_batch
 from ..sinks.sql_tables import SqlTarget, append_rows, read_upserted, upsert_rows
 from .runner import drain
 
@@ -43,10 +44,7 @@ TOTAL_SCHEMA = T.StructType([
 
 
 def _show(df: DataFrame, header: str, rows: int) -> None:
-    print("-" * 43)
-    print(header)
-    print("-" * 43)
-    df.show(rows, truncate=False)
+    show_batch(df, header, rows)
 
 
 # ------------------------------------------------------------ counts per batch

@@ -170,3 +170,32 @@ def test_checkpoint_folders_stay_below_the_run(spark, scratch):
                         f"{run}/checkpoint", show_rows=0)
     assert sorted(os.listdir(run)) == ["checkpoint", "counts"]
     assert wc.read_per_batch_counts(spark, f"{run}/counts").agg(F.sum("count")).first()[0] == 1
+
+
+def test_watched_folder_reads_each_file_once(spark, scratch):
+    folder, run = f"{scratch}/drop", f"{scratch}/run"
+    os.makedirs(folder)
+    stamp = 1_772_700_000  # a fixed modification time, 2026-03-05
+
+    def drop(name, text, mtime):
+        path = os.path.join(folder, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(path, (mtime, mtime))
+
+    drop("a.csv", "x,y\n,x,\n", stamp)
+    drop("skip.txt", "x y\n", stamp)
+    td.watch_directory_counts(spark, folder, run)
+    drop("b.csv", "x\n", stamp + 20)
+    td.watch_directory_counts(spark, folder, run)
+    got = sorted((r.batch_start.timestamp() - stamp // 10 * 10, r.word, r["count"])
+                 for r in td.read_directory_counts(spark, run).collect())
+    assert got == [(0, "", 1), (0, "x", 2), (0, "y", 1), (20, "x", 1)]
+
+
+def test_merge_statement_for_composite_keys():
+    from logflow.sinks.sql_tables import merge_statement
+    sql = merge_statement("offsets", "offsets_staging", ["topic", "group_id", "partition"],
+                          ["topic", "group_id", "partition", "from_offset", "until_offset"])
+    assert 'ON t."topic" = s."topic" AND t."group_id" = s."group_id" AND ' in sql
+    assert 'UPDATE SET t."from_offset" = s."from_offset", t."until_offset" = s."until_offset"' in sql
