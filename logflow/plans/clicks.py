@@ -33,9 +33,13 @@ def clicks(spark: SparkSession, root: str, columns: list[str] | None = None) ->
     return ck.course_clicks(parsed).select(*wanted).distinct()
 
 
-def requests(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct accepted requests, course id 0 included."""
-    return ck.accepted_requests(weblog_messages(spark, root))
+def requests(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct accepted requests, course id 0 included, optionally narrowed to ``columns``
+    (the message key is always kept)."""
+    parsed = ck.parse_access_log(weblog_messages(spark, root))
+    wanted = [*ck.CLICK_COLUMNS, "timestamp"] if columns is None else \
+        [*ck.MESSAGE_KEY, *[c for c in columns if c not in ck.MESSAGE_KEY]]
+    return ck.accepted(parsed).select(*wanted).distinct()
 
 
 def clean_access_log(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +64,7 @@ def course_ids_from_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def referer_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Referring host extracted from each distinct referer of course clicks."""
-    return ck.referer_hosts(clicks(spark, root))
+    return ck.referer_hosts(clicks(spark, root, ["referer"]))
 
 
 def course_clicks_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -75,12 +79,13 @@ def search_clicks_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def course_status_clicks_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily course hits by response status."""
-    return cr.course_status_clicks_daily(clicks(spark, root))
+    return cr.course_status_clicks_daily(
+        clicks(spark, root, ["day", "course_id", "status_code"]))
 
 
 def referral_share_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of each course's daily hits that came with a referring host."""
-    return cr.referral_share_daily(clicks(spark, root))
+    return cr.referral_share_daily(clicks(spark, root, ["day", "course_id", "referer"]))
 
 
 def top_courses_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -90,48 +95,49 @@ def top_courses_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_clients_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten client addresses with the most course clicks each day."""
-    return cr.heavy_clients_daily(clicks(spark, root))
+    return cr.heavy_clients_daily(clicks(spark, root, ["day", "ip"]))
 
 
 def course_clicks_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Course click totals per day, per ISO week and overall."""
-    return cr.course_clicks_rollup(clicks(spark, root))
+    return cr.course_clicks_rollup(clicks(spark, root, ["day", "course_id"]))
 
 
 def distinct_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct client addresses per day and course page."""
-    return cr.distinct_visitors_daily(clicks(spark, root))
+    return cr.distinct_visitors_daily(clicks(spark, root, ["day", "course_id", "ip"]))
 
 
 def distinct_visitors_daily_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketch estimate of distinct client addresses per day and course page."""
-    return cr.distinct_visitors_daily_approx(clicks(spark, root))
+    return cr.distinct_visitors_daily_approx(
+        clicks(spark, root, ["day", "course_id", "ip"]))
 
 
 def today_so_far_counts(spark: SparkSession, root: str,
                         as_of: str = "2026-03-15 12:00:00") -> DataFrame:
     """Hits per course of the day of ``as_of`` known by ``as_of`` (UTC)."""
-    return cr.today_so_far_counts(clicks(spark, root), as_of)
+    return cr.today_so_far_counts(clicks(spark, root, ["day", "course_id", "timestamp"]), as_of)
 
 
 def late_click_report(spark: SparkSession, root: str) -> DataFrame:
     """Clicks by line day and arrival day."""
-    return cr.late_click_report(clicks(spark, root))
+    return cr.late_click_report(clicks(spark, root, ["day", "timestamp"]))
 
 
 def status_error_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly request volume and error shares."""
-    return cr.status_error_rate_hourly(requests(spark, root))
+    return cr.status_error_rate_hourly(requests(spark, root, ["ts", "status_code"]))
 
 
 def search_terms_daily(spark: SparkSession, root: str) -> DataFrame:
     """Course clicks per day, referring host and search text."""
-    return cr.search_terms_daily(clicks(spark, root))
+    return cr.search_terms_daily(clicks(spark, root, ["day", "referer"]))
 
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each client's course clicks grouped into sessions split by 30 idle minutes."""
-    return ca.click_sessions(clicks(spark, root))
+    return ca.click_sessions(clicks(spark, root, ["ip", "ts", "course_id"]))
 
 
 def course_click_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -141,27 +147,28 @@ def course_click_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def click_spike_detection(spark: SparkSession, root: str) -> DataFrame:
     """Hours in which a course page got far more clicks than usual."""
-    return ca.click_spike_detection(clicks(spark, root))
+    return ca.click_spike_detection(clicks(spark, root, ["ts", "course_id"]))
 
 
 def bot_client_detection(spark: SparkSession, root: str) -> DataFrame:
     """Crawler likelihood score per client address."""
-    return ca.bot_client_detection(clicks(spark, root))
+    return ca.bot_client_detection(
+        clicks(spark, root, ["ip", "ts", "course_id", "status_code", "referer"]))
 
 
 def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per-day median, 95th and 99th percentile arrival delay."""
-    return ca.arrival_delay_quantiles(requests(spark, root))
+    return ca.arrival_delay_quantiles(requests(spark, root, ["day", "ts", "timestamp"]))
 
 
 def top_courses_approx(spark: SparkSession, root: str) -> DataFrame:
     """Each day's course pages with at least 1% of the day's clicks."""
-    return ca.top_courses_approx(clicks(spark, root))
+    return ca.top_courses_approx(clicks(spark, root, ["day", "course_id"]))
 
 
 def hourly_course_clicks_batch(spark: SparkSession, root: str) -> DataFrame:
     """Course clicks per event-time hour, computed over the whole table at once."""
-    return cr.hourly_course_clicks(clicks(spark, root))
+    return cr.hourly_course_clicks(clicks(spark, root, ["ts", "course_id"]))
 
 
 def reject_reasons_by_partition(spark: SparkSession, root: str) -> DataFrame:
