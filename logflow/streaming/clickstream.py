@@ -59,16 +59,19 @@ def click_counter_handler(spark: SparkSession, run: str, strict: bool = False):
         parsed = ck.parse_access_log(fresh)
         if strict:
             parsed = ck.fail_on_reject(parsed)
-        parsed = parsed.persist()
+        accepted = F.col("reason").isNull() & (F.col("course_id") != 0)
+        # Keep in memory only what the outputs need: the raw line of rejects alone.
+        verdicts = parsed.select(
+            *ck.MESSAGE_KEY, "reason", "day", "course_id",
+            F.when(accepted, al.referer_host("referer")).alias("host"),
+            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")).persist()
         counts = None
         try:
-            rejects = (parsed.where(F.col("reason").isNotNull())
+            rejects = (verdicts.where(F.col("reason").isNotNull())
                        .select(*ck.MESSAGE_KEY, "line", "reason").distinct())
             write_batch(rejects, f"{run}/rejects", batch_id)
-            counts = (ck.course_clicks(parsed)
-                      .select(*ck.MESSAGE_KEY, "day", "course_id",
-                              al.referer_host("referer").alias("host"))
-                      .distinct()
+            counts = (verdicts.where(accepted)
+                      .select(*ck.MESSAGE_KEY, "day", "course_id", "host").distinct()
                       .groupBy("day", "host", "course_id")
                       .agg(F.count(F.lit(1)).alias("click_count"))
                       .persist())
@@ -76,11 +79,11 @@ def click_counter_handler(spark: SparkSession, run: str, strict: bool = False):
                 F.sum("click_count").alias("click_count"))
             write_batch(course, f"{run}/course_deltas", batch_id)
             write_batch(counts.where(F.col("host") != ""), f"{run}/search_deltas", batch_id)
-            record_progress(batch, f"{run}/progress", batch_id)
+            record_progress(verdicts, f"{run}/progress", batch_id)
         finally:
             if counts is not None:
                 counts.unpersist()
-            parsed.unpersist()
+            verdicts.unpersist()
 
     return handle
 
