@@ -54,3 +54,28 @@ def latest_batch(df: DataFrame) -> DataFrame:
     """Rows of the highest ``batch_id`` present (for tables rewritten whole by each batch)."""
     top = df.agg(F.max("batch_id").alias("batch_id"))
     return df.join(F.broadcast(top), "batch_id", "left_semi")
+
+
+def batch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches written to ``table`` (folder listing only)."""
+    if not _exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def read_latest_before(spark: SparkSession, table: str, schema: T.StructType,
+                       batch_id: int) -> DataFrame:
+    """The newest batch below ``batch_id`` of a table whose batches are cumulative
+    snapshots; only that one folder is read, however many batches exist."""
+    earlier = [i for i in batch_ids(spark, table) if i < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(table, max(earlier)))

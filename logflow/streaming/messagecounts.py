@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators.offsets import STORE_KEY, batch_offset_ranges as offset_ranges_of
 from ..operators.offsets import current_offsets
-from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
+from ..sinks.batch_dirs import read_batches, read_latest_before, write_batch
 from ..sources.schemas import OFFSET_STORE_SCHEMA
 from ..functions.timebuckets import epoch_floor
 from ..sinks.sql_tables import SqlTarget, upsert_rows
@@ -143,9 +143,9 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
     store = store.select(*OFFSET_STORE_SCHEMA.fieldNames()).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        saved = read_batches_before(spark, saved_path, OFFSET_STORE_SCHEMA, batch_id)
-        starts = _positions(store, saved.drop("batch_id"), group_id, topic) \
-            .select("partition", F.col("until_offset").alias("_start"))
+        saved = read_latest_before(spark, saved_path, OFFSET_STORE_SCHEMA, batch_id)
+        positions = _positions(store, saved, group_id, topic).persist()
+        starts = positions.select("partition", F.col("until_offset").alias("_start"))
         messages = batch.where(F.col("topic") == topic).select("topic", "partition", "offset")
         fresh = (messages.join(F.broadcast(starts), "partition", "left")
                  .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
@@ -164,11 +164,16 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
             rows = ranges.select("topic", F.lit(group_id).alias("group_id"), "partition",
                                  "from_offset", "until_offset",
                                  F.lit(now).cast("timestamp").alias("committed_at"))
-            write_batch(rows, saved_path, batch_id)
+            # Save the whole position table: this batch's ranges replace their
+            # partitions' rows, other partitions keep theirs.
+            snapshot = current_offsets(positions.select(*OFFSET_STORE_SCHEMA.fieldNames())
+                                       .unionByName(rows))
+            write_batch(snapshot.select(*OFFSET_STORE_SCHEMA.fieldNames()), saved_path, batch_id)
             if offset_table is not None:
                 upsert_rows(spark, rows, offset_table, STORE_KEY, batch_id)
         finally:
             fresh.unpersist()
+            positions.unpersist()
 
     if processing_time:
         return start_batches(stream, handle, f"{run}/checkpoint", processing_time)
@@ -182,7 +187,7 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
 def read_offset_table(spark: SparkSession, store: DataFrame, run: str, group_id: str,
                       topic: str) -> DataFrame:
     """The group's offset rows for the topic after the job: one per partition."""
-    saved = read_batches(spark, f"{run}/offsets", OFFSET_STORE_SCHEMA).drop("batch_id")
+    saved = read_latest_before(spark, f"{run}/offsets", OFFSET_STORE_SCHEMA, 1 << 62)
     return (_positions(store.select(*OFFSET_STORE_SCHEMA.fieldNames()), saved, group_id, topic)
             .select(*STORE_KEY, "from_offset", "until_offset"))
 

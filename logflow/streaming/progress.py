@@ -5,7 +5,8 @@ Copies of a message redelivered inside one batch are removed with
 is at or below the highest offset already processed for its partition. A
 partition's offsets arrive in increasing order across batches, as a topic
 consumer delivers them, so this needs one row per topic partition of state
-instead of one row per message.
+instead of one row per message. Each batch saves the whole table (a snapshot
+of every partition seen so far), so the next batch reads one small folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sinks.batch_dirs import read_batches_before, write_batch
+from ..sinks.batch_dirs import read_latest_before, write_batch
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -28,8 +29,8 @@ def committed_offsets(spark: SparkSession, progress: str, batch_id: int) -> Data
 
     One row per topic partition: small by construction, so it is broadcast.
     """
-    return (read_batches_before(spark, progress, PROGRESS_SCHEMA, batch_id)
-            .groupBy("topic", "partition").agg(F.max("offset").alias("_committed")))
+    return (read_latest_before(spark, progress, PROGRESS_SCHEMA, batch_id)
+            .select("topic", "partition", F.col("offset").alias("_committed")))
 
 
 def unseen_messages(spark: SparkSession, batch: DataFrame, progress: str,
@@ -42,6 +43,10 @@ def unseen_messages(spark: SparkSession, batch: DataFrame, progress: str,
 
 
 def record_progress(batch: DataFrame, progress: str, batch_id: int) -> None:
-    """Save the highest offset per partition seen in ``batch``; call after the outputs."""
-    write_batch(batch.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
+    """Save the highest offset per partition processed up to and including ``batch``;
+    call after the outputs are written."""
+    spark = batch.sparkSession
+    before = read_latest_before(spark, progress, PROGRESS_SCHEMA, batch_id)
+    current = batch.select("topic", "partition", "offset").unionByName(before)
+    write_batch(current.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
                 progress, batch_id)
