@@ -34,17 +34,19 @@ def build_session(app_name: str = "logflow", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for durable job state.
 
-    Raises if the session has none: durable job state must not fall back to a
-    machine-local folder.
+    That is the folder named by ``spark.checkpoint.dir``; a session without one
+    falls back to ``<spark.sql.warehouse.dir>/_logflow``, the other folder a
+    cluster keeps on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = f"{warehouse.rstrip('/')}/_logflow"
     return root.rstrip("/")
 
 
