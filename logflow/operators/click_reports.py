@@ -158,3 +158,19 @@ def hourly_course_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks per (UTC hour of the line time, course_id)."""
     return (clicks.groupBy(epoch_floor("ts", 3600).alias("window_start"), "course_id")
             .agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def new_vs_returning_visitors_daily(clicks: DataFrame) -> DataFrame:
+    """Per day: distinct client addresses, those clicking for the first time in the
+    data and those seen on an earlier day.
+
+    Each address's first day comes from a window over its distinct active days,
+    at most one row per day however many clicks the address made.
+    """
+    active = clicks.select("day", "ip").distinct()
+    first = F.min("day").over(Window.partitionBy("ip"))
+    is_new = (F.col("day") == F.col("_first")).cast("long")
+    return (active.withColumn("_first", first)
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.sum(is_new).alias("new_visitors"))
+            .withColumn("returning_visitors", F.col("visitors") - F.col("new_visitors")))

@@ -152,3 +152,12 @@ def keyed_message_counts(messages: DataFrame) -> DataFrame:
     return distinct.groupBy("key").agg(F.count(F.lit(1)).alias("messages"),
                                        F.min("timestamp").alias("first_ts"),
                                        F.max("timestamp").alias("last_ts"))
+
+
+def commit_rate_hourly(store: DataFrame) -> DataFrame:
+    """Per consumer group, topic and UTC hour of commit: distinct commits and the offsets
+    they cover (until - from), to spot stalled or lagging consumers."""
+    commits = store.select(*STORE_KEY, "from_offset", "until_offset", "committed_at").distinct()
+    return (commits.groupBy("group_id", "topic", epoch_floor("committed_at", 3600).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("commits"),
+                 F.sum(F.col("until_offset") - F.col("from_offset")).alias("offsets_committed")))

@@ -174,3 +174,8 @@ def hourly_course_clicks_batch(spark: SparkSession, root: str) -> DataFrame:
 def reject_reasons_by_partition(spark: SparkSession, root: str) -> DataFrame:
     """Rejected access-log messages per topic partition and reason, with their share."""
     return ck.reject_reasons_by_partition(weblog_messages(spark, root))
+
+
+def new_vs_returning_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per day split into first-time and returning addresses."""
+    return cr.new_vs_returning_visitors_daily(clicks(spark, root, ["day", "ip"]))

@@ -102,3 +102,8 @@ def offset_table_resume(spark: SparkSession, root: str, group_id: str = "clicks-
     mc.resume_with_offset_table(stream_table(spark, root, "weblog_messages"), store, run,
                                 group_id, topic)
     return mc.read_offset_table(spark, store, run, group_id, topic)
+
+
+def commit_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Commits and committed offsets per consumer group, topic and hour."""
+    return off.commit_rate_hourly(read_table(spark, root, STORE))

@@ -47,13 +47,3 @@ def only_topics(messages: DataFrame, topics: list[str] | str) -> DataFrame:
     """Messages of the given topic(s); the filter reaches the Parquet scan."""
     topics = [topics] if isinstance(topics, str) else topics
     return messages.where(F.col("topic").isin(topics))
-
-
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): redelivered copies count once."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
-
-
-def decoded_value(col: str = "value"):
-    from ..functions.text import decode_utf8
-    return decode_utf8(col)
