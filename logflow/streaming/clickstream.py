@@ -20,7 +20,8 @@ from ..functions import accesslog as al
 from ..functions.timebuckets import epoch_floor
 from ..operators import clicks as ck
 from ..operators.clicks import row_key
-from ..sinks.batch_dirs import read_batches, write_batch
+from ..sinks import counter_store as cs
+from ..sinks.batch_dirs import batch_ids, read_batches, write_batch
 from ..sources.tables import spread_small_input
 from .progress import record_progress, unseen_messages
 from .runner import drain, start_batches
@@ -102,19 +103,61 @@ def run_click_counters(stream: DataFrame, run: str, processing_time: str | None
     return None
 
 
+def _compacted_through(spark: SparkSession, root: str) -> int:
+    """Last batch id folded into the compacted totals under ``root`` (-1 for none)."""
+    row = (cs.ledger(spark, root).orderBy(F.col("version").desc()).select("batch").first())
+    return -1 if row is None else int(row[0].split(":", 1)[1])
+
+
+def _current(spark: SparkSession, run: str, name: str, schema: T.StructType,
+             keys: list[str]) -> DataFrame:
+    """Counters of ``name``: compacted totals plus the deltas of later batches."""
+    root = f"{run}/{name}_totals"
+    through = _compacted_through(spark, root)
+    later = (read_batches(spark, f"{run}/{name}_deltas", schema)
+             .where(F.col("batch_id") > F.lit(through)).drop("batch_id"))
+    both = cs.read_totals(spark, root, schema).unionByName(later)
+    return both.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
+
+
+def compact_counters(spark: SparkSession, run: str) -> None:
+    """Fold every committed batch's deltas into new day-partitioned totals.
+
+    Run it from a separate job at any time: it reads the compacted totals and
+    the deltas of batches after the ones they include, writes the sum as the
+    next version and records the last batch id in the ledger, so readers then
+    touch one totals version plus the few newest delta folders.
+    """
+    for name, schema, keys in (("course", COURSE_DELTA_SCHEMA, ["day", "course_id"]),
+                               ("search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"])):
+        deltas = f"{run}/{name}_deltas"
+        ids = batch_ids(spark, deltas)
+        if not ids:
+            continue
+        last = max(ids)
+        root = f"{run}/{name}_totals"
+        if last <= _compacted_through(spark, root):
+            continue
+        through = _compacted_through(spark, root)
+        merged = (cs.read_totals(spark, root, schema)
+                  .unionByName(read_batches(spark, deltas, schema)
+                               .where((F.col("batch_id") > F.lit(through))
+                                      & (F.col("batch_id") <= F.lit(last))).drop("batch_id"))
+                  .groupBy(*keys).agg(F.sum("click_count").alias("click_count")))
+        cs.write_version(spark, root, merged.select(*schema.fieldNames()), f"through:{last}",
+                         partition_by=["day"])
+
+
 def course_counters(spark: SparkSession, run: str) -> DataFrame:
-    """Day-course counters: the sum of all batch deltas."""
-    deltas = read_batches(spark, f"{run}/course_deltas", COURSE_DELTA_SCHEMA)
-    totals = deltas.groupBy("day", "course_id").agg(F.sum("click_count").alias("click_count"))
+    """Day-course counters: compacted totals plus the deltas of later batches."""
+    totals = _current(spark, run, "course", COURSE_DELTA_SCHEMA, ["day", "course_id"])
     return totals.select("day", "course_id", row_key("day", "course_id").alias("row_key"),
                          "click_count")
 
 
 def search_counters(spark: SparkSession, run: str) -> DataFrame:
-    """Day-host-course counters: the sum of all batch deltas."""
-    deltas = read_batches(spark, f"{run}/search_deltas", SEARCH_DELTA_SCHEMA)
-    totals = deltas.groupBy("day", "host", "course_id").agg(
-        F.sum("click_count").alias("click_count"))
+    """Day-host-course counters: compacted totals plus the deltas of later batches."""
+    totals = _current(spark, run, "search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"])
     return totals.select("day", "host", "course_id",
                          row_key("day", "host", "course_id").alias("row_key"), "click_count")
 

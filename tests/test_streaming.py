@@ -49,6 +49,8 @@ def test_click_counter_stream_restart_and_redelivery(spark, scratch):
               weblog_row(1, 2, log_line(7, day="2026-03-01 08:00:00"))]  # late line, own day
     land(spark, first, "weblog_messages", landing)
     cs.run_click_counters(stream_parquet_dir(spark, landing, "weblog_messages", 1), run)
+    cs.compact_counters(spark, run)
+    cs.compact_counters(spark, run)  # nothing new: no second version
     land(spark, second, "weblog_messages", landing)
     cs.run_click_counters(stream_parquet_dir(spark, landing, "weblog_messages", 1), run)
 
@@ -59,6 +61,11 @@ def test_click_counter_stream_restart_and_redelivery(spark, scratch):
     assert_same_rows(spark_rows(cs.search_counters(spark, run)),
                      spark_rows(cr.search_clicks_daily(clicks)))
     assert [r.reason for r in cs.quarantined(spark, run).collect()] == ["too_few_fields"]
+    cs.compact_counters(spark, run)
+    assert_same_rows(spark_rows(cs.course_counters(spark, run)),
+                     spark_rows(cr.course_clicks_daily(clicks)))
+    from logflow.sinks import counter_store
+    assert counter_store.current_version(spark, f"{run}/course_totals")[0] == 2
 
 
 def test_replayed_batch_does_not_count_twice(spark, scratch):
