@@ -104,5 +104,5 @@ def search_term(referer: Column | str) -> Column:
     trailing carriage returns and surrounding spaces. NULL when there is no '='."""
     r = _col(referer)
     after = F.regexp_extract(r, r"(?s)^[^=]*=(.*)\z", 1)
-    tail_cleaned = F.regexp_replace(after, "\"?\r*\\z", "")
+    tail_cleaned = F.regexp_replace(after, "\r*\"?\r*\\z", "")
     return F.when(F.instr(r, "=") > 0, F.trim(tail_cleaned))

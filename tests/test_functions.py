@@ -142,3 +142,14 @@ def test_blacklist_rules(spark):
     assert bl.filter_visits(visits, empty).count() == 7
     flagged = bl.flag_visits(visits, blocked)
     assert flagged.where("not blocked").count() == 4 and flagged.count() == 7
+
+
+@pytest.mark.parametrize("referer,term", [
+    ('"https://s.example/q?x=abc"\r', "abc"), ('"https://s.example/q?x=abc"', "abc"),
+    ("https://s.example/q?x= a b ", "a b"), ('"https://s.example/q?x=a=b"', "a=b"),
+    ('"https://s.example/q"', None), ('"https://s.example/q?x="', ""),
+    ('"https://s.example/q?x=Straße und Daten"', "Straße und Daten"),
+    ('"https://s.example/q?x=abc""', 'abc"'),
+])
+def test_search_term(spark, referer, term):
+    assert one_col(spark, [referer]).select(al.search_term("v")).first()[0] == term
