@@ -24,7 +24,7 @@ from ..sinks import counter_store as cs
 from ..sinks.batch_dirs import batch_ids, read_batches, write_batch
 from ..sources.tables import spread_small_input
 from .progress import record_progress, unseen_messages
-from .runner import drain, start_batches
+from .runner import drain, run_batches, start_batches
 
 COURSE_DELTA_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
@@ -169,7 +169,8 @@ def quarantined(spark: SparkSession, run: str) -> DataFrame:
 
 # ------------------------------------------------------------ event-time hours
 
-def run_hourly_clicks(stream: DataFrame, run: str) -> None:
+def run_hourly_clicks(stream: DataFrame, run: str,
+                      processing_time: str | None = None):
     """Course clicks per event-time hour; late clicks add to their own hour.
 
     Each batch writes per-hour deltas; an hour's count is the sum of its
@@ -187,7 +188,7 @@ def run_hourly_clicks(stream: DataFrame, run: str) -> None:
         write_batch(hourly, f"{run}/hourly_deltas", batch_id)
         record_progress(batch, f"{run}/progress", batch_id)
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def hourly_counts(spark: SparkSession, run: str) -> DataFrame:
@@ -195,7 +196,8 @@ def hourly_counts(spark: SparkSession, run: str) -> DataFrame:
     return deltas.groupBy("window_start", "course_id").agg(F.sum("clicks").alias("clicks"))
 
 
-def run_hourly_clicks_watermarked(stream: DataFrame, run: str, lateness: str = "2 hours") -> None:
+def run_hourly_clicks_watermarked(stream: DataFrame, run: str, lateness: str = "2 hours",
+                                  processing_time: str | None = None):
     """Course clicks per event-time hour with a lateness limit.
 
     The watermark trails the latest line time seen by ``lateness``; an hour is
@@ -210,8 +212,8 @@ def run_hourly_clicks_watermarked(stream: DataFrame, run: str, lateness: str = "
     hourly = (clicks.groupBy(F.window("ts", "1 hour"), "course_id")
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select(F.col("window.start").alias("window_start"), "course_id", "clicks"))
-    drain(hourly, lambda df, batch_id: write_batch(df, f"{run}/hours", batch_id),
-          f"{run}/checkpoint", output_mode="append")
+    return run_batches(hourly, lambda df, batch_id: write_batch(df, f"{run}/hours", batch_id),
+                       f"{run}/checkpoint", processing_time, output_mode="append")
 
 
 def watermarked_hours(spark: SparkSession, run: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ..sources.schemas import OFFSET_STORE_SCHEMA
 from ..functions.timebuckets import epoch_floor
 from ..sinks.sql_tables import SqlTarget, upsert_rows
 from .progress import record_progress, unseen_messages
-from .runner import drain, start_batches
+from .runner import drain, run_batches, start_batches
 
 PARTITION_COUNT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -50,7 +50,8 @@ def _fresh(spark: SparkSession, batch: DataFrame, run: str, batch_id: int,
     return messages, fresh
 
 
-def count_from_start(stream: DataFrame, run: str, topic: str) -> None:
+def count_from_start(stream: DataFrame, run: str, topic: str,
+                     processing_time: str | None = None):
     """Count a topic's messages per partition from its earliest offset.
 
     Nothing outlives the launch: the run folder is new for every launch, so
@@ -66,7 +67,7 @@ def count_from_start(stream: DataFrame, run: str, topic: str) -> None:
         write_batch(counts, f"{run}/counts", batch_id)
         record_progress(messages, f"{run}/progress", batch_id)
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_partition_counts(spark: SparkSession, run: str) -> DataFrame:
@@ -74,7 +75,8 @@ def read_partition_counts(spark: SparkSession, run: str) -> DataFrame:
     return rows.groupBy("topic", "partition").agg(F.sum("messages").alias("messages"))
 
 
-def batch_message_counts(stream: DataFrame, run: str, topic: str, seconds: int = 10) -> None:
+def batch_message_counts(stream: DataFrame, run: str, topic: str, seconds: int = 10,
+                         processing_time: str | None = None):
     """Messages per ``seconds``-long batch of message time, each message once."""
     spark = stream.sparkSession
 
@@ -87,7 +89,7 @@ def batch_message_counts(stream: DataFrame, run: str, topic: str, seconds: int =
         write_batch(counts, f"{run}/counts", batch_id)
         record_progress(messages, f"{run}/progress", batch_id)
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_batch_message_counts(spark: SparkSession, run: str) -> DataFrame:
@@ -95,7 +97,8 @@ def read_batch_message_counts(spark: SparkSession, run: str) -> DataFrame:
     return rows.groupBy("batch_start").agg(F.sum("messages").alias("messages"))
 
 
-def batch_offset_ranges(stream: DataFrame, run: str, topic: str, seconds: int = 10) -> None:
+def batch_offset_ranges(stream: DataFrame, run: str, topic: str, seconds: int = 10,
+                        processing_time: str | None = None):
     """Offset range consumed per ``seconds``-long batch and partition, computed
     from the delivered rows before any filtering."""
     spark = stream.sparkSession
@@ -107,7 +110,7 @@ def batch_offset_ranges(stream: DataFrame, run: str, topic: str, seconds: int =
         write_batch(offset_ranges_of(fresh, seconds), f"{run}/ranges", batch_id)
         record_progress(messages, f"{run}/progress", batch_id)
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_batch_offset_ranges(spark: SparkSession, run: str) -> DataFrame:

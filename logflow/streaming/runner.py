@@ -42,3 +42,15 @@ def drain(stream: DataFrame, handler: BatchHandler, checkpoint: str,
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming job failed: {error}")
+
+
+def run_batches(stream: DataFrame, handler: BatchHandler, checkpoint: str,
+                processing_time: str | None = None, output_mode: str = "append",
+                query_name: str | None = None) -> StreamingQuery | None:
+    """Drain and stop (no ``processing_time``), or start a query that runs a batch every
+    ``processing_time`` and return it."""
+    if processing_time:
+        return start_batches(stream, handler, checkpoint, processing_time, output_mode,
+                             query_name)
+    drain(stream, handler, checkpoint, output_mode, query_name)
+    return None

@@ -18,7 +18,7 @@ from ..functions.text import COMMA
 from ..operators.tokens import batch_word_counts, earliest_versions
 from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
 from ..sinks.topics import publish_batch
-from .runner import drain, start_batches
+from .runner import drain, run_batches, start_batches
 from .wordcount import BATCH_COUNT_SCHEMA
 
 SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
@@ -42,7 +42,8 @@ def record_seen(files: DataFrame, seen: str, batch_id: int) -> None:
 
 
 def directory_counts(stream: DataFrame, run: str, suffix: str = ".csv",
-                     delimiter: str = COMMA, seconds: int = 10) -> None:
+                     delimiter: str = COMMA, seconds: int = 10,
+                     processing_time: str | None = None):
     """Token counts per ``seconds``-long batch of file arrival (``modified_at``)."""
     spark = stream.sparkSession
 
@@ -56,7 +57,7 @@ def directory_counts(stream: DataFrame, run: str, suffix: str = ".csv",
         finally:
             files.unpersist()
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_directory_counts(spark: SparkSession, run: str) -> DataFrame:
@@ -65,7 +66,8 @@ def read_directory_counts(spark: SparkSession, run: str) -> DataFrame:
 
 
 def relay_lines(stream: DataFrame, run: str, topic: str, format: str = "parquet",
-                options: dict[str, str] | None = None) -> None:
+                options: dict[str, str] | None = None,
+                processing_time: str | None = None):
     """Publish every line of each new file as one message (NULL key, UTF-8 value)."""
     spark = stream.sparkSession
 
@@ -81,7 +83,7 @@ def relay_lines(stream: DataFrame, run: str, topic: str, format: str = "parquet"
         finally:
             files.unpersist()
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_relayed(spark: SparkSession, run: str) -> DataFrame:

@@ -9,12 +9,13 @@ from ..functions.text import SPACE, decode_utf8
 from ..operators.tokens import batch_word_counts
 from ..sinks.batch_dirs import read_batches, write_batch
 from .progress import record_progress, unseen_messages
-from .runner import drain
+from .runner import run_batches
 from .wordcount import BATCH_COUNT_SCHEMA
 
 
 def topic_word_counts(stream: DataFrame, run: str, topic: str, seconds: int = 10,
-                      show_raw: int = 10) -> None:
+                      show_raw: int = 10,
+                      processing_time: str | None = None):
     """Count space-separated words of each message once, per ``seconds``-long batch
     of the message timestamp; optionally print each batch's first raw records."""
     spark = stream.sparkSession
@@ -33,7 +34,7 @@ def topic_word_counts(stream: DataFrame, run: str, topic: str, seconds: int = 10
                     f"{run}/counts", batch_id)
         record_progress(messages, f"{run}/progress", batch_id)
 
-    drain(stream, handle, f"{run}/checkpoint")
+    return run_batches(stream, handle, f"{run}/checkpoint", processing_time)
 
 
 def read_topic_word_counts(spark: SparkSession, run: str) -> DataFrame:

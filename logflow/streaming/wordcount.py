@@ -26,7 +26,7 @@ from ..operators.tokens import batch_word_counts
 from ..sinks.batch_dirs import latest_batch, read_batches, write_batch
 from ..sinks.console import show_batch
 from ..sinks.sql_tables import SqlTarget, append_rows, read_upserted, upsert_rows
-from .runner import drain
+from .runner import run_batches
 
 # The pandas functions below run on executors; shipping them by value means
 # executors need pandas but not this package.
@@ -51,7 +51,8 @@ def _show(df: DataFrame, header: str, rows: int) -> None:
 
 def per_batch_counts(stream: DataFrame, out: str, checkpoint: str, time_col: str = "arrived_at",
                      seconds: int = 5, delimiter: str = SPACE, value_col: str = "value",
-                     show_rows: int = 10) -> None:
+                     show_rows: int = 10,
+                     processing_time: str | None = None):
     """Count tokens per ``seconds``-long arrival batch and print each batch's first counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +64,7 @@ def per_batch_counts(stream: DataFrame, out: str, checkpoint: str, time_col: str
         finally:
             counts.unpersist()
 
-    drain(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint, processing_time)
 
 
 def read_per_batch_counts(spark: SparkSession, out: str, count_col: str = "count") -> DataFrame:
@@ -72,7 +73,8 @@ def read_per_batch_counts(spark: SparkSession, out: str, count_col: str = "count
 
 
 def sql_view_counts(stream: DataFrame, out: str, checkpoint: str, time_col: str = "arrived_at",
-                    seconds: int = 10, view: str = "words", show_rows: int = 20) -> None:
+                    seconds: int = 10, view: str = "words", show_rows: int = 20,
+                    processing_time: str | None = None):
     """Register each batch's tokens as a view and count them with SQL, showing the result."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +90,14 @@ def sql_view_counts(stream: DataFrame, out: str, checkpoint: str, time_col: str
         finally:
             counts.unpersist()
 
-    drain(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint, processing_time)
 
 
 # ------------------------------------------------------------ running totals
 
 def running_totals(stream: DataFrame, out: str, checkpoint: str, value_col: str = "value",
-                   delimiter: str = SPACE) -> None:
+                   delimiter: str = SPACE,
+                   processing_time: str | None = None):
     """Running count of every token since the stream started.
 
     The count lives in the streaming state of the checkpoint; after each batch
@@ -102,8 +105,8 @@ def running_totals(stream: DataFrame, out: str, checkpoint: str, value_col: str
     """
     counts = (stream.select(F.explode(split_tokens(value_col, delimiter)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("total")))
-    drain(counts, lambda batch, batch_id: write_batch(batch, out, batch_id), checkpoint,
-          output_mode="complete")
+    return run_batches(counts, lambda batch, batch_id: write_batch(batch, out, batch_id),
+                       checkpoint, processing_time, output_mode="complete")
 
 
 def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -150,7 +153,8 @@ def _update_word_total(key, partials: Iterator[pd.DataFrame], state):
 
 def custom_state_totals(stream: DataFrame, out: str, checkpoint: str,
                         time_col: str = "arrived_at", seconds: int = 10,
-                        value_col: str = "value") -> None:
+                        value_col: str = "value",
+                        processing_time: str | None = None):
     """Per arrival batch, the running total of each token that occurred in it.
 
     Each word's total is kept in the query's state by a user update function
@@ -164,7 +168,8 @@ def custom_state_totals(stream: DataFrame, out: str, checkpoint: str,
     totals = partial.groupBy("word").applyInPandasWithState(
         _update_word_total, _STATE_OUT_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    drain(totals, lambda batch, batch_id: write_batch(batch, out, batch_id), checkpoint)
+    return run_batches(totals, lambda batch, batch_id: write_batch(batch, out, batch_id),
+                       checkpoint, processing_time)
 
 
 def read_custom_state_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -185,7 +190,8 @@ WORDCOUNT_UPSERT_SCHEMA = T.StructType([
 
 
 def append_batch_counts(stream: DataFrame, target: SqlTarget, checkpoint: str,
-                        time_col: str = "arrived_at", seconds: int = 10) -> None:
+                        time_col: str = "arrived_at", seconds: int = 10,
+                        processing_time: str | None = None):
     """Append each arrival batch's (word, wordcount) rows to a SQL table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -193,10 +199,11 @@ def append_batch_counts(stream: DataFrame, target: SqlTarget, checkpoint: str,
         append_rows(counts.select("word", F.col("count").cast("int").alias("wordcount")),
                     target, batch_id)
 
-    drain(stream, handle, checkpoint)
+    return run_batches(stream, handle, checkpoint, processing_time)
 
 
-def upsert_running_totals(stream: DataFrame, target: SqlTarget, checkpoint: str) -> None:
+def upsert_running_totals(stream: DataFrame, target: SqlTarget, checkpoint: str,
+                          processing_time: str | None = None):
     """Keep one row per word with its running total in a SQL table.
 
     The totals are streaming state; each batch writes the words whose total
@@ -210,7 +217,7 @@ def upsert_running_totals(stream: DataFrame, target: SqlTarget, checkpoint: str)
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_rows(spark, batch, target, "word", batch_id)
 
-    drain(counts, handle, checkpoint, output_mode="update")
+    return run_batches(counts, handle, checkpoint, processing_time, output_mode="update")
 
 
 def read_sql_table(spark: SparkSession, target: SqlTarget, upserted: bool) -> DataFrame:
