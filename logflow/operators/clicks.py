@@ -38,37 +38,42 @@ def parse_access_log(messages: DataFrame, value_col: str = "value",
     Keeps the message columns other than ``key`` and ``value`` and adds
     ``line, ip, time, ts, day, url, course_id, status_code, referer, reason``.
 
-    The line is decoded and split once per message; the typed fields are then
-    produced by one ``inline`` of a single-row array. Filters on the parsed
-    fields (``reason``, ``course_id``) cannot be pushed below that generator,
-    so Catalyst does not copy the whole parse into the filter condition, and
-    every field is computed exactly once.
+    The line is decoded and split once per message, and every parsed field is
+    computed once in a projection. The fields then pass through a one-row
+    ``inline`` generator, which filters cannot be pushed through: a later filter
+    on a parsed field (``reason``, ``day``, ``referer`` ...) stays above it
+    instead of being rewritten into the scan with the whole parse inlined.
+    Only the message's own columns (topic, partition, offset, timestamp) can
+    still reach the scan.
     """
     keep = [c for c in messages.columns if c not in ("key", value_col)]
     decoded = messages.select(*keep, decode_utf8(value_col).alias("line"))
     fields = decoded.select(*keep, "line", F.split("line", al.FIELD_SEPARATOR).alias("_f"),
                             al.has_min_fields("line").alias("_fields_ok"))
     part = lambda i: F.get(F.col("_f"), F.lit(i))
-    split_up = fields.select(*keep, "line", "_fields_ok", part(0).alias("ip"),
+    split_up = fields.select(*keep, "line", "_fields_ok", part(0).alias("_ip"),
                              part(1).alias("_time_text"), part(2).alias("_request"),
-                             part(3).alias("_status_text"), part(4).alias("referer"))
+                             part(3).alias("_status_text"), part(4).alias("_referer"))
     url = al.request_url("_request")
     compact = al.compact_log_time("_time_text")
     typed = split_up.select(
-        *keep, "line", "_fields_ok", "ip", "referer",
-        compact.alias("time"), al.parse_log_time("_time_text").alias("ts"),
-        F.substring(compact, 1, 8).alias("day"), url.alias("url"),
-        al.parse_status("_status_text").alias("status_code"),
+        *keep, "line", "_fields_ok", "_ip", "_referer",
+        compact.alias("_time"), al.parse_log_time("_time_text").alias("_ts"),
+        F.substring(compact, 1, 8).alias("_day"), url.alias("_url"),
+        al.parse_status("_status_text").alias("_status"),
         al.course_id_from_url(url, course_prefix).alias("_course"))
     reason = (F.when(F.col("line").isNull(), F.lit("null_value"))
               .when(~F.col("_fields_ok"), F.lit("too_few_fields"))
-              .when(F.col("ts").isNull(), F.lit("bad_time"))
-              .when(F.col("url").isNull(), F.lit("bad_url"))
-              .when(F.col("status_code").isNull(), F.lit("bad_status"))
+              .when(F.col("_ts").isNull(), F.lit("bad_time"))
+              .when(F.col("_url").isNull(), F.lit("bad_url"))
+              .when(F.col("_status").isNull(), F.lit("bad_status"))
               .when(F.col("_course").isNull(), F.lit("bad_course_id")))
-    verdict = F.struct(F.col("_course").alias("course_id"), reason.alias("reason"))
-    parsed = typed.select(*keep, "line", "ip", "time", "ts", "day", "url", "status_code",
-                          "referer", F.inline(F.array(verdict)))
+    fields_out = F.struct(
+        F.col("line").alias("line"), F.col("_ip").alias("ip"), F.col("_time").alias("time"),
+        F.col("_ts").alias("ts"), F.col("_day").alias("day"), F.col("_url").alias("url"),
+        F.col("_course").alias("course_id"), F.col("_status").alias("status_code"),
+        F.col("_referer").alias("referer"), reason.alias("reason"))
+    parsed = typed.select(*keep, F.inline(F.array(fields_out)))
     return parsed.select(*keep, "line", "ip", "time", "ts", "day", "url", "course_id",
                          "status_code", "referer", "reason")
 
