@@ -88,6 +88,25 @@ def counter_deltas(course_daily: DataFrame, search_daily: DataFrame) -> DataFram
                                              F.col("click_count").alias("delta"))))
 
 
+def click_deltas(clicks: DataFrame) -> DataFrame:
+    """Delta rows for both stores from distinct clicks (key, day, course_id, referer).
+
+    One count per (day, referring host, course) feeds both stores: the course
+    store sums it over hosts, the search store keeps the rows with a host, so
+    the clicks are read and counted once.
+    """
+    from ..functions.accesslog import referer_host
+    per = (clicks.select("topic", "partition", "offset", "day", "course_id",
+                         referer_host("referer").alias("host"))
+           .groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("n")))
+    course = per.groupBy("day", "course_id").agg(F.sum("n").alias("delta")).select(
+        F.lit(COURSE_STORE).alias("store"), row_key("day", "course_id").alias("row_key"), "delta")
+    search = per.where(F.col("host") != "").select(
+        F.lit(SEARCH_STORE).alias("store"), row_key("day", "host", "course_id").alias("row_key"),
+        F.col("n").alias("delta"))
+    return course.unionByName(search)
+
+
 def add_deltas(totals: DataFrame, deltas: DataFrame) -> DataFrame:
     """New totals: stored total (0 if absent) plus summed delta (0 if absent), per key."""
     summed = deltas.groupBy("store", "row_key").agg(F.sum("delta").alias("delta"))

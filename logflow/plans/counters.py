@@ -66,8 +66,8 @@ def counter_increment(spark: SparkSession, root: str, store_root: str | None = N
         cs.write_version(spark, store_root, seeded, "seed:counter_cells")
         co.conflicting_counters(cells).write.mode("overwrite").parquet(f"{store_root}/conflicts")
     if not cs.applied(spark, store_root, batch):
-        deltas = co.counter_deltas(click_jobs.course_clicks_daily(spark, root),
-                                   click_jobs.search_clicks_daily(spark, root))
+        deltas = co.click_deltas(
+            click_jobs.clicks(spark, root, ["day", "course_id", "referer"]))
         totals = cs.read_totals(spark, store_root, TOTALS_SCHEMA)
         cs.write_version(spark, store_root, co.add_deltas(totals, deltas), batch)
     return cs.read_totals(spark, store_root, TOTALS_SCHEMA)
@@ -91,17 +91,20 @@ COMPACT_SCHEMA = T.StructType([
 
 
 def click_batch_deltas(clicks: DataFrame, seconds: int = 10) -> DataFrame:
-    """Counter deltas per ``seconds``-long batch of message arrival, for both stores."""
-    batch = epoch_floor("timestamp", seconds).alias("batch_start")
-    base = clicks.select(batch, "day", "course_id", al.referer_host("referer").alias("host"))
-    course = base.groupBy("batch_start", "day", "course_id").agg(
-        F.count(F.lit(1)).alias("click_count")).select(
+    """Counter deltas per ``seconds``-long batch of message arrival, for both stores,
+    from one count per (batch, day, referring host, course)."""
+    per = (clicks.select(epoch_floor("timestamp", seconds).alias("batch_start"), "day",
+                         "course_id", al.referer_host("referer").alias("host"))
+           .groupBy("batch_start", "day", "host", "course_id")
+           .agg(F.count(F.lit(1)).alias("n")))
+    course = per.groupBy("batch_start", "day", "course_id").agg(
+        F.sum("n").alias("click_count")).select(
         "batch_start", F.lit(co.COURSE_STORE).alias("store"),
         ck.row_key("day", "course_id").alias("row_key"), "day", "click_count")
-    search = base.where(F.col("host") != "").groupBy("batch_start", "day", "host", "course_id") \
-        .agg(F.count(F.lit(1)).alias("click_count")).select(
+    search = per.where(F.col("host") != "").select(
         "batch_start", F.lit(co.SEARCH_STORE).alias("store"),
-        ck.row_key("day", "host", "course_id").alias("row_key"), "day", "click_count")
+        ck.row_key("day", "host", "course_id").alias("row_key"), "day",
+        F.col("n").alias("click_count"))
     return course.unionByName(search)
 
 
@@ -127,7 +130,8 @@ def compact_deltas(spark: SparkSession, deltas: DataFrame, store_root: str) -> D
 def counter_delta_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch counter deltas of the access log rolled into day-partitioned totals."""
     run = new_run_dir(spark, "counter_delta_compaction")
-    click_batch_deltas(click_jobs.clicks(spark, root)).write.partitionBy("day") \
+    clicks = click_jobs.clicks(spark, root, ["day", "course_id", "referer", "timestamp"])
+    click_batch_deltas(clicks).write.partitionBy("day") \
         .parquet(f"{run}/deltas")
     deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{run}/deltas")
     return compact_deltas(spark, deltas, f"{run}/store")
