@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import accesslog as al
 from ..functions.text import decode_utf8
+from ..session import materialize
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -156,7 +157,7 @@ def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
     """Distinct rejected messages per topic partition and reason, with the share of the
     partition's distinct messages they make up: a producer writing malformed lines
     shows up as one partition with a high share."""
-    parsed = parse_access_log(messages).select(*MESSAGE_KEY, "reason").distinct()
+    parsed = materialize(parse_access_log(messages).select(*MESSAGE_KEY, "reason").distinct())
     totals = parsed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_messages"))
     rejects = (parsed.where(F.col("reason").isNotNull())
                .groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("rejects")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.accesslog import referer_host
+from ..session import materialize
 from .clicks import row_key
 
 CELL_KEY = ["store", "row_key", "family", "qualifier"]
@@ -95,10 +97,9 @@ def click_deltas(clicks: DataFrame) -> DataFrame:
     store sums it over hosts, the search store keeps the rows with a host, so
     the clicks are read and counted once.
     """
-    from ..functions.accesslog import referer_host
-    per = (clicks.select("topic", "partition", "offset", "day", "course_id",
-                         referer_host("referer").alias("host"))
-           .groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("n")))
+    per = materialize(clicks.select("topic", "partition", "offset", "day", "course_id",
+                                    referer_host("referer").alias("host"))
+                      .groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("n")))
     course = per.groupBy("day", "course_id").agg(F.sum("n").alias("delta")).select(
         F.lit(COURSE_STORE).alias("store"), row_key("day", "course_id").alias("row_key"), "delta")
     search = per.where(F.col("host") != "").select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import click_analytics as ca
 from ..operators import click_reports as cr
 from ..operators import clicks as ck
+from ..session import materialize
 from ..sources.tables import read_table, spread_small_input
 
 WEBLOG = "weblog_messages"
@@ -137,7 +138,7 @@ def search_terms_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each client's course clicks grouped into sessions split by 30 idle minutes."""
-    return ca.click_sessions(clicks(spark, root, ["ip", "ts", "course_id"]))
+    return ca.click_sessions(materialize(clicks(spark, root, ["ip", "ts", "course_id"])))
 
 
 def course_click_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +153,8 @@ def click_spike_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def bot_client_detection(spark: SparkSession, root: str) -> DataFrame:
     """Crawler likelihood score per client address."""
-    return ca.bot_client_detection(
-        clicks(spark, root, ["ip", "ts", "course_id", "status_code", "referer"]))
+    return ca.bot_client_detection(materialize(
+        clicks(spark, root, ["ip", "ts", "course_id", "status_code", "referer"])))
 
 
 def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ..functions import accesslog as al
 from ..functions.timebuckets import epoch_floor
 from ..operators import clicks as ck
 from ..operators import counters as co
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sinks import counter_store as cs
 from ..sources.tables import read_table, stream_table
 from ..streaming import clickstream as stream_jobs
@@ -93,10 +93,10 @@ COMPACT_SCHEMA = T.StructType([
 def click_batch_deltas(clicks: DataFrame, seconds: int = 10) -> DataFrame:
     """Counter deltas per ``seconds``-long batch of message arrival, for both stores,
     from one count per (batch, day, referring host, course)."""
-    per = (clicks.select(epoch_floor("timestamp", seconds).alias("batch_start"), "day",
-                         "course_id", al.referer_host("referer").alias("host"))
-           .groupBy("batch_start", "day", "host", "course_id")
-           .agg(F.count(F.lit(1)).alias("n")))
+    per = materialize(clicks.select(epoch_floor("timestamp", seconds).alias("batch_start"),
+                                    "day", "course_id", al.referer_host("referer").alias("host"))
+                      .groupBy("batch_start", "day", "host", "course_id")
+                      .agg(F.count(F.lit(1)).alias("n")))
     course = per.groupBy("batch_start", "day", "course_id").agg(
         F.sum("n").alias("click_count")).select(
         "batch_start", F.lit(co.COURSE_STORE).alias("store"),

@@ -54,3 +54,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/logflow/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for a result that several branches of a
+    job read: a reliable checkpoint in the shared checkpoint folder, or a Parquet copy
+    below ``checkpoint_root`` when the session names no checkpoint folder.
+
+    Both survive the loss of executors; the copy is read back as an ordinary scan.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
