@@ -120,18 +120,33 @@ def _current(spark: SparkSession, run: str, name: str, schema: T.StructType,
     return both.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
 
 
+def last_committed_batch(spark: SparkSession, run: str) -> int:
+    """Highest batch id the stream's checkpoint has committed (-1 for none): its
+    outputs are complete and will not be rewritten."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{run}/checkpoint/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path)
+           if st.getPath().getName().isdigit()]
+    return max(ids, default=-1)
+
+
 def compact_counters(spark: SparkSession, run: str) -> None:
     """Fold every committed batch's deltas into new day-partitioned totals.
 
-    Run it from a separate job at any time: it reads the compacted totals and
-    the deltas of batches after the ones they include, writes the sum as the
-    next version and records the last batch id in the ledger, so readers then
-    touch one totals version plus the few newest delta folders.
+    Run it from a separate job at any time, also while the stream runs: it
+    reads the compacted totals and the deltas of committed batches after the
+    ones they include, writes the sum as the next version and records the last
+    batch id in the ledger, so readers then touch one totals version plus the
+    few newest delta folders.
     """
+    committed = last_committed_batch(spark, run)
     for name, schema, keys in (("course", COURSE_DELTA_SCHEMA, ["day", "course_id"]),
                                ("search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"])):
         deltas = f"{run}/{name}_deltas"
-        ids = batch_ids(spark, deltas)
+        ids = [i for i in batch_ids(spark, deltas) if i <= committed]
         if not ids:
             continue
         last = max(ids)
