@@ -206,3 +206,29 @@ def test_merge_statement_for_composite_keys():
                           ["topic", "group_id", "partition", "from_offset", "until_offset"])
     assert 'ON t."topic" = s."topic" AND t."group_id" = s."group_id" AND ' in sql
     assert 'UPDATE SET t."from_offset" = s."from_offset", t."until_offset" = s."until_offset"' in sql
+
+
+def test_crash_after_sink_write_then_restart(spark, scratch):
+    """The first attempt of batch 0 writes its outputs and then dies before the
+    checkpoint commits; the restarted query replays batch 0 without double counting."""
+    landing, run = f"{scratch}/landing", f"{scratch}/run"
+    rows = [weblog_row(0, i, log_line(145)) for i in range(4)]
+    land(spark, rows, "weblog_messages", landing)
+    real = cs.click_counter_handler(spark, run)
+    attempts = []
+
+    def crashing(batch, batch_id):
+        real(batch, batch_id)
+        attempts.append(batch_id)
+        if len(attempts) == 1:
+            raise RuntimeError("made-up crash after the sink write")
+
+    from logflow.streaming.runner import drain
+    stream = stream_parquet_dir(spark, landing, "weblog_messages")
+    try:
+        drain(stream, crashing, f"{run}/checkpoint")
+        raise AssertionError("the first run should have failed")
+    except Exception as error:
+        assert "made-up crash" in str(error)
+    drain(stream_parquet_dir(spark, landing, "weblog_messages"), real, f"{run}/checkpoint")
+    assert cs.course_counters(spark, run).first()["click_count"] == 4
