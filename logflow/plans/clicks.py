@@ -180,3 +180,8 @@ def reject_reasons_by_partition(spark: SparkSession, root: str) -> DataFrame:
 def new_vs_returning_visitors_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct visitors per day split into first-time and returning addresses."""
     return cr.new_vs_returning_visitors_daily(clicks(spark, root, ["day", "ip"]))
+
+
+def session_length_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: click sessions, their mean and longest length and clicks per session."""
+    return ca.session_length_daily(click_sessions(spark, root))

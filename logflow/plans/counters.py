@@ -177,6 +177,15 @@ def click_archive_by_day(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(clicks.schema).parquet(f"{run}/archive").select(*ck.CLICK_COLUMNS)
 
 
+def archived_day_course_counts(spark: SparkSession, root: str,
+                               day: str = "20260315") -> DataFrame:
+    """Course hits of one day answered from the day-partitioned click archive: the
+    archive is written once and the query reads only that day's folder."""
+    run = new_run_dir(spark, "archived_day_course_counts")
+    archive_clicks(click_jobs.clean_access_log(spark, root), f"{run}/archive")
+    return today_from_archive(spark, f"{run}/archive", day)
+
+
 def today_from_archive(spark: SparkSession, archive: str, day: str) -> DataFrame:
     """Course counts of one archived day; only that day's folder is read."""
     return (spark.read.option("basePath", archive).parquet(f"{archive}/day={day}")

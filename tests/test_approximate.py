@@ -128,3 +128,9 @@ def test_sessions_split_on_gaps_longer_than_thirty_minutes(spark):
     assert got == [("1.1.1.1", m(0), m(30), 2, 2), ("1.1.1.1", m(61), m(61), 2, 1),
                    ("1.1.1.1", m(100), m(100), 1, 1), ("1.1.1.1", m(130.5), m(131), 2, 1),
                    ("2.2.2.2", t0, t0, 1, 1)]
+
+
+def test_archived_day_reads_only_its_folder(spark, root):
+    df = counter_jobs.archived_day_course_counts(spark, root, "20260315")
+    files = df.inputFiles()
+    assert files and all("day=20260315" in f for f in files)
