@@ -24,7 +24,7 @@ from ..sinks import counter_store as cs
 from ..sinks.batch_dirs import batch_ids, read_batches, write_batch
 from ..sources.tables import spread_small_input
 from .progress import record_progress, unseen_messages
-from .runner import drain, run_batches, start_batches
+from .runner import drain, last_committed_batch, run_batches, start_batches
 
 COURSE_DELTA_SCHEMA = T.StructType([
     T.StructField("day", T.StringType()),
@@ -120,19 +120,6 @@ def _current(spark: SparkSession, run: str, name: str, schema: T.StructType,
     return both.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
 
 
-def last_committed_batch(spark: SparkSession, run: str) -> int:
-    """Highest batch id the stream's checkpoint has committed (-1 for none): its
-    outputs are complete and will not be rewritten."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{run}/checkpoint/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return -1
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path)
-           if st.getPath().getName().isdigit()]
-    return max(ids, default=-1)
-
-
 def compact_counters(spark: SparkSession, run: str) -> None:
     """Fold every committed batch's deltas into new day-partitioned totals.
 

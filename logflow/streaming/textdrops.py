@@ -5,7 +5,9 @@ A path is taken once, at its first version: each batch drops paths recorded
 as seen by earlier batches, keeps the earliest version of each new path, and
 records those paths after its outputs are written. The seen-path record has
 one row per file, not per line, and a replayed batch reads only the records
-of the batches before it, so replays give the same result.
+of the batches before it, so replays give the same result. ``compact_seen``
+folds the per-batch records into one consolidated list, after which a batch
+reads that list plus the records of the few batches since.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import types as T
 
 from ..functions.text import COMMA
 from ..operators.tokens import batch_word_counts, earliest_versions
+from ..sinks import counter_store as cs
 from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
 from ..sinks.topics import publish_batch
-from .runner import drain, run_batches, start_batches
+from .runner import drain, last_committed_batch, run_batches, start_batches
 from .wordcount import BATCH_COUNT_SCHEMA
 
 SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
@@ -31,9 +34,38 @@ RELAYED_SCHEMA = T.StructType([
 ])
 
 
+def _seen_through(spark: SparkSession, seen: str) -> int:
+    row = cs.ledger(spark, f"{seen}_compacted").orderBy(F.col("version").desc()) \
+        .select("batch").first()
+    return -1 if row is None else int(row[0].split(":", 1)[1])
+
+
+def seen_before(spark: SparkSession, seen: str, batch_id: int) -> DataFrame:
+    """Paths recorded by batches before ``batch_id``: the consolidated list (when it
+    covers only earlier batches) plus the per-batch records after it."""
+    through = _seen_through(spark, seen)
+    if through >= batch_id:
+        return read_batches_before(spark, seen, SEEN_SCHEMA, batch_id).select("path")
+    consolidated = cs.read_totals(spark, f"{seen}_compacted", SEEN_SCHEMA)
+    later = (read_batches_before(spark, seen, SEEN_SCHEMA, batch_id)
+             .where(F.col("batch_id") > F.lit(through)).select("path"))
+    return consolidated.unionByName(later)
+
+
+def compact_seen(spark: SparkSession, run: str) -> None:
+    """Fold the seen-path records of committed batches into one consolidated list."""
+    seen = f"{run}/seen"
+    committed = last_committed_batch(spark, run)
+    through = _seen_through(spark, seen)
+    if committed <= through:
+        return
+    paths = (seen_before(spark, seen, committed + 1)).distinct()
+    cs.write_version(spark, f"{seen}_compacted", paths, f"through:{committed}")
+
+
 def new_files(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """Lines of the first version of each path not seen by an earlier batch."""
-    earlier = read_batches_before(spark, seen, SEEN_SCHEMA, batch_id).select("path")
+    earlier = seen_before(spark, seen, batch_id)
     return earliest_versions(batch.join(earlier, "path", "left_anti"))
 
 

@@ -150,6 +150,7 @@ def test_landed_files_are_taken_once_at_first_version(spark, scratch):
           ("a.csv", T0 + dt.timedelta(minutes=5), 2, "z")]
     land(spark, v1, "text_drops", landing)
     td.directory_counts(stream_parquet_dir(spark, landing, "text_drops", 1), run)
+    td.compact_seen(spark, run)
     land(spark, v2, "text_drops", landing)
     td.directory_counts(stream_parquet_dir(spark, landing, "text_drops", 1), run)
     got = sorted((r.word, r["count"]) for r in td.read_directory_counts(spark, run).collect())
