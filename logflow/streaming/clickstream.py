@@ -109,57 +109,62 @@ def _compacted_through(spark: SparkSession, root: str) -> int:
     return -1 if row is None else int(row[0].split(":", 1)[1])
 
 
-def _current(spark: SparkSession, run: str, name: str, schema: T.StructType,
-             keys: list[str]) -> DataFrame:
-    """Counters of ``name``: compacted totals plus the deltas of later batches."""
+def delta_totals(spark: SparkSession, run: str, name: str, schema: T.StructType,
+                 keys: list[str], value: str = "click_count") -> DataFrame:
+    """Totals of the delta table ``<run>/<name>_deltas``: its compacted totals plus the
+    deltas of later batches, summed per key."""
     root = f"{run}/{name}_totals"
     through = _compacted_through(spark, root)
     later = (read_batches(spark, f"{run}/{name}_deltas", schema)
              .where(F.col("batch_id") > F.lit(through)).drop("batch_id"))
     both = cs.read_totals(spark, root, schema).unionByName(later)
-    return both.groupBy(*keys).agg(F.sum("click_count").alias("click_count"))
+    return both.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+def compact_delta_table(spark: SparkSession, run: str, name: str, schema: T.StructType,
+                        keys: list[str], value: str = "click_count",
+                        partition_by: list[str] | None = None) -> None:
+    """Fold the deltas of committed batches of ``<run>/<name>_deltas`` into the next
+    version of its totals, recording the last batch id included."""
+    committed = last_committed_batch(spark, run)
+    ids = [i for i in batch_ids(spark, f"{run}/{name}_deltas") if i <= committed]
+    root = f"{run}/{name}_totals"
+    through = _compacted_through(spark, root)
+    if not ids or max(ids) <= through:
+        return
+    last = max(ids)
+    merged = (cs.read_totals(spark, root, schema)
+              .unionByName(read_batches(spark, f"{run}/{name}_deltas", schema)
+                           .where((F.col("batch_id") > F.lit(through))
+                                  & (F.col("batch_id") <= F.lit(last))).drop("batch_id"))
+              .groupBy(*keys).agg(F.sum(value).alias(value)))
+    cs.write_version(spark, root, merged.select(*schema.fieldNames()), f"through:{last}",
+                     partition_by=partition_by)
 
 
 def compact_counters(spark: SparkSession, run: str) -> None:
-    """Fold every committed batch's deltas into new day-partitioned totals.
+    """Fold every committed batch's counter deltas into new day-partitioned totals.
 
-    Run it from a separate job at any time, also while the stream runs: it
-    reads the compacted totals and the deltas of committed batches after the
-    ones they include, writes the sum as the next version and records the last
-    batch id in the ledger, so readers then touch one totals version plus the
-    few newest delta folders.
+    Run it from a separate job at any time, also while the stream runs: readers
+    then touch one totals version plus the few newest delta folders.
     """
-    committed = last_committed_batch(spark, run)
-    for name, schema, keys in (("course", COURSE_DELTA_SCHEMA, ["day", "course_id"]),
-                               ("search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"])):
-        deltas = f"{run}/{name}_deltas"
-        ids = [i for i in batch_ids(spark, deltas) if i <= committed]
-        if not ids:
-            continue
-        last = max(ids)
-        root = f"{run}/{name}_totals"
-        if last <= _compacted_through(spark, root):
-            continue
-        through = _compacted_through(spark, root)
-        merged = (cs.read_totals(spark, root, schema)
-                  .unionByName(read_batches(spark, deltas, schema)
-                               .where((F.col("batch_id") > F.lit(through))
-                                      & (F.col("batch_id") <= F.lit(last))).drop("batch_id"))
-                  .groupBy(*keys).agg(F.sum("click_count").alias("click_count")))
-        cs.write_version(spark, root, merged.select(*schema.fieldNames()), f"through:{last}",
-                         partition_by=["day"])
+    compact_delta_table(spark, run, "course", COURSE_DELTA_SCHEMA, ["day", "course_id"],
+                        partition_by=["day"])
+    compact_delta_table(spark, run, "search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"],
+                        partition_by=["day"])
 
 
 def course_counters(spark: SparkSession, run: str) -> DataFrame:
     """Day-course counters: compacted totals plus the deltas of later batches."""
-    totals = _current(spark, run, "course", COURSE_DELTA_SCHEMA, ["day", "course_id"])
+    totals = delta_totals(spark, run, "course", COURSE_DELTA_SCHEMA, ["day", "course_id"])
     return totals.select("day", "course_id", row_key("day", "course_id").alias("row_key"),
                          "click_count")
 
 
 def search_counters(spark: SparkSession, run: str) -> DataFrame:
     """Day-host-course counters: compacted totals plus the deltas of later batches."""
-    totals = _current(spark, run, "search", SEARCH_DELTA_SCHEMA, ["day", "host", "course_id"])
+    totals = delta_totals(spark, run, "search", SEARCH_DELTA_SCHEMA,
+                          ["day", "host", "course_id"])
     return totals.select("day", "host", "course_id",
                          row_key("day", "host", "course_id").alias("row_key"), "click_count")
 
@@ -194,8 +199,15 @@ def run_hourly_clicks(stream: DataFrame, run: str,
 
 
 def hourly_counts(spark: SparkSession, run: str) -> DataFrame:
-    deltas = read_batches(spark, f"{run}/hourly_deltas", HOURLY_DELTA_SCHEMA)
-    return deltas.groupBy("window_start", "course_id").agg(F.sum("clicks").alias("clicks"))
+    """Clicks per hour and course: compacted totals plus the deltas of later batches."""
+    return delta_totals(spark, run, "hourly", HOURLY_DELTA_SCHEMA, ["window_start", "course_id"],
+                        "clicks")
+
+
+def compact_hourly(spark: SparkSession, run: str) -> None:
+    """Fold committed batches' hourly deltas into the next version of the hourly totals."""
+    compact_delta_table(spark, run, "hourly", HOURLY_DELTA_SCHEMA, ["window_start", "course_id"],
+                        "clicks")
 
 
 def run_hourly_clicks_watermarked(stream: DataFrame, run: str, lateness: str = "2 hours",

@@ -233,3 +233,15 @@ def test_crash_after_sink_write_then_restart(spark, scratch):
         assert "made-up crash" in str(error)
     drain(stream_parquet_dir(spark, landing, "weblog_messages"), real, f"{run}/checkpoint")
     assert cs.course_counters(spark, run).first()["click_count"] == 4
+
+
+def test_hourly_stream_compaction_keeps_totals(spark, scratch):
+    landing, run = f"{scratch}/landing", f"{scratch}/run"
+    land(spark, [weblog_row(0, i, log_line(145)) for i in range(3)], "weblog_messages", landing)
+    cs.run_hourly_clicks(stream_parquet_dir(spark, landing, "weblog_messages"), run)
+    cs.compact_hourly(spark, run)
+    land(spark, [weblog_row(0, i, log_line(145, day="2026-03-05 10:30:00")) for i in range(3, 5)],
+         "weblog_messages", landing)
+    cs.run_hourly_clicks(stream_parquet_dir(spark, landing, "weblog_messages"), run)
+    got = [(r.window_start, r.course_id, r.clicks) for r in cs.hourly_counts(spark, run).collect()]
+    assert got == [(dt.datetime(2026, 3, 5, 10, 0), 145, 5)]
