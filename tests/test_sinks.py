@@ -57,3 +57,21 @@ def test_materialize_cuts_lineage(spark):
     assert kept.count() == 7
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_parquet_sql_table_upsert_keeps_latest_row_per_key(spark, scratch):
+    from logflow.sinks.sql_tables import SqlTarget, append_rows, read_upserted, upsert_rows
+    from logflow.streaming.wordcount import WORDCOUNT_UPSERT_SCHEMA
+    target = SqlTarget(table="wordcount", path=f"{scratch}/wordcount")
+    batch0 = spark.createDataFrame([("a", 2), ("b", 1)], WORDCOUNT_UPSERT_SCHEMA)
+    batch1 = spark.createDataFrame([("b", 2), ("c", 1)], WORDCOUNT_UPSERT_SCHEMA)
+    upsert_rows(spark, batch0, target, "word", 0)
+    upsert_rows(spark, batch1, target, "word", 1)
+    upsert_rows(spark, batch1, target, "word", 1)  # a replayed batch changes nothing
+    got = {r.word: r.wordcount for r in read_upserted(spark, target, "word",
+                                                      WORDCOUNT_UPSERT_SCHEMA).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+    appended = SqlTarget(table="wordcount", path=f"{scratch}/appended")
+    append_rows(batch0, appended, 0)
+    append_rows(batch0, appended, 0)
+    assert spark.read.parquet(appended.path).count() == 2
