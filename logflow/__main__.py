@@ -2,6 +2,7 @@
 
     python -m logflow list
     python -m logflow <job> <folder_of_tables> [--out PATH] [--format parquet|csv|json] [--show N]
+    python -m logflow compact <run_folder>   # fold committed stream deltas into totals
 
 Without ``--out`` the first rows are printed; with it the whole result is written.
 """
@@ -30,6 +31,16 @@ def main(argv: list[str] | None = None) -> int:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
+    if args.job == "compact":
+        if not args.tables:
+            parser.error("compact needs the run folder of a streaming job")
+        from .streaming.clickstream import compact_counters, compact_hourly
+        from .streaming.textdrops import compact_seen
+        spark = build_session(app_name="logflow-compact", master=args.master)
+        compact_counters(spark, args.tables)
+        compact_hourly(spark, args.tables)
+        compact_seen(spark, args.tables)
+        return 0
     if args.job not in available or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; try 'list'")
     spark = build_session(app_name=f"logflow-{args.job}", master=args.master)
