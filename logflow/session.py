@@ -8,10 +8,12 @@ survives the loss of any one of them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,19 +36,20 @@ def build_session(app_name: str = "logflow", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable job state.
+    """The shared folder for durable job state, named by ``spark.checkpoint.dir``.
 
-    That is the folder named by ``spark.checkpoint.dir``; a session without one
-    falls back to ``<spark.sql.warehouse.dir>/_logflow``, the other folder a
-    cluster keeps on shared storage.
+    A session on one machine (master ``local``) that names none gets a fresh temporary
+    folder. On a cluster the setting is required, as executors share no other folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not re.match(r"local(\[|$)", context.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        root = f"{warehouse.rstrip('/')}/_logflow"
+        root = tempfile.mkdtemp(prefix="logflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -56,16 +59,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/logflow/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for a result that several branches of a
-    job read: a reliable checkpoint in the shared checkpoint folder, or a Parquet copy
-    below ``checkpoint_root`` when the session names no checkpoint folder.
-
-    Both survive the loss of executors; the copy is read back as an ordinary scan.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = new_run_dir(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    job read: a reliable checkpoint in the shared folder, which outlives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
