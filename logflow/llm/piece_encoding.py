@@ -54,7 +54,7 @@ def _model(path: str):
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
-    return processor, ChunkTable(encode)
+    return processor, ChunkTable(encode, max_chunks=600_000)
 
 
 def encode_texts(df: DataFrame, id_column: str, text_column: str, model_path: str) -> DataFrame:
