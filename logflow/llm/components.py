@@ -16,8 +16,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     components whole, never add links, and end in stars around the roots. Each round is one
     checkpoint; the number of rounds grows with the logarithm of a component's width.
     """
-    edges = (links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-             .where("a > b").distinct())
+    edges = materialize(links.select(F.greatest(left, right).alias("a"),
+                                     F.least(left, right).alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
