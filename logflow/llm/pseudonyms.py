@@ -28,7 +28,7 @@ PATTERNS = {
     "network address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
     "phone number": r"\(\d{3}\) ?\d{3}[ -]\d{4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "identity number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card number": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card number": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "access key": r"(?<=\bAKIA)[0-9A-Z]{16}\b",
     "credential": r"(?i:(?<=\b(?:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\"']?))"
                   r"(?=[^\s\"']*\d)[^\s\"'=:][^\s\"']{5,}",
@@ -100,15 +100,14 @@ def pseudonymize(df: DataFrame, text_column: str, key: str,
     are in ``count_column`` if one is named. All other columns and rows stay as they are.
 
     A null text stays null, with no values. Texts of any length are searched whole; those
-    without a digit, ``@``, ``=`` or ``:`` hold nothing to find and skip the search. The
-    permutation can be undone with the key, which is part of the query plan: keep both from
-    readers.
+    without a digit or a mark that all the patterns need skip the search. The permutation can
+    be undone with the key, which is part of the query plan: keep both from readers.
     """
     text = f"`{text_column.replace('`', '``')}`"
     secret = hashlib.sha256(key.encode()).hexdigest()
     pattern = _FOUND.replace("\\", "\\\\").replace("'", "\\'")
     result = F.expr(f"""transform(
-        array(if({text} RLIKE '[0-9@=:]', regexp_extract_all({text}, '{pattern}', 0), array())),
+        array(if({text} RLIKE '[0-9@=:]|AKIA', regexp_extract_all({text}, '{pattern}', 0), array())),
         found -> struct(if(size(found) = 0, {text}, array_join(zip_with(
             split({text}, '{pattern}', -1), transform(found, v -> {_pseudonym(secret)}),
             (gap, new) -> concat(gap, coalesce(new, ''))), '')) AS text, size(found) AS n))[0]""")
