@@ -5,9 +5,8 @@ its name is then the second comma field (empty when two commas meet). Names
 match the list exactly, byte for byte. Malformed records are separated out
 before matching, because an anti join would let a NULL name through.
 
-The list side is de-duplicated and broadcast only after its row count is
-checked against ``max_broadcast_rows``; a longer list falls back to a shuffle
-join, where adaptive skew handling splits the partitions of heavy names.
+The list is de-duplicated, and Spark picks the join by its size in bytes: a short
+list is broadcast, and for a long one skewed partitions of heavy names are split.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import DEFAULT_BROADCAST_ROWS, join_small
-
 VALID_VISIT_PATTERN = r"^[^,]*,+[^,]"
 
 
@@ -49,20 +46,17 @@ def listed_names(blocked: DataFrame, name_col: str = "name") -> DataFrame:
     return blocked.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
 
 
-def flag_visits(visits: DataFrame, blocked: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flag_visits(visits: DataFrame, blocked: DataFrame) -> DataFrame:
     """Every valid record with ``name`` and ``blocked`` (true when the name is listed)."""
     names = listed_names(blocked).withColumn("blocked", F.lit(True))
-    flagged = join_small(valid_visits(visits), names, ["name"], "left", max_broadcast_rows)
+    flagged = valid_visits(visits).join(names, ["name"], "left")
     return flagged.select(*visits.columns, "name",
                           F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"))
 
 
-def filter_visits(visits: DataFrame, blocked: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def filter_visits(visits: DataFrame, blocked: DataFrame) -> DataFrame:
     """Valid records whose name is not listed, passed through unchanged."""
-    kept = join_small(valid_visits(visits), listed_names(blocked), ["name"], "left_anti",
-                      max_broadcast_rows)
+    kept = valid_visits(visits).join(listed_names(blocked), ["name"], "left_anti")
     return kept.select(*visits.columns)
 
 
@@ -87,6 +81,6 @@ def as_topic_messages(kept: DataFrame, topic: str) -> DataFrame:
                        F.col("value").cast("binary").alias("value"))
 
 
-def blacklist_transform(blocked: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+def blacklist_transform(blocked: DataFrame):
     """The filter as a per-batch hook: ``batch.transform(blacklist_transform(blocked))``."""
-    return lambda visits: filter_visits(visits, blocked, max_broadcast_rows)
+    return lambda visits: filter_visits(visits, blocked)

@@ -9,7 +9,7 @@ topic partition, so results are small however large the topics are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import epoch_floor
@@ -49,16 +49,25 @@ def resume_points(store: DataFrame, bounds: DataFrame, group_id: str, topic: str
         .otherwise(F.lit("earliest")).alias("source"))
 
 
+def from_start_offsets(starts: list[tuple[int, int]]) -> Column:
+    """A filter for messages from their partition's start offset on, made of constants so
+    that it reaches the scan; partitions without a start pass whole. ``starts`` holds a
+    (partition, offset) pair per partition of one topic."""
+    keep = F.lit(True)
+    for partition, offset in starts:
+        keep &= (F.col("partition") != partition) | (F.col("offset") >= offset)
+    return keep
+
+
 def messages_from(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Distinct messages at or above their partition's start offset.
 
-    ``starts`` has one row per topic partition, a size fixed by the topic, so
-    it is broadcast.
+    ``starts`` has one row per partition of one topic, few by the topic's nature; they
+    become constants of the scan's filter. Partitions without a start are left out.
     """
-    with_start = messages.join(F.broadcast(starts.select(*PARTITION_KEY, "start_offset")),
-                               PARTITION_KEY)
-    return (with_start.where(F.col("offset") >= F.col("start_offset"))
-            .drop("start_offset").distinct())
+    rows = starts.select("partition", "start_offset").collect()
+    known = F.col("partition").isin([partition for partition, _ in rows])
+    return messages.where(known & from_start_offsets(rows)).distinct()
 
 
 def consumer_lag(store: DataFrame, bounds: DataFrame) -> DataFrame:

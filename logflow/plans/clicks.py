@@ -12,14 +12,14 @@ from ..operators import click_analytics as ca
 from ..operators import click_reports as cr
 from ..operators import clicks as ck
 from ..session import materialize
-from ..sources.tables import read_table, spread_small_input
+from ..sources.tables import read_table, spread_input
 
 WEBLOG = "weblog_messages"
 
 
 def weblog_messages(spark: SparkSession, root: str) -> DataFrame:
     """The access-log topics, spread over all cores when they arrive in too few splits."""
-    return spread_small_input(read_table(spark, root, WEBLOG))
+    return spread_input(read_table(spark, root, WEBLOG))
 
 
 def clicks(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -28,7 +28,12 @@ def clicks(spark: SparkSession, root: str, columns: list[str] | None = None) ->
     ``columns`` narrows the result (the message key is always kept, so copies
     are still told apart from distinct clicks).
     """
-    parsed = ck.parse_access_log(weblog_messages(spark, root))
+    return clicks_of(weblog_messages(spark, root), columns)
+
+
+def clicks_of(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """As ``clicks``, for any access-log messages."""
+    parsed = ck.parse_access_log(messages)
     wanted = [*ck.CLICK_COLUMNS, "timestamp"] if columns is None else \
         [*ck.MESSAGE_KEY, *[c for c in columns if c not in ck.MESSAGE_KEY]]
     return ck.course_clicks(parsed).select(*wanted).distinct()

@@ -13,8 +13,10 @@ from ..operators import clicks as ck
 from ..operators import counters as co
 from ..session import materialize, new_run_dir
 from ..sinks import counter_store as cs
+from ..sinks.batch_dirs import batch_path
 from ..sources.tables import read_table, stream_table
 from ..streaming import clickstream as stream_jobs
+from ..streaming.progress import record_progress, unseen_messages
 from . import clicks as click_jobs
 
 CELLS = "counter_cells"
@@ -51,13 +53,15 @@ def counter_lookup(spark: SparkSession, root: str, store: str = co.COURSE_STORE,
     return co.lookup_counters(keys, counters)
 
 
-def counter_increment(spark: SparkSession, root: str, store_root: str | None = None,
-                      batch: str = "weblog_messages") -> DataFrame:
+def counter_increment(spark: SparkSession, root: str,
+                      store_root: str | None = None) -> DataFrame:
     """Add the access log's day-course and day-host-course counts to the stored counters.
 
     The stored totals seed the counter store on first use; conflicting
-    counters are reported and treated as absent; the delta batch is recorded
-    in the store's ledger and applying it again changes nothing.
+    counters are reported and treated as absent. The store remembers which
+    messages it has counted: a later call adds the new ones alone, and changes
+    nothing if there are none. Messages recorded for a version that never
+    reached the ledger, as after a crash, do not count as applied.
     """
     store_root = store_root or new_run_dir(spark, "counter_increment")
     cells = read_table(spark, root, CELLS)
@@ -65,11 +69,13 @@ def counter_increment(spark: SparkSession, root: str, store_root: str | None = N
         seeded = co.typed_counters(cells).select("store", "row_key", "click_count")
         cs.write_version(spark, store_root, seeded, "seed:counter_cells")
         co.conflicting_counters(cells).write.mode("overwrite").parquet(f"{store_root}/conflicts")
-    if not cs.applied(spark, store_root, batch):
-        deltas = co.click_deltas(
-            click_jobs.clicks(spark, root, ["day", "course_id", "referer"]))
+    progress, version = f"{store_root}/progress", cs.current_version(spark, store_root)[0] + 1
+    fresh = unseen_messages(spark, click_jobs.weblog_messages(spark, root), progress, version)
+    record_progress(fresh, progress, version)
+    if not spark.read.parquet(batch_path(progress, version)).isEmpty():
+        deltas = co.click_deltas(click_jobs.clicks_of(fresh, ["day", "course_id", "referer"]))
         totals = cs.read_totals(spark, store_root, TOTALS_SCHEMA)
-        cs.write_version(spark, store_root, co.add_deltas(totals, deltas), batch)
+        cs.write_version(spark, store_root, co.add_deltas(totals, deltas), f"messages:{version}")
     return cs.read_totals(spark, store_root, TOTALS_SCHEMA)
 
 
@@ -139,28 +145,31 @@ def counter_delta_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming counters and archive
 
-def course_clicks_stream(spark: SparkSession, root: str) -> DataFrame:
+def course_clicks_stream(spark: SparkSession, root: str,
+                         run: str | None = None) -> DataFrame:
     """Flagship: the access-log topics as a stream into durable day-course and
     day-host-course counters; returns the day-course counters."""
-    run = new_run_dir(spark, "course_clicks_stream")
+    run = run or new_run_dir(spark, "course_clicks_stream")
     stream_jobs.run_click_counters(stream_table(spark, root, "weblog_messages"), run)
     return stream_jobs.course_counters(spark, run)
 
 
-def hourly_course_clicks(spark: SparkSession, root: str) -> DataFrame:
+def hourly_course_clicks(spark: SparkSession, root: str,
+                         run: str | None = None) -> DataFrame:
     """Course clicks per event-time hour from the stream; late clicks update their hour."""
-    run = new_run_dir(spark, "hourly_course_clicks")
+    run = run or new_run_dir(spark, "hourly_course_clicks")
     stream_jobs.run_hourly_clicks(stream_table(spark, root, "weblog_messages"), run)
     return stream_jobs.hourly_counts(spark, run)
 
 
 def hourly_course_clicks_watermarked(spark: SparkSession, root: str,
-                                     lateness: str = "2 hours") -> DataFrame:
+                                     lateness: str = "2 hours",
+                                     run: str | None = None) -> DataFrame:
     """Course clicks per event-time hour, dropping clicks later than ``lateness``."""
-    run = new_run_dir(spark, "hourly_course_clicks_watermarked")
-    stream_jobs.run_hourly_clicks_watermarked(stream_table(spark, root, "weblog_messages"), run,
-                                              lateness)
-    return stream_jobs.watermarked_hours(spark, run)
+    run = run or new_run_dir(spark, "hourly_course_clicks_watermarked")
+    stream_jobs.run_hourly_clicks(stream_table(spark, root, "weblog_messages"), run,
+                                  lateness=lateness)
+    return stream_jobs.hourly_counts(spark, run)
 
 
 def archive_clicks(clicks: DataFrame, path: str) -> None:
@@ -188,6 +197,5 @@ def archived_day_course_counts(spark: SparkSession, root: str,
 
 def today_from_archive(spark: SparkSession, archive: str, day: str) -> DataFrame:
     """Course counts of one archived day; only that day's folder is read."""
-    return (spark.read.option("basePath", archive).parquet(f"{archive}/day={day}")
-            .groupBy("course_id").agg(F.count(F.lit(1)).alias("click_count")))
+    return (spark.read.parquet(archive).where(F.col("day") == F.lit(day)).groupBy("course_id").agg(F.count(F.lit(1)).alias("click_count")))
 

@@ -38,9 +38,10 @@ def allowed_visits_daily(spark: SparkSession, root: str) -> DataFrame:
     return bl.allowed_visits_daily(kept)
 
 
-def blacklist_filter_stream(spark: SparkSession, root: str) -> DataFrame:
+def blacklist_filter_stream(spark: SparkSession, root: str,
+                            run: str | None = None) -> DataFrame:
     """Visit records streamed through the block list loaded once at start."""
-    run = new_run_dir(spark, "blacklist_filter_stream")
+    run = run or new_run_dir(spark, "blacklist_filter_stream")
     blacklist_jobs.filter_stream(stream_table(spark, root, VISITS),
                                  read_table(spark, root, BLOCKED), run)
     return blacklist_jobs.read_kept(spark, run)
@@ -65,15 +66,17 @@ def agent_events_by_source(spark: SparkSession, root: str) -> DataFrame:
     return ag.events_by_source(read_table(spark, root, AGENT))
 
 
-def agent_push_word_count(spark: SparkSession, root: str) -> DataFrame:
+def agent_push_word_count(spark: SparkSession, root: str,
+                          run: str | None = None) -> DataFrame:
     """Words of pushed event bodies per 10-second batch."""
-    run = new_run_dir(spark, "agent_push_word_count")
+    run = run or new_run_dir(spark, "agent_push_word_count")
     agent_jobs.push_word_counts(stream_table(spark, root, AGENT), run)
     return agent_jobs.read_batch_counts(spark, run)
 
 
-def agent_pull_word_count(spark: SparkSession, root: str) -> DataFrame:
+def agent_pull_word_count(spark: SparkSession, root: str,
+                          run: str | None = None) -> DataFrame:
     """Totals of words over all drained events, each event taken once."""
-    run = new_run_dir(spark, "agent_pull_word_count")
+    run = run or new_run_dir(spark, "agent_pull_word_count")
     agent_jobs.drain_word_counts(stream_table(spark, root, AGENT), run)
     return agent_jobs.read_totals(spark, run)

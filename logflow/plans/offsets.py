@@ -80,24 +80,26 @@ def replay_from_start_count(spark: SparkSession, root: str, topic: str = "burst"
     return mc.read_partition_counts(spark, run)
 
 
-def checkpoint_resume_count(spark: SparkSession, root: str, topic: str = "burst") -> DataFrame:
+def checkpoint_resume_count(spark: SparkSession, root: str, topic: str = "burst",
+                            run: str | None = None) -> DataFrame:
     """Messages per 10-second batch, resumable from a checkpoint without loss or repeats."""
-    run = new_run_dir(spark, "checkpoint_resume_count")
+    run = run or new_run_dir(spark, "checkpoint_resume_count")
     mc.batch_message_counts(stream_table(spark, root, "wordfeed_messages"), run, topic)
     return mc.read_batch_message_counts(spark, run)
 
 
-def offset_range_report(spark: SparkSession, root: str, topic: str = "burst") -> DataFrame:
+def offset_range_report(spark: SparkSession, root: str, topic: str = "burst",
+                        run: str | None = None) -> DataFrame:
     """Offset range each 10-second batch consumed from each topic partition."""
-    run = new_run_dir(spark, "offset_range_report")
+    run = run or new_run_dir(spark, "offset_range_report")
     mc.batch_offset_ranges(stream_table(spark, root, "wordfeed_messages"), run, topic)
     return mc.read_batch_offset_ranges(spark, run)
 
 
 def offset_table_resume(spark: SparkSession, root: str, group_id: str = "clicks-counter",
-                        topic: str = "weblog") -> DataFrame:
+                        topic: str = "weblog", run: str | None = None) -> DataFrame:
     """Resume from stored offsets, count messages per batch, store each batch's ranges."""
-    run = new_run_dir(spark, "offset_table_resume")
+    run = run or new_run_dir(spark, "offset_table_resume")
     store = read_table(spark, root, STORE)
     mc.resume_with_offset_table(stream_table(spark, root, "weblog_messages"), store, run,
                                 group_id, topic)

@@ -24,48 +24,54 @@ DROPS = "text_drops"
 
 # ------------------------------------------------------------ socket lines
 
-def socket_word_count(spark: SparkSession, root: str) -> DataFrame:
+def socket_word_count(spark: SparkSession, root: str,
+                      run: str | None = None) -> DataFrame:
     """Tokens per 5-second arrival batch of socket lines; prints each batch's first counts."""
-    run = new_run_dir(spark, "socket_word_count")
+    run = run or new_run_dir(spark, "socket_word_count")
     wc.per_batch_counts(stream_table(spark, root, SOCKET), f"{run}/counts", f"{run}/checkpoint",
                         seconds=5)
     return wc.read_per_batch_counts(spark, f"{run}/counts")
 
 
-def running_word_count(spark: SparkSession, root: str) -> DataFrame:
+def running_word_count(spark: SparkSession, root: str,
+                       run: str | None = None) -> DataFrame:
     """Running total of every token since the stream started, kept in checkpointed state."""
-    run = new_run_dir(spark, "running_word_count")
+    run = run or new_run_dir(spark, "running_word_count")
     wc.running_totals(stream_table(spark, root, SOCKET), f"{run}/totals", f"{run}/checkpoint")
     return wc.read_running_totals(spark, f"{run}/totals")
 
 
-def custom_state_word_count(spark: SparkSession, root: str) -> DataFrame:
+def custom_state_word_count(spark: SparkSession, root: str,
+                            run: str | None = None) -> DataFrame:
     """Per 10-second arrival batch, the running total of each token occurring in it."""
-    run = new_run_dir(spark, "custom_state_word_count")
+    run = run or new_run_dir(spark, "custom_state_word_count")
     wc.custom_state_totals(stream_table(spark, root, SOCKET), f"{run}/totals",
                            f"{run}/checkpoint")
     return wc.read_custom_state_totals(spark, f"{run}/totals")
 
 
-def word_count_sql_append(spark: SparkSession, root: str) -> DataFrame:
+def word_count_sql_append(spark: SparkSession, root: str,
+                          run: str | None = None) -> DataFrame:
     """Each 10-second batch's word counts appended to a SQL table (word, wordcount)."""
-    run = new_run_dir(spark, "word_count_sql_append")
+    run = run or new_run_dir(spark, "word_count_sql_append")
     target = SqlTarget(table="wordcount", path=f"{run}/wordcount")
     wc.append_batch_counts(stream_table(spark, root, SOCKET), target, f"{run}/checkpoint")
     return wc.read_sql_table(spark, target, upserted=False)
 
 
-def word_count_sql_upsert(spark: SparkSession, root: str) -> DataFrame:
+def word_count_sql_upsert(spark: SparkSession, root: str,
+                          run: str | None = None) -> DataFrame:
     """One row per word with its running total, updated in place after each batch."""
-    run = new_run_dir(spark, "word_count_sql_upsert")
+    run = run or new_run_dir(spark, "word_count_sql_upsert")
     target = SqlTarget(table="wordcount", path=f"{run}/wordcount")
     wc.upsert_running_totals(stream_table(spark, root, SOCKET), target, f"{run}/checkpoint")
     return wc.read_sql_table(spark, target, upserted=True)
 
 
-def word_count_sql_view(spark: SparkSession, root: str) -> DataFrame:
+def word_count_sql_view(spark: SparkSession, root: str,
+                        run: str | None = None) -> DataFrame:
     """Each 10-second batch counted by SQL over a per-batch view."""
-    run = new_run_dir(spark, "word_count_sql_view")
+    run = run or new_run_dir(spark, "word_count_sql_view")
     wc.sql_view_counts(stream_table(spark, root, SOCKET), f"{run}/counts", f"{run}/checkpoint")
     return wc.read_per_batch_counts(spark, f"{run}/counts", count_col="total")
 
@@ -100,33 +106,37 @@ def top_words(spark: SparkSession, root: str) -> DataFrame:
     return tk.top_words(tk.word_counts(words))
 
 
-def directory_word_count(spark: SparkSession, root: str) -> DataFrame:
+def directory_word_count(spark: SparkSession, root: str,
+                         run: str | None = None) -> DataFrame:
     """Comma-separated tokens per 10-second batch of newly arrived .csv files."""
-    run = new_run_dir(spark, "directory_word_count")
+    run = run or new_run_dir(spark, "directory_word_count")
     td.directory_counts(stream_table(spark, root, DROPS), run, suffix=".csv", delimiter=COMMA)
     return td.read_directory_counts(spark, run)
 
 
-def log_relay_to_topic(spark: SparkSession, root: str, topic: str = "relay") -> DataFrame:
+def log_relay_to_topic(spark: SparkSession, root: str, topic: str = "relay",
+                       run: str | None = None) -> DataFrame:
     """Lines of newly closed files relayed to a topic, one message per line."""
-    run = new_run_dir(spark, "log_relay_to_topic")
+    run = run or new_run_dir(spark, "log_relay_to_topic")
     td.relay_lines(stream_table(spark, root, DROPS), run, topic)
     return td.read_relayed(spark, run)
 
 
 # ------------------------------------------------------------ word topics
 
-def topic_receiver_word_count(spark: SparkSession, root: str) -> DataFrame:
+def topic_receiver_word_count(spark: SparkSession, root: str,
+                              run: str | None = None) -> DataFrame:
     """Words per 10-second batch of the word topic, consumed as a group; prints raw records."""
-    run = new_run_dir(spark, "topic_receiver_word_count")
+    run = run or new_run_dir(spark, "topic_receiver_word_count")
     tw.topic_word_counts(stream_table(spark, root, "wordfeed_messages"), run, "wordfeed",
                          show_raw=10)
     return tw.read_topic_word_counts(spark, run)
 
 
-def topic_direct_word_count(spark: SparkSession, root: str) -> DataFrame:
+def topic_direct_word_count(spark: SparkSession, root: str,
+                            run: str | None = None) -> DataFrame:
     """Words per 10-second batch of the word topic, read by partition from the earliest offset."""
-    run = new_run_dir(spark, "topic_direct_word_count")
+    run = run or new_run_dir(spark, "topic_direct_word_count")
     tw.topic_word_counts(stream_table(spark, root, "wordfeed_messages"), run, "wordfeed",
                          show_raw=0)
     return tw.read_topic_word_counts(spark, run)

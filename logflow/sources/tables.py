@@ -8,9 +8,12 @@ so that a stream and a batch over the same table see the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from .schemas import SCHEMAS
 
+MAX_BATCH_BYTES = 64 << 30
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -32,6 +35,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def _limited(reader: DataStreamReader, max_files: int | None) -> DataStreamReader:
+    """Bound a micro-batch by files, or else by bytes, so that a backlog comes in parts."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` under ``root``: each new Parquet file is new input.
@@ -40,9 +50,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     ``root`` with a file-name filter.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
@@ -51,36 +59,12 @@ def stream_table(spark: SparkSession, root: str, name: str,
 def stream_parquet_dir(spark: SparkSession, path: str, name: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landing folder of Parquet files holding rows of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _limited(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger)
     return reader.parquet(path)
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame scans (file metadata only)."""
-    spark = df.sparkSession
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm = spark.sparkContext._jvm
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_small_input(df: DataFrame, max_bytes: int | None = 1 << 30) -> DataFrame:
-    """Spread an input over all cores before CPU-heavy parsing, when it arrives in
-    fewer partitions than there are cores (e.g. one file with one row group).
-
-    Only inputs of at most ``max_bytes`` are redistributed (None: no size limit,
-    for bounded micro-batches); larger inputs already come in many splits, and
-    a full shuffle of them would cost more than it saves.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if max_bytes is not None and input_bytes(df) > max_bytes:
-        return df
-    return df.repartition(target)
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores before CPU-heavy parsing, when it arrives in fewer
+    partitions than there are cores, e.g. as one file that cannot be split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

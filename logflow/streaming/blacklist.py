@@ -8,25 +8,20 @@ records whose name is listed, passing the rest through unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import blacklist as bl
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, fits
 from ..sinks.batch_dirs import read_batches, write_batch
 from ..sources.schemas import VISIT_LINE_SCHEMA
 from .runner import drain, start_batches
 
 
 def filter_stream(visits: DataFrame, blocked: DataFrame, run: str,
-                  processing_time: str | None = None,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                  processing_time: str | None = None):
     names = bl.listed_names(blocked).persist()
-    small = fits(names, max_broadcast_rows)
-    listed = F.broadcast(names) if small else names
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(bl.visit_rejects(batch), f"{run}/rejects", batch_id)
-        kept = bl.valid_visits(batch).join(listed, "name", "left_anti").select(*batch.columns)
+        kept = bl.valid_visits(batch).join(names, "name", "left_anti").select(*batch.columns)
         write_batch(kept, f"{run}/kept", batch_id)
 
     if processing_time:

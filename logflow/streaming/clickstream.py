@@ -22,7 +22,7 @@ from ..operators import clicks as ck
 from ..operators.clicks import row_key
 from ..sinks import counter_store as cs
 from ..sinks.batch_dirs import batch_ids, read_batches, write_batch
-from ..sources.tables import spread_small_input
+from ..sources.tables import spread_input
 from .progress import record_progress, unseen_messages
 from .runner import drain, last_committed_batch, run_batches, start_batches
 
@@ -55,7 +55,7 @@ def click_counter_handler(spark: SparkSession, run: str, strict: bool = False):
     """The per-batch function of the click-counter stream, writing below ``run``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(spark, spread_small_input(batch, None), f"{run}/progress",
+        fresh = unseen_messages(spark, spread_input(batch), f"{run}/progress",
                                 batch_id)
         parsed = ck.parse_access_log(fresh)
         if strict:
@@ -176,20 +176,27 @@ def quarantined(spark: SparkSession, run: str) -> DataFrame:
 
 # ------------------------------------------------------------ event-time hours
 
-def run_hourly_clicks(stream: DataFrame, run: str,
-                      processing_time: str | None = None):
+def run_hourly_clicks(stream: DataFrame, run: str, processing_time: str | None = None,
+                      lateness: str | None = None):
     """Course clicks per event-time hour; late clicks add to their own hour.
 
     Each batch writes per-hour deltas; an hour's count is the sum of its
-    deltas, so a window is updated whenever late clicks for it arrive.
+    deltas, so a window is updated whenever late clicks for it arrive. With
+    ``lateness`` (e.g. ``"2 hours"``) an hour closes that long after its end:
+    clicks whose message arrived later are dropped. The message's own arrival
+    time decides, so the result does not depend on how messages fall into
+    batches, and hours still open are reported too.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(spark, spread_small_input(batch, None), f"{run}/progress",
+        fresh = unseen_messages(spark, spread_input(batch), f"{run}/progress",
                                 batch_id)
         clicks = (ck.course_clicks(ck.parse_access_log(fresh))
-                  .select(*ck.MESSAGE_KEY, "ts", "course_id").distinct())
+                  .select(*ck.MESSAGE_KEY, "ts", "course_id", "timestamp").distinct())
+        if lateness:
+            closes = epoch_floor("ts", 3600) + F.expr(f"INTERVAL 1 hour + INTERVAL {lateness}")
+            clicks = clicks.where(F.col("timestamp") <= closes)
         hourly = clicks.groupBy(epoch_floor("ts", 3600).alias("window_start"), "course_id") \
             .agg(F.count(F.lit(1)).alias("clicks"))
         write_batch(hourly, f"{run}/hourly_deltas", batch_id)
@@ -208,27 +215,3 @@ def compact_hourly(spark: SparkSession, run: str) -> None:
     """Fold committed batches' hourly deltas into the next version of the hourly totals."""
     compact_delta_table(spark, run, "hourly", HOURLY_DELTA_SCHEMA, ["window_start", "course_id"],
                         "clicks")
-
-
-def run_hourly_clicks_watermarked(stream: DataFrame, run: str, lateness: str = "2 hours",
-                                  processing_time: str | None = None):
-    """Course clicks per event-time hour with a lateness limit.
-
-    The watermark trails the latest line time seen by ``lateness``; an hour is
-    emitted once the watermark passes its end, and clicks arriving after that
-    are dropped. Redelivered copies carry the same line time, so they are
-    removed with state that the watermark also expires.
-    """
-    clicks = (ck.course_clicks(ck.parse_access_log(stream))
-              .select(*ck.MESSAGE_KEY, "ts", "course_id")
-              .withWatermark("ts", lateness)
-              .dropDuplicatesWithinWatermark(ck.MESSAGE_KEY))
-    hourly = (clicks.groupBy(F.window("ts", "1 hour"), "course_id")
-              .agg(F.count(F.lit(1)).alias("clicks"))
-              .select(F.col("window.start").alias("window_start"), "course_id", "clicks"))
-    return run_batches(hourly, lambda df, batch_id: write_batch(df, f"{run}/hours", batch_id),
-                       f"{run}/checkpoint", processing_time, output_mode="append")
-
-
-def watermarked_hours(spark: SparkSession, run: str) -> DataFrame:
-    return read_batches(spark, f"{run}/hours", HOURLY_DELTA_SCHEMA).drop("batch_id")

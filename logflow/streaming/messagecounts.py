@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.offsets import STORE_KEY, batch_offset_ranges as offset_ranges_of
-from ..operators.offsets import current_offsets
+from ..operators.offsets import current_offsets, from_start_offsets
 from ..sinks.batch_dirs import read_batches, read_latest_before, write_batch
 from ..sources.schemas import OFFSET_STORE_SCHEMA
 from ..functions.timebuckets import epoch_floor
@@ -123,9 +123,12 @@ def read_batch_offset_ranges(spark: SparkSession, run: str) -> DataFrame:
 # ------------------------------------------------------------ resume from an offset table
 
 def _positions(store: DataFrame, saved: DataFrame, group_id: str, topic: str) -> DataFrame:
-    """Current (topic, group, partition) rows: the store's, replaced by saved ranges."""
+    """Current (topic, group, partition) rows: those the job saved, whatever their time, and
+    the store's latest for partitions without one."""
     mine = store.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-    return current_offsets(mine.unionByName(saved.select(*OFFSET_STORE_SCHEMA.fieldNames())))
+    return saved.select(*OFFSET_STORE_SCHEMA.fieldNames()).unionByName(
+        current_offsets(mine).select(*OFFSET_STORE_SCHEMA.fieldNames())
+        .join(saved.select(*STORE_KEY), STORE_KEY, "left_anti"))
 
 
 def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, group_id: str,
@@ -133,32 +136,37 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
                              offset_table: SqlTarget | None = None) -> None:
     """Consume ``topic`` from the positions stored for ``group_id``, batch by batch.
 
-    Each batch starts every partition at its current position (the store's
-    latest row for the group and topic, replaced by ranges saved by earlier
-    batches; the earliest offset for partitions without one), counts the
-    messages it consumed, skips the batch when there were none, and saves all
-    of its ranges together after the count, one row per partition. With a
+    The job starts every partition at the store's latest row for the group and
+    topic, or at the earliest offset if there is none, and takes each message
+    from there on once, in whatever order they arrive. Start offsets are part
+    of the stream's filter, so the scan skips what was consumed before. Each
+    batch counts its messages, is skipped when there are none, and saves all
+    positions together after the count, one row per partition. With a
     JDBC ``offset_table`` the same rows are also merged into the database table
     keyed by (topic, group_id, partition), in one statement per batch.
     """
     spark = stream.sparkSession
     saved_path = f"{run}/offsets"
     store = store.select(*OFFSET_STORE_SCHEMA.fieldNames()).persist()
+    stored = current_offsets(store.where((F.col("group_id") == group_id)
+                                         & (F.col("topic") == topic)))
+    stream = stream.where(F.col("topic") == topic).where(
+        from_start_offsets(stored.select("partition", "until_offset").collect()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         saved = read_latest_before(spark, saved_path, OFFSET_STORE_SCHEMA, batch_id)
         positions = _positions(store, saved, group_id, topic).persist()
         starts = positions.select("partition", F.col("until_offset").alias("_start"))
-        messages = batch.where(F.col("topic") == topic).select("topic", "partition", "offset")
-        fresh = (messages.join(F.broadcast(starts), "partition", "left")
-                 .where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
-                 .distinct().persist())
+        messages = batch.select("topic", "partition", "offset")
+        fresh = (unseen_messages(spark, messages, f"{run}/progress", batch_id).distinct()
+                 .join(starts, "partition", "left").persist())
         try:
             if fresh.isEmpty():
                 return
             ranges = (fresh.groupBy("topic", "partition")
                       .agg(F.coalesce(F.first("_start"), F.min("offset")).alias("from_offset"),
-                           (F.max("offset") + 1).alias("until_offset"),
+                           F.greatest(F.first("_start"), F.max("offset") + 1)
+                           .alias("until_offset"),
                            F.count(F.lit(1)).alias("messages")))
             now = dt.datetime.now(dt.timezone.utc)
             report = ranges.agg(F.sum("messages").alias("messages"))
@@ -169,9 +177,10 @@ def resume_with_offset_table(stream: DataFrame, store: DataFrame, run: str, grou
                                  F.lit(now).cast("timestamp").alias("committed_at"))
             # Save the whole position table: this batch's ranges replace their
             # partitions' rows, other partitions keep theirs.
-            snapshot = current_offsets(positions.select(*OFFSET_STORE_SCHEMA.fieldNames())
-                                       .unionByName(rows))
+            snapshot = rows.unionByName(
+                positions.join(rows.select(*STORE_KEY), STORE_KEY, "left_anti"))
             write_batch(snapshot.select(*OFFSET_STORE_SCHEMA.fieldNames()), saved_path, batch_id)
+            record_progress(fresh, f"{run}/progress", batch_id)
             if offset_table is not None:
                 upsert_rows(spark, rows, offset_table, STORE_KEY, batch_id)
         finally:

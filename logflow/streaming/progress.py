@@ -1,52 +1,84 @@
-"""Per-partition progress of a topic consumer, kept next to its outputs.
-
-Copies of a message redelivered inside one batch are removed with
-``distinct``; a copy arriving in a later batch is recognised because its offset
-is at or below the highest offset already processed for its partition. A
-partition's offsets arrive in increasing order across batches, as a topic
-consumer delivers them, so this needs one row per topic partition of state
-instead of one row per message. Each batch saves the whole table (a snapshot
-of every partition seen so far), so the next batch reads one small folder.
+"""Which topic messages a job has consumed, exactly, kept next to its outputs.
+
+Every batch records its messages as bitmaps: one bit per offset, 32,768 offsets to a
+bitmap, per topic partition. A message is new if no earlier batch has its bit, in whatever
+order offsets arrive, so redelivered copies are dropped and nothing else is. A replayed
+batch reads only the records of the batches before it. ``compact_progress`` folds the
+records of committed batches into one table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sinks.batch_dirs import read_latest_before, write_batch
+from ..sinks import counter_store as cs
+from ..sinks.batch_dirs import read_batches_before, write_batch
+from .runner import last_committed_batch
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("bits", T.BinaryType()),
 ])
 
 
-def committed_offsets(spark: SparkSession, progress: str, batch_id: int) -> DataFrame:
-    """Highest processed offset per (topic, partition) over batches before ``batch_id``.
+def _compacted_through(spark: SparkSession, table: str) -> int:
+    row = cs.ledger(spark, f"{table}_compacted").orderBy(F.col("version").desc()) \
+        .select("batch").first()
+    return -1 if row is None else int(row[0].split(":", 1)[1])
+
+
+def records_before(spark: SparkSession, table: str, schema: T.StructType,
+                   batch_id: int) -> DataFrame:
+    """Rows that batches before ``batch_id`` recorded in ``table``: the compacted rows (when
+    they cover only earlier batches) and those of the batches after them."""
+    through = _compacted_through(spark, table)
+    names = schema.fieldNames()
+    if through >= batch_id:
+        return read_batches_before(spark, table, schema, batch_id).select(*names)
+    later = (read_batches_before(spark, table, schema, batch_id)
+             .where(F.col("batch_id") > F.lit(through)).select(*names))
+    return cs.read_totals(spark, f"{table}_compacted", schema).unionByName(later)
+
 
-    One row per topic partition: small by construction, so it is broadcast.
-    """
-    return (read_latest_before(spark, progress, PROGRESS_SCHEMA, batch_id)
-            .select("topic", "partition", F.col("offset").alias("_committed")))
+def compact_records(spark: SparkSession, run: str, table: str, schema: T.StructType,
+                    merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold the records of committed batches into one table, combined by ``merge``."""
+    committed = last_committed_batch(spark, run)
+    if committed > _compacted_through(spark, table):
+        rows = merge(records_before(spark, table, schema, committed + 1))
+        cs.write_version(spark, f"{table}_compacted", rows.select(*schema.fieldNames()),
+                         f"through:{committed}")
+
+
+def _merged_bits(records: DataFrame) -> DataFrame:
+    return (records.groupBy("topic", "partition", "bucket")
+            .agg(F.bitmap_or_agg("bits").alias("bits")))
 
 
 def unseen_messages(spark: SparkSession, batch: DataFrame, progress: str,
                     batch_id: int) -> DataFrame:
-    """Messages of ``batch`` above their partition's committed offset."""
-    committed = F.broadcast(committed_offsets(spark, progress, batch_id))
-    fresh = batch.join(committed, ["topic", "partition"], "left")
-    return (fresh.where(F.col("_committed").isNull() | (F.col("offset") > F.col("_committed")))
-            .drop("_committed"))
+    """Messages of ``batch`` that no batch before ``batch_id`` has recorded."""
+    seen = _merged_bits(records_before(spark, progress, PROGRESS_SCHEMA, batch_id))
+    marked = (batch.withColumn("bucket", F.bitmap_bucket_number("offset"))
+              .join(seen, ["topic", "partition", "bucket"], "left"))
+    byte = "conv(hex(substring(bits, cast(bitmap_bit_position(offset) div 8 AS int) + 1, 1)), 16, 10)"
+    known = F.expr(f"getbit(cast({byte} AS int), cast(bitmap_bit_position(offset) % 8 AS int)) = 1")
+    return marked.where(~F.coalesce(known, F.lit(False))).select(*batch.columns)
 
 
 def record_progress(batch: DataFrame, progress: str, batch_id: int) -> None:
-    """Save the highest offset per partition processed up to and including ``batch``;
-    call after the outputs are written."""
-    spark = batch.sparkSession
-    before = read_latest_before(spark, progress, PROGRESS_SCHEMA, batch_id)
-    current = batch.select("topic", "partition", "offset").unionByName(before)
-    write_batch(current.groupBy("topic", "partition").agg(F.max("offset").alias("offset")),
-                progress, batch_id)
+    """Record the messages of ``batch``; call after the outputs are written."""
+    bits = batch.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+    write_batch(bits, progress, batch_id)
+
+
+def compact_progress(spark: SparkSession, run: str) -> None:
+    """Fold the message records of committed batches of the job in ``run`` into one table."""
+    compact_records(spark, run, f"{run}/progress", PROGRESS_SCHEMA, _merged_bits)

@@ -1,13 +1,10 @@
 """Streaming jobs over text files landed in a directory, delivered as line rows
 (path, modified_at, line_no, value).
 
-A path is taken once, at its first version: each batch drops paths recorded
-as seen by earlier batches, keeps the earliest version of each new path, and
-records those paths after its outputs are written. The seen-path record has
-one row per file, not per line, and a replayed batch reads only the records
-of the batches before it, so replays give the same result. ``compact_seen``
-folds the per-batch records into one consolidated list, after which a batch
-reads that list plus the records of the few batches since.
+A path counts at its earliest version, read whole: its lines may arrive in any order and
+over any number of batches, and later versions are ignored. Batches record the version they
+took of each path, one row per file, and skip later ones. Outputs carry the version as well,
+so should an earlier version arrive after a later one, readers keep the earlier.
 """
 
 from __future__ import annotations
@@ -16,17 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import COMMA
-from ..operators.tokens import batch_word_counts, earliest_versions
-from ..sinks import counter_store as cs
-from ..sinks.batch_dirs import read_batches, read_batches_before, write_batch
+from ..functions.text import COMMA, split_tokens
+from ..functions.timebuckets import epoch_floor
+from ..operators.tokens import earliest_versions
+from ..sinks.batch_dirs import read_batches, write_batch
 from ..sinks.topics import publish_batch
-from .runner import drain, last_committed_batch, run_batches, start_batches
+from .progress import compact_records, records_before
+from .runner import drain, run_batches, start_batches
 from .wordcount import BATCH_COUNT_SCHEMA
 
-SEEN_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
-RELAYED_SCHEMA = T.StructType([
+SEEN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+FILE_COUNT_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, *BATCH_COUNT_SCHEMA.fields])
+RELAYED_SCHEMA = T.StructType([
+    *SEEN_SCHEMA.fields,
     T.StructField("line_no", T.IntegerType()),
     T.StructField("topic", T.StringType()),
     T.StructField("key", T.BinaryType()),
@@ -34,43 +36,31 @@ RELAYED_SCHEMA = T.StructType([
 ])
 
 
-def _seen_through(spark: SparkSession, seen: str) -> int:
-    row = cs.ledger(spark, f"{seen}_compacted").orderBy(F.col("version").desc()) \
-        .select("batch").first()
-    return -1 if row is None else int(row[0].split(":", 1)[1])
+def earliest_lines(spark: SparkSession, batch: DataFrame, seen: str,
+                   batch_id: int) -> DataFrame:
+    """Lines of ``batch`` that belong to the earliest version of their path known so far."""
+    known = records_before(spark, seen, SEEN_SCHEMA, batch_id)
+    first = (batch.select("path", "modified_at").unionByName(known)
+             .groupBy("path").agg(F.min("modified_at").alias("modified_at")))
+    return batch.join(first, ["path", "modified_at"], "left_semi")
 
 
-def seen_before(spark: SparkSession, seen: str, batch_id: int) -> DataFrame:
-    """Paths recorded by batches before ``batch_id``: the consolidated list (when it
-    covers only earlier batches) plus the per-batch records after it."""
-    through = _seen_through(spark, seen)
-    if through >= batch_id:
-        return read_batches_before(spark, seen, SEEN_SCHEMA, batch_id).select("path")
-    consolidated = cs.read_totals(spark, f"{seen}_compacted", SEEN_SCHEMA)
-    later = (read_batches_before(spark, seen, SEEN_SCHEMA, batch_id)
-             .where(F.col("batch_id") > F.lit(through)).select("path"))
-    return consolidated.unionByName(later)
+def record_seen(files: DataFrame, seen: str, batch_id: int) -> None:
+    write_batch(files.select("path", "modified_at").distinct(), seen, batch_id)
 
 
 def compact_seen(spark: SparkSession, run: str) -> None:
-    """Fold the seen-path records of committed batches into one consolidated list."""
-    seen = f"{run}/seen"
-    committed = last_committed_batch(spark, run)
-    through = _seen_through(spark, seen)
-    if committed <= through:
-        return
-    paths = (seen_before(spark, seen, committed + 1)).distinct()
-    cs.write_version(spark, f"{seen}_compacted", paths, f"through:{committed}")
+    """Fold the version records of committed batches into one list."""
+    compact_records(spark, run, f"{run}/seen", SEEN_SCHEMA, lambda rows: rows.groupBy("path").agg(
+        F.min("modified_at").alias("modified_at")))
 
 
-def new_files(spark: SparkSession, batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """Lines of the first version of each path not seen by an earlier batch."""
-    earlier = seen_before(spark, seen, batch_id)
-    return earliest_versions(batch.join(earlier, "path", "left_anti"))
-
-
-def record_seen(files: DataFrame, seen: str, batch_id: int) -> None:
-    write_batch(files.select("path").distinct(), seen, batch_id)
+def _file_counts(files: DataFrame, seconds: int, delimiter: str) -> DataFrame:
+    """Token counts per file version and ``seconds``-long batch of its arrival."""
+    words = files.select("path", "modified_at",
+                         epoch_floor("modified_at", seconds).alias("batch_start"),
+                         F.explode(split_tokens("value", delimiter)).alias("word"))
+    return words.groupBy(*words.columns).agg(F.count(F.lit(1)).alias("count"))
 
 
 def directory_counts(stream: DataFrame, run: str, suffix: str = ".csv",
@@ -80,11 +70,10 @@ def directory_counts(stream: DataFrame, run: str, suffix: str = ".csv",
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(spark, batch.where(F.col("path").endswith(suffix)),
-                          f"{run}/seen", batch_id).persist()
+        files = earliest_lines(spark, batch.where(F.col("path").endswith(suffix)),
+                               f"{run}/seen", batch_id).persist()
         try:
-            counts = batch_word_counts(files, "modified_at", seconds, delimiter)
-            write_batch(counts, f"{run}/counts", batch_id)
+            write_batch(_file_counts(files, seconds, delimiter), f"{run}/counts", batch_id)
             record_seen(files, f"{run}/seen", batch_id)
         finally:
             files.unpersist()
@@ -93,7 +82,7 @@ def directory_counts(stream: DataFrame, run: str, suffix: str = ".csv",
 
 
 def read_directory_counts(spark: SparkSession, run: str) -> DataFrame:
-    rows = read_batches(spark, f"{run}/counts", BATCH_COUNT_SCHEMA)
+    rows = earliest_versions(read_batches(spark, f"{run}/counts", FILE_COUNT_SCHEMA))
     return rows.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
@@ -104,9 +93,9 @@ def relay_lines(stream: DataFrame, run: str, topic: str, format: str = "parquet"
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = new_files(spark, batch, f"{run}/seen", batch_id).persist()
+        files = earliest_lines(spark, batch, f"{run}/seen", batch_id).persist()
         try:
-            messages = (files.select("path", "line_no", F.lit(topic).alias("topic"),
+            messages = (files.select("path", "modified_at", "line_no", F.lit(topic).alias("topic"),
                                      F.lit(None).cast("binary").alias("key"),
                                      F.col("value").cast("binary").alias("value"))
                         .sortWithinPartitions("path", "line_no"))
@@ -119,7 +108,8 @@ def relay_lines(stream: DataFrame, run: str, topic: str, format: str = "parquet"
 
 
 def read_relayed(spark: SparkSession, run: str) -> DataFrame:
-    return read_batches(spark, f"{run}/topic", RELAYED_SCHEMA).drop("batch_id")
+    rows = earliest_versions(read_batches(spark, f"{run}/topic", RELAYED_SCHEMA))
+    return rows.select("path", "line_no", "topic", "key", "value")
 
 
 def watch_directory_counts(spark: SparkSession, folder: str, run: str, glob: str = "*.csv",
@@ -132,8 +122,7 @@ def watch_directory_counts(spark: SparkSession, folder: str, run: str, glob: str
     stream = text_file_stream(spark, folder, glob=glob)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_word_counts(batch, "modified_at", seconds, delimiter),
-                    f"{run}/counts", batch_id)
+        write_batch(_file_counts(batch, seconds, delimiter), f"{run}/counts", batch_id)
 
     if processing_time:
         return start_batches(stream, handle, f"{run}/checkpoint", processing_time)

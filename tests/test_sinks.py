@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from logflow.session import materialize
 from logflow.sinks.batch_dirs import batch_ids, read_batches, read_latest_before, write_batch
 from logflow.sources.schemas import SCHEMAS
-from logflow.sources.tables import spread_small_input, stream_table
+from logflow.sources.tables import spread_input, stream_table
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -28,15 +28,14 @@ def test_batches_overwrite_and_latest_snapshot(spark, scratch):
         [(0, 1), (3, 9)]
 
 
-def test_spread_small_input_only_when_small_and_narrow(spark, scratch):
+def test_spread_input_only_when_narrow(spark, scratch):
     path = f"{scratch}/one"
     spark.range(1000).coalesce(1).write.parquet(path)
     df = spark.read.parquet(path)
     target = spark.sparkContext.defaultParallelism
-    assert spread_small_input(df).rdd.getNumPartitions() == target
-    assert spread_small_input(df, max_bytes=10).rdd.getNumPartitions() == df.rdd.getNumPartitions()
+    assert spread_input(df).rdd.getNumPartitions() == target
     wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread_small_input(wide) is wide
+    assert spread_input(wide) is wide
 
 
 def test_stream_table_reads_a_folder_table(spark, scratch):

@@ -8,19 +8,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from logflow.operators import click_reports as cr
 from logflow.operators import clicks as ck
+from logflow.plans import counters, offsets, words
+from logflow.sources import tables
 from logflow.sources.schemas import SCHEMAS
-from logflow.sources.tables import stream_parquet_dir
+from logflow.sources.tables import read_table, stream_parquet_dir
 from logflow.streaming import clickstream as cs
 from logflow.streaming import messagecounts as mc
 from logflow.streaming import textdrops as td
 from logflow.streaming import wordcount as wc
 
-from .conftest import assert_same_rows, spark_rows
+from .conftest import assert_same_rows, data_root, spark_rows
 
 T0 = dt.datetime(2026, 3, 5, 12, 0, 0)
 
@@ -245,3 +249,74 @@ def test_hourly_stream_compaction_keeps_totals(spark, scratch):
     cs.run_hourly_clicks(stream_parquet_dir(spark, landing, "weblog_messages"), run)
     got = [(r.window_start, r.course_id, r.clicks) for r in cs.hourly_counts(spark, run).collect()]
     assert got == [(dt.datetime(2026, 3, 5, 10, 0), 145, 5)]
+
+
+@pytest.fixture(scope="module")
+def parts(spark, tmp_path_factory):
+    """Topics and landed files of the smallest tables, dealt over four part files out of order."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name in ("weblog_messages", "wordfeed_messages", "text_drops"):
+        rows = read_table(spark, data_root("sf0.001"), name)
+        for part in range(4):
+            (rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(4)) == part).coalesce(1)
+             .write.parquet(f"{folder}/{part}/{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    counters.course_clicks_stream, counters.hourly_course_clicks,
+    counters.hourly_course_clicks_watermarked, offsets.checkpoint_resume_count,
+    offsets.offset_range_report, offsets.offset_table_resume, words.topic_direct_word_count,
+    words.directory_word_count, words.log_relay_to_topic])
+def test_many_batches_and_a_restart_equal_one_batch(spark, scratch, parts, monkeypatch, job):
+    monkeypatch.setattr(tables, "MAX_BATCH_BYTES", 1)  # one file a batch
+    shutil.copy(f"{data_root('sf0.001')}/offset_store.parquet", scratch)
+    for some in ((2, 0), (3, 1)):
+        for part in some:
+            for table in os.listdir(f"{parts}/{part}"):
+                shutil.copytree(f"{parts}/{part}/{table}", f"{scratch}/{table}", dirs_exist_ok=True)
+        got = job(spark, scratch, run=f"{scratch}/run")
+    if job is offsets.offset_table_resume:  # a batch's own start is not fixed
+        got = got.drop("from_offset")
+    assert_same_rows(spark_rows(got), spark_rows(
+        job(spark, data_root("sf0.001")).select(*got.columns)))
+
+
+def test_hours_close_after_the_allowed_lateness(spark, scratch):
+    rows = [weblog_row(0, 0, log_line(145), -3600), weblog_row(0, 1, log_line(145), 3600),
+            weblog_row(0, 2, log_line(145), 3601),  # more than two hours after 11:00
+            weblog_row(0, 3, log_line(7, day="2026-03-05 12:30:00"), 3700)]
+    land(spark, rows, "weblog_messages", f"{scratch}/weblog_messages.parquet")
+    got = counters.hourly_course_clicks_watermarked(spark, scratch).collect()
+    assert sorted((r.window_start.hour, r.course_id, r.clicks) for r in got) == [
+        (10, 145, 2), (12, 7, 1)]
+
+
+def test_counter_increment_adds_each_message_once(spark, scratch):
+    land(spark, [("course_clicks", "20260305_145", "info", "click_count",
+                  bytearray((40).to_bytes(8, "big")), 1)], "counter_cells",
+         f"{scratch}/counter_cells.parquet")
+    totals = []
+    for offsets_ in ([0, 1], [], [1, 2]):
+        land(spark, [weblog_row(0, i, log_line(145)) for i in offsets_], "weblog_messages",
+             f"{scratch}/weblog_messages.parquet")
+        found = counters.counter_increment(spark, scratch, store_root=f"{scratch}/store")
+        totals.append([r.click_count for r in found.collect()])
+    assert totals == [[42], [42], [43]]
+
+
+def test_saved_offsets_win_over_later_stored_times(spark, scratch):
+    store = spark.createDataFrame([("weblog", "g", 0, 0, 4, dt.datetime(2100, 1, 1))],
+                                  SCHEMAS["offset_store"])
+    land(spark, [weblog_row(0, i, "x") for i in range(10)], "weblog_messages", f"{scratch}/in")
+    mc.resume_with_offset_table(stream_parquet_dir(spark, f"{scratch}/in", "weblog_messages"),
+                                store, f"{scratch}/run", "g", "weblog")
+    row = mc.read_offset_table(spark, store, f"{scratch}/run", "g", "weblog").first()
+    assert (row.from_offset, row.until_offset) == (4, 10)
+
+
+def test_start_offsets_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    found = offsets.resume_from_stored_offsets(spark, data_root("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset," in plan
