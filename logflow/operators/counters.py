@@ -9,7 +9,7 @@ anywhere. Both aggregates merge partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.accesslog import referer_host
@@ -46,12 +46,31 @@ def decode_counter(value: str = "value"):
     return F.when(F.length(v) == 8, F.conv(F.hex(v), 16, -10).cast("long"))
 
 
-def counter_cells(cells: DataFrame) -> DataFrame:
-    """Valid counter cells: family ``info``, qualifier ``click_count``, 8-byte values."""
+def counter_cells(cells: DataFrame, *others: str) -> DataFrame:
+    """Valid counter cells: family ``info``, qualifier ``click_count``, 8-byte values; with
+    the ``others`` columns if any are named."""
     return (cells.where((F.col("family") == COUNTER_FAMILY)
                         & (F.col("qualifier") == COUNTER_QUALIFIER)
                         & (F.length("value") == 8))
-            .select("store", "row_key", "version", decode_counter().alias("click_count")))
+            .select("store", "row_key", "version", decode_counter().alias("click_count"), *others))
+
+
+def counter_history(versions: DataFrame) -> DataFrame:
+    """Every distinct version of each counter, to find delta batches that were applied twice.
+
+    ``added`` is what the version added to the one before; ``replay`` tells that a lower version
+    had applied the same batch; ``once_count`` is the counter without such replays.
+    """
+    rows = (counter_cells(versions, "batch_id").distinct())
+    counter = Window.partitionBy("store", "row_key")
+    order = counter.orderBy("version", "click_count", "batch_id")
+    before = F.lag("click_count", 1, 0).over(order)
+    first = F.min("version").over(Window.partitionBy("store", "row_key", "batch_id"))
+    added = (rows.withColumn("added", F.col("click_count") - before)
+             .withColumn("replay", first < F.col("version")))
+    once = F.sum(F.when(F.col("replay"), 0).otherwise(F.col("added"))).over(order)
+    return added.select("store", "row_key", "version", "click_count", "batch_id", "added",
+                        "replay", once.alias("once_count"))
 
 
 def split_row_key(store: str = "store", key: str = "row_key"):

@@ -170,3 +170,32 @@ def commit_rate_hourly(store: DataFrame) -> DataFrame:
     return (commits.groupBy("group_id", "topic", epoch_floor("committed_at", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("commits"),
                  F.sum(F.col("until_offset") - F.col("from_offset")).alias("offsets_committed")))
+
+
+EARLIEST = -2
+
+
+def restart_positions(store: DataFrame, messages: DataFrame) -> DataFrame:
+    """What a live reader needs to go on where each consumer group stopped.
+
+    Per ``group_id`` and ``topic``: ``positions``, the reader's starting offsets as JSON with
+    every partition of the topic (-2, the earliest, where the group has none), and ``unread``,
+    the distinct messages from there on. Topics without messages are left out, as are names
+    that no broker accepts.
+    """
+    offsets = messages.select(*PARTITION_KEY, "offset").distinct()
+    current = current_offsets(store).select("group_id", *PARTITION_KEY, "until_offset")
+    parts = (store.select("group_id", "topic").distinct()
+             .where(F.col("topic").rlike(r"^[A-Za-z0-9._-]*\z"))
+             .join(offsets.select(*PARTITION_KEY).distinct(), "topic")
+             .join(current, ["group_id", *PARTITION_KEY], "left")
+             .select("group_id", *PARTITION_KEY,
+                     F.coalesce("until_offset", F.lit(EARLIEST)).alias("start")))
+    unread = offsets.join(parts, PARTITION_KEY).groupBy("group_id", *PARTITION_KEY, "start").agg(
+        F.count_if((F.col("start") == EARLIEST) | (F.col("offset") >= F.col("start"))).alias("n"))
+    listed = F.array_sort(F.collect_list(F.struct("partition", "start")))
+    named = F.transform(listed, lambda p: F.concat(
+        F.lit('"'), p["partition"].cast("string"), F.lit('":'), p["start"].cast("string")))
+    return unread.groupBy("group_id", "topic").agg(
+        F.concat(F.lit('{"'), "topic", F.lit('":{'), F.array_join(named, ","), F.lit("}}"))
+        .alias("positions"), F.sum("n").alias("unread"))

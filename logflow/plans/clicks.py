@@ -7,6 +7,7 @@ DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import click_analytics as ca
 from ..operators import click_reports as cr
@@ -190,3 +191,16 @@ def new_vs_returning_visitors_daily(spark: SparkSession, root: str) -> DataFrame
 def session_length_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day: click sessions, their mean and longest length and clicks per session."""
     return ca.session_length_daily(click_sessions(spark, root))
+
+
+def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many visits returning clients made to course pages, and the median and
+    95th percentile of their length in seconds (rank error below 0.01%)."""
+    found = ca.click_sessions(materialize(
+        clicks_of(spread_input(read_table(spark, root, "visitor_messages")),
+                  ["ip", "ts", "course_id"])))
+    length = F.unix_timestamp("session_end") - F.unix_timestamp("session_start")
+    return (found.groupBy(F.date_format("session_start", "yyyyMMdd").alias("day"))
+            .agg(F.count("*").alias("sessions"),
+                 F.percentile_approx(length.cast("double"), [0.5, 0.95], 10_000).alias("p"))
+            .select("day", "sessions", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95")))

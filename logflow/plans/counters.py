@@ -32,6 +32,11 @@ def counter_cells_typed(spark: SparkSession, root: str) -> DataFrame:
     return co.typed_counters(read_table(spark, root, CELLS))
 
 
+def counter_store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each stored click counter with the delta batch that it applied."""
+    return co.counter_history(read_table(spark, root, "counter_versions"))
+
+
 def cell_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Every cell resolved to its latest written value, written to a new location."""
     run = new_run_dir(spark, "cell_upsert")

@@ -106,6 +106,12 @@ def offset_table_resume(spark: SparkSession, root: str, group_id: str = "clicks-
     return mc.read_offset_table(spark, store, run, group_id, topic)
 
 
+def restart_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Start positions for a live reader of each consumer group and topic, with its backlog."""
+    return off.restart_positions(read_table(spark, root, STORE),
+                                 _all_messages(spark, root, ["topic", "partition", "offset"]))
+
+
 def commit_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Commits and committed offsets per consumer group, topic and hour."""
     return off.commit_rate_hourly(read_table(spark, root, STORE))

@@ -5,7 +5,8 @@ go to the database through Spark's JDBC writer (batched inserts); an upsert
 lands the batch in a staging table and then runs one ``MERGE`` in the
 database. Without a url the table is a Parquet folder: appends add a per-batch
 folder, upserts add per-batch rows and readers keep the latest row per key.
-Both forms are replay-safe: a replayed batch overwrites its own rows.
+A replayed batch overwrites its own rows, except that rows appended to a database
+are appended again if a batch fails after its write.
 """
 
 from __future__ import annotations

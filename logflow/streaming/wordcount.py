@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -120,11 +120,7 @@ _PARTIAL_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
-_STATE_OUT_SCHEMA = T.StructType([
-    T.StructField("batch_start", T.TimestampType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("total", T.LongType()),
-])
+_STATE_OUT_SCHEMA = T.StructType([*_PARTIAL_SCHEMA.fields, T.StructField("total", T.LongType())])
 _STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
 
 
@@ -137,18 +133,17 @@ def _combine_partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _update_word_total(key, partials: Iterator[pd.DataFrame], state):
-    """Add a word's new occurrences to its stored total, emitting the total reached
-    at the end of every arrival batch in which the word occurred."""
+    """Add a word's new occurrences to its stored total, emitting for every arrival batch
+    how often the word occurred and the total that was reached. Takes one frame at a time."""
     (word,) = key
     total = state.get[0] if state.exists else 0
-    frames = [p for p in partials if len(p)]
-    if not frames:
-        return
-    per_batch = pd.concat(frames).groupby("batch_start", sort=True)["n"].sum()
-    running = per_batch.cumsum() + total
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame({"batch_start": per_batch.index, "word": word,
-                        "total": running.to_numpy(dtype="int64")})
+    for partial in partials:
+        counts = partial.groupby("batch_start", sort=True)["n"].sum()
+        running = counts.cumsum() + total
+        total = int(running.iloc[-1]) if len(running) else total
+        yield pd.DataFrame({"batch_start": counts.index, "word": word, "n": counts.to_numpy(),
+                            "total": running.to_numpy()})
+    state.update((total,))
 
 
 def custom_state_totals(stream: DataFrame, out: str, checkpoint: str,
@@ -173,13 +168,17 @@ def custom_state_totals(stream: DataFrame, out: str, checkpoint: str,
 
 
 def read_custom_state_totals(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, out, _STATE_OUT_SCHEMA)
-    return rows.groupBy("batch_start", "word").agg(F.max("total").alias("total"))
+    """The totals in order of arrival batches, also if their lines were read out of order."""
+    counts = (read_batches(spark, out, _STATE_OUT_SCHEMA)
+              .groupBy("batch_start", "word").agg(F.sum("n").alias("n")))
+    so_far = Window.partitionBy("word").orderBy("batch_start")
+    return counts.select("batch_start", "word", F.sum("n").over(so_far).alias("total"))
 
 
 # ------------------------------------------------------------ SQL table sinks
 
 WORDCOUNT_APPEND_SCHEMA = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
     T.StructField("word", T.StringType()),
     T.StructField("wordcount", T.IntegerType()),
 ])
@@ -192,11 +191,12 @@ WORDCOUNT_UPSERT_SCHEMA = T.StructType([
 def append_batch_counts(stream: DataFrame, target: SqlTarget, checkpoint: str,
                         time_col: str = "arrived_at", seconds: int = 10,
                         processing_time: str | None = None):
-    """Append each arrival batch's (word, wordcount) rows to a SQL table."""
+    """Append each arrival batch's (batch_start, word, wordcount) rows to a SQL table. An
+    arrival batch that falls into two micro-batches has rows from both, to be added up."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch, time_col, seconds)
-        append_rows(counts.select("word", F.col("count").cast("int").alias("wordcount")),
+        append_rows(counts.select("batch_start", "word", F.col("count").cast("int").alias("wordcount")),
                     target, batch_id)
 
     return run_batches(stream, handle, checkpoint, processing_time)
@@ -221,9 +221,15 @@ def upsert_running_totals(stream: DataFrame, target: SqlTarget, checkpoint: str,
 
 
 def read_sql_table(spark: SparkSession, target: SqlTarget, upserted: bool) -> DataFrame:
+    """``word`` and ``wordcount``: one row per word, or per arrival batch and word."""
     if target.is_jdbc:
-        return (spark.read.format("jdbc")
+        rows = (spark.read.format("jdbc")
                 .options(url=target.url, dbtable=target.table, **target.options).load())
+    elif upserted:
+        rows = read_upserted(spark, target, "word", WORDCOUNT_UPSERT_SCHEMA)
+    else:
+        rows = read_batches(spark, target.path, WORDCOUNT_APPEND_SCHEMA)
     if upserted:
-        return read_upserted(spark, target, "word", WORDCOUNT_UPSERT_SCHEMA)
-    return read_batches(spark, target.path, WORDCOUNT_APPEND_SCHEMA).select("word", "wordcount")
+        return rows
+    return (rows.groupBy("batch_start", "word")
+            .agg(F.sum("wordcount").cast("int").alias("wordcount")).drop("batch_start"))

@@ -59,14 +59,14 @@ def test_typed_counters_and_conflicts(spark):
 
 
 def test_cell_put_replaces_lower_versions(spark):
-    old = spark.createDataFrame([cell("course_clicks", "20181111_88", b"5", 1)],
+    old = spark.createDataFrame([cell("course_clicks", "20260312_31", b"5", 1)],
                                 SCHEMAS["counter_cells"])
-    new = spark.createDataFrame([cell("course_clicks", "20181111_88", b"6", 2),
-                                 cell("course_clicks", "20181111_89", b"1", 1)],
+    new = spark.createDataFrame([cell("course_clicks", "20260312_31", b"6", 2),
+                                 cell("course_clicks", "20260312_32", b"1", 1)],
                                 SCHEMAS["counter_cells"])
     got = {r.row_key: (bytes(r.value), r.version, r.conflict)
            for r in co.upsert_cells(old, new).collect()}
-    assert got == {"20181111_88": (b"6", 2, False), "20181111_89": (b"1", 1, False)}
+    assert got == {"20260312_31": (b"6", 2, False), "20260312_32": (b"1", 1, False)}
 
 
 def test_compaction_adds_only_later_batches(spark, scratch):

@@ -18,9 +18,9 @@ def one_col(spark, values, type_="string"):
 
 
 @pytest.mark.parametrize("url,expected", [
-    ("/class/112.html", 112), ("/learn/821", 0), ("/class/0.html", 0), ("/class/007.html", 7),
+    ("/class/64.html", 64), ("/learn/35", 0), ("/class/0.html", 0), ("/class/007.html", 7),
     ("/class/-5.html", -5), ("/classic/9.html", 9), ("/class/9.html?x=1", 9),
-    ("/class/9.html?v=1.2", None), ("/class/112", None), ("/class/abc.html", None),
+    ("/class/9.html?v=1.2", None), ("/class/64", None), ("/class/abc.html", None),
     ("/class", None), ("/class/99999999999.html", None), ("/CLASS/12.html", 0),
     ("/class/１２.html", None), ("/class/+8.htm", 8),
 ])
@@ -30,10 +30,10 @@ def test_course_id_from_url(spark, url, expected):
 
 
 @pytest.mark.parametrize("referer,host", [
-    ("-", ""), ('"-"', ""), ('"https://cn.bing.com/search?q=x"', "cn.bing.com"),
+    ("-", ""), ('"-"', ""), ('"https://find.example.net/search?q=x"', "find.example.net"),
     ("https://a.example", ""), ("https://a.example/", ""), ('"https://a.example/"', "a.example"),
     ("https://a.example?q=1", ""), ("https://a.example/?q=1", "a.example"),
-    ("https://A.example:8080/x", "A.example:8080"), ("/class/112.html", "class"),
+    ("https://A.example:8080/x", "A.example:8080"), ("/class/64.html", "class"),
     ("http://cn.findit.example//search?q=a", "cn.findit.example"),
 ])
 def test_referer_host(spark, referer, host):
@@ -41,9 +41,9 @@ def test_referer_host(spark, referer, host):
 
 
 @pytest.mark.parametrize("text,ok", [
-    ("2019-06-15 16:40:01", True), ("2019-02-30 00:00:00", False), ("2019-06-15T16:40:01", False),
-    ("2019-6-15 16:40:01", False), ("2019-06-15", False), ("2019-06-15 24:00:00", False),
-    ("2019-06-15 23:59:60", False), ("2019-06-15 16:40:01 ", False), ("2020-02-29 12:00:00", True),
+    ("2026-03-09 07:12:33", True), ("2026-02-30 00:00:00", False), ("2026-03-09T07:12:33", False),
+    ("2026-3-09 07:12:33", False), ("2026-03-09", False), ("2026-03-09 24:00:00", False),
+    ("2026-03-09 23:59:60", False), ("2026-03-09 07:12:33 ", False), ("2020-02-29 12:00:00", True),
 ])
 def test_parse_log_time(spark, text, ok):
     got = one_col(spark, [text]).select(al.parse_log_time("v")).first()[0]
@@ -88,16 +88,16 @@ def access_lines(spark, lines):
 
 def test_rejects_and_reasons(spark):
     # Made-up access-log lines covering each rejection rule once.
-    good = '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/112.html HTTP/1.1"\t200\t"-"'
+    good = '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/64.html HTTP/1.1"\t200\t"-"'
     lines = [
-        good, None, "", "a\tb\tc\td", "1.2.3.4\t2019-06-15 16:40:01\t\"GET /x\"\t200\t",
-        '1.2.3.4\t2019-02-30 00:00:00\t"GET /class/1.html HTTP/1.1"\t200\t"-"',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET"\t200\t"-"',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/1.html HTTP/1.1"\t OK\t"-"',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/abc.html HTTP/1.1"\t200\t"-"',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET /learn/821 HTTP/1.1"\t404\t"-"',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/5.html HTTP/1.1"\t500\t"-"\textra',
-        '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/6.html HTTP/1.1"\t200\t"x"\r',
+        good, None, "", "a\tb\tc\td", "198.51.100.7\t2026-03-09 07:12:33\t\"GET /x\"\t200\t",
+        '198.51.100.7\t2026-02-30 00:00:00\t"GET /class/1.html HTTP/1.1"\t200\t"-"',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET"\t200\t"-"',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/1.html HTTP/1.1"\t OK\t"-"',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/abc.html HTTP/1.1"\t200\t"-"',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET /learn/35 HTTP/1.1"\t404\t"-"',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/5.html HTTP/1.1"\t500\t"-"\textra',
+        '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/6.html HTTP/1.1"\t200\t"x"\r',
     ]
     msgs = access_lines(spark, lines)
     reasons = {r["offset"]: r["reason"] for r in ck.access_log_rejects(msgs).collect()}
@@ -106,7 +106,7 @@ def test_rejects_and_reasons(spark):
                        8: "bad_course_id"}
     clicks = {r["offset"]: r for r in ck.clean_access_log(msgs).collect()}
     assert sorted(clicks) == [0, 10, 11]
-    assert clicks[0]["time"] == "20190615164001" and clicks[0]["day"] == "20190615"
+    assert clicks[0]["time"] == "20260309071233" and clicks[0]["day"] == "20260309"
     assert clicks[11]["referer"] == '"x"\r'
     assert clicks[10]["status_code"] == 500
 
@@ -118,7 +118,7 @@ def test_strict_mode_fails_on_first_reject(spark):
 
 
 def test_redelivered_copies_count_once(spark):
-    line = '1.2.3.4\t2019-06-15 16:40:01\t"GET /class/145.html HTTP/1.1"\t200\t"-"'
+    line = '198.51.100.7\t2026-03-09 07:12:33\t"GET /class/77.html HTTP/1.1"\t200\t"-"'
     msgs = access_lines(spark, [line])
     doubled = msgs.unionByName(msgs).unionByName(msgs)
     assert ck.clean_access_log(doubled).count() == 1
@@ -128,16 +128,16 @@ def test_blacklist_rules(spark):
     # Made-up visit records and block list.
     visits = spark.createDataFrame(
         [(dt.datetime(2026, 3, 5), v) for v in
-         ["20190607,zs", "20190607,ls", "20190607,ww", "20190607,ZS", "20190607,zs,x",
-          "20190607", "20190607,", "20190607,,x", "", "20190607,ww"]],
+         ["20260311,mira", "20260311,otto", "20260311,lena", "20260311,MIRA", "20260311,mira,x",
+          "20260311", "20260311,", "20260311,,x", "", "20260311,lena"]],
         "arrived_at timestamp, value string")
-    blocked = spark.createDataFrame([("zs", dt.datetime(2026, 1, 1)), ("ls", dt.datetime(2026, 1, 1)),
-                                     ("zs", dt.datetime(2026, 1, 2))],
+    blocked = spark.createDataFrame([("mira", dt.datetime(2026, 1, 1)), ("otto", dt.datetime(2026, 1, 1)),
+                                     ("mira", dt.datetime(2026, 1, 2))],
                                     "name string, listed_at timestamp")
     kept = sorted(r.value for r in bl.filter_visits(visits, blocked).collect())
-    assert kept == ["20190607,,x", "20190607,ZS", "20190607,ww", "20190607,ww"]
+    assert kept == ["20260311,,x", "20260311,MIRA", "20260311,lena", "20260311,lena"]
     rejects = sorted(r.value for r in bl.visit_rejects(visits).collect())
-    assert rejects == ["", "20190607", "20190607,"]
+    assert rejects == ["", "20260311", "20260311,"]
     empty = spark.createDataFrame([], "name string, listed_at timestamp")
     assert bl.filter_visits(visits, empty).count() == 7
     flagged = bl.flag_visits(visits, blocked)

@@ -320,3 +320,19 @@ def test_start_offsets_reach_the_scan(spark):
     found = offsets.resume_from_stored_offsets(spark, data_root("sf0.001"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(offset," in plan
+
+
+def test_word_totals_and_appended_rows_when_batches_arrive_out_of_order(spark, scratch):
+    from logflow.sinks.sql_tables import SqlTarget
+    for lines, second in ((["a b"], 11), (["a a"], 0), (["a"], 12)):  # 10..19 s comes in two parts
+        land(spark, socket_rows(lines, second), "socket_lines", f"{scratch}/in")
+        wc.custom_state_totals(stream_parquet_dir(spark, f"{scratch}/in", "socket_lines"),
+                               f"{scratch}/totals", f"{scratch}/c1")
+        target = SqlTarget("counts", path=f"{scratch}/table")
+        wc.append_batch_counts(stream_parquet_dir(spark, f"{scratch}/in", "socket_lines"), target,
+                               f"{scratch}/c2")
+    totals = wc.read_custom_state_totals(spark, f"{scratch}/totals").collect()
+    assert sorted((r.batch_start.second, r.word, r.total) for r in totals) == [
+        (0, "a", 2), (10, "a", 4), (10, "b", 1)]
+    rows = wc.read_sql_table(spark, target, upserted=False).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 2), ("a", 2), ("b", 1)]
