@@ -3,6 +3,9 @@ and plan-shape checks on the batch jobs."""
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,5 +135,24 @@ def test_sessions_split_on_gaps_longer_than_thirty_minutes(spark):
 
 def test_archived_day_reads_only_its_folder(spark, root):
     df = counter_jobs.archived_day_course_counts(spark, root, "20260315")
-    files = df.inputFiles()
-    assert files and all("day=20260315" in f for f in files)
+    assert df.count() > 0
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", _plan(df))[1]
+    assert re.search(r"\(day#\d+ = 20260315\)", filters)
+    assert counter_jobs.archived_day_course_counts(spark, root, "20250101").collect() == []
+
+
+def test_session_length_quantiles_stay_within_their_rank_error(spark, root):
+    from logflow.operators import click_analytics as ca
+    from logflow.sources.tables import read_table
+    messages = read_table(spark, root, "visitor_messages")
+    lengths: dict[str, list[float]] = {}
+    for r in ca.click_sessions(click_jobs.clicks_of(messages, ["ip", "ts", "course_id"])).collect():
+        lengths.setdefault(f"{r.session_start:%Y%m%d}", []).append(
+            (r.session_end - r.session_start).total_seconds())
+    got = click_jobs.session_length_quantiles(spark, root).collect()
+    assert {r.day: r.sessions for r in got} == {day: len(all_) for day, all_ in lengths.items()}
+    for r in got:
+        day = sorted(lengths[r.day])
+        for q, value in ((0.5, r.p50), (0.95, r.p95)):
+            rank, slack = math.ceil(q * len(day)), max(1, 0.01 * len(day))
+            assert day.index(value) + 1 - slack <= rank <= day.index(value) + day.count(value) + slack
