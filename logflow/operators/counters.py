@@ -61,7 +61,7 @@ def counter_history(versions: DataFrame) -> DataFrame:
     ``added`` is what the version added to the one before; ``replay`` tells that a lower version
     had applied the same batch; ``once_count`` is the counter without such replays.
     """
-    rows = (counter_cells(versions, "batch_id").distinct())
+    rows = counter_cells(versions, "batch_id").distinct()
     counter = Window.partitionBy("store", "row_key")
     order = counter.orderBy("version", "click_count", "batch_id")
     before = F.lag("click_count", 1, 0).over(order)

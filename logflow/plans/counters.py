@@ -202,5 +202,6 @@ def archived_day_course_counts(spark: SparkSession, root: str,
 
 def today_from_archive(spark: SparkSession, archive: str, day: str) -> DataFrame:
     """Course counts of one archived day; only that day's folder is read."""
-    return (spark.read.parquet(archive).where(F.col("day") == F.lit(day)).groupBy("course_id").agg(F.count(F.lit(1)).alias("click_count")))
+    return (spark.read.parquet(archive).where(F.col("day") == F.lit(day))
+            .groupBy("course_id").agg(F.count(F.lit(1)).alias("click_count")))
 

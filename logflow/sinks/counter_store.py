@@ -61,7 +61,3 @@ def write_version(spark: SparkSession, root: str, totals: DataFrame, batch: str,
         [(new, batch, last_batch_start, dt.datetime.now(dt.timezone.utc))], LEDGER_SCHEMA)
     entry.write.mode("append").parquet(f"{root}/ledger")
     return new
-
-
-def applied(spark: SparkSession, root: str, batch: str) -> bool:
-    return ledger(spark, root).where(F.col("batch") == batch).limit(1).count() > 0

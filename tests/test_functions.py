@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logflow.functions import accesslog as al
 from logflow.functions.text import COMMA, SPACE, TAB, decode_utf8, split_tokens, trim_control
