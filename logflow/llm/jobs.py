@@ -116,11 +116,12 @@ def _held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def languages_of(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``language`` and ``score``, learned from those labelled and not held out."""
+def languages_of(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The id column, ``language`` and ``score``, learned from the documents that are labelled
+    and not held out."""
     model = language_id.train(documents.where(~_held_out(F.col("doc_id"))), "text", "lang",
                               "doc_id")
-    return language_id.identify(documents, "doc_id", "text", model)
+    return language_id.identify(documents, id_column, "text", model)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,9 @@ capacities: tokens, number of documents, and attention cost (the sum of squared
 Bins are filled in decreasing order of length; each piece takes the open bin that it suits
 best among those where every capacity holds.
 
-Pieces are dealt by hash to groups of about ``GROUP_PIECES`` that are packed apart, so no
-task grows with the corpus; a group leaves at most a few bins part empty that one global
-packing would have filled.
+Pieces are dealt at random, repeated ones too, to groups of about ``GROUP_PIECES`` that are
+packed apart, so no task grows with the corpus; a group leaves at most a few bins part empty
+that one global packing would have filled.
 """
 
 from __future__ import annotations
@@ -179,6 +179,7 @@ def pack_documents(df: DataFrame, id_column: str, text_column: str, tokenizer_pa
         return group.assign(sequence_id=(group["group"].to_numpy() << 32) + bins, offset=offsets)
 
     packed = (pieces.where(F.col("length") < limits.tokens)
-              .withColumn("group", F.pmod(F.xxhash64(id_column, "ids_crc32"), F.lit(groups)))
+              .withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                          F.lit(groups)))
               .groupBy("group").applyInPandas(run, schema).drop("group"))
     return packed.unionByName(full)
