@@ -10,19 +10,30 @@ from logflow.llm import jobs, language_id, simhash
 from logflow.session import new_run_dir
 
 MIN_LANGUAGE_SCORE = 0.5
+ROW = "_document_row"
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """The documents with ``ROW``, their id and a hash of their text: it tells documents apart
+    that share an id or have none. Those without an id sort last."""
+    return docs.withColumn(ROW, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id",
+                                         F.xxhash64("text").alias("version")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language is a guess."""
-    known = jobs.languages_of(docs).where(
+    docs = _with_row(docs)
+    known = jobs.languages_of(docs, ROW).where(
         (F.col("language") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(known.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    kept = simhash.near_duplicates(docs, "doc_id", "text").where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each near-duplicate component, and one row
+    of it if it is repeated."""
+    docs = _with_row(docs)
+    kept = simhash.near_duplicates(docs, ROW, "text").where(F.col(ROW) == F.col("component_id"))
+    return docs.join(kept.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
