@@ -16,12 +16,11 @@ columns a job needs, with copies inside one task collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import accesslog as al
 from ..functions.text import decode_utf8
-from ..session import materialize
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -157,10 +156,9 @@ def reject_reasons_by_partition(messages: DataFrame) -> DataFrame:
     """Distinct rejected messages per topic partition and reason, with the share of the
     partition's distinct messages they make up: a producer writing malformed lines
     shows up as one partition with a high share."""
-    parsed = materialize(parse_access_log(messages).select(*MESSAGE_KEY, "reason").distinct())
-    totals = parsed.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_messages"))
-    rejects = (parsed.where(F.col("reason").isNotNull())
-               .groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("rejects")))
-    return (rejects.join(totals, ["topic", "partition"])
+    counts = (parse_access_log(messages).select(*MESSAGE_KEY, "reason").distinct()
+              .groupBy("topic", "partition", "reason").agg(F.count(F.lit(1)).alias("rejects")))
+    total = F.sum("rejects").over(Window.partitionBy("topic", "partition"))
+    return (counts.withColumn("_messages", total).where(F.col("reason").isNotNull())
             .select("topic", "partition", "reason", "rejects",
                     (F.col("rejects") / F.col("_messages")).alias("share")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import click_analytics as ca
 from ..operators import click_reports as cr
 from ..operators import clicks as ck
-from ..session import materialize
+from ..operators import visitors as vs
 from ..sources.tables import read_table, spread_input
 
 WEBLOG = "weblog_messages"
@@ -144,7 +144,7 @@ def search_terms_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each client's course clicks grouped into sessions split by 30 idle minutes."""
-    return ca.click_sessions(materialize(clicks(spark, root, ["ip", "ts", "course_id"])))
+    return ca.click_sessions(clicks(spark, root, ["ip", "ts", "course_id"]))
 
 
 def course_click_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +159,8 @@ def click_spike_detection(spark: SparkSession, root: str) -> DataFrame:
 
 def bot_client_detection(spark: SparkSession, root: str) -> DataFrame:
     """Crawler likelihood score per client address."""
-    return ca.bot_client_detection(materialize(
-        clicks(spark, root, ["ip", "ts", "course_id", "status_code", "referer"])))
+    return ca.bot_client_detection(
+        clicks(spark, root, ["ip", "ts", "course_id", "status_code", "referer"]))
 
 
 def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -193,12 +193,30 @@ def session_length_daily(spark: SparkSession, root: str) -> DataFrame:
     return ca.session_length_daily(click_sessions(spark, root))
 
 
+def _visitor_messages(spark: SparkSession, root: str) -> DataFrame:
+    return spread_input(read_table(spark, root, "visitor_messages"))
+
+
+def visit_sources_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day and referring site, and how many reach a course page and then a lesson."""
+    return vs.visit_sources_daily(ck.accepted(ck.parse_access_log(_visitor_messages(spark, root))))
+
+
+def visitor_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the clients first seen in a week that come back in each later week."""
+    return vs.visitor_retention_weekly(
+        ck.accepted(ck.parse_access_log(_visitor_messages(spark, root))))
+
+
+def related_courses(spark: SparkSession, root: str) -> DataFrame:
+    """The ten courses most often opened in the same session as each course."""
+    return vs.related_courses(ck.course_clicks(ck.parse_access_log(_visitor_messages(spark, root))))
+
+
 def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per day, how many visits returning clients made to course pages, and the median and
     95th percentile of their length in seconds (rank error below 0.01%)."""
-    found = ca.click_sessions(materialize(
-        clicks_of(spread_input(read_table(spark, root, "visitor_messages")),
-                  ["ip", "ts", "course_id"])))
+    found = ca.click_sessions(clicks_of(_visitor_messages(spark, root), ["ip", "ts", "course_id"]))
     length = F.unix_timestamp("session_end") - F.unix_timestamp("session_start")
     return (found.groupBy(F.date_format("session_start", "yyyyMMdd").alias("day"))
             .agg(F.count("*").alias("sessions"),

@@ -19,7 +19,10 @@ def _fragments() -> list[tuple[list[str], str]]:
     out = []
     for path in sorted(SQL_DIR.glob("*.fragment.sql")):
         text = path.read_text().strip()
-        out.append((_CTE_NAME.findall(text), text))
+        # Both access-log tables are taken apart alike.
+        for log in ("weblog", "visitor") if "weblog_messages" in text else ("weblog",):
+            named = text.replace("weblog", log)
+            out.append((_CTE_NAME.findall(named), named))
     return out
 
 
