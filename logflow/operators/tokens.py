@@ -38,10 +38,13 @@ def batch_word_counts(lines: DataFrame, time_col: str, seconds: int,
 def sliding_word_counts(lines: DataFrame, time_col: str, length: str = "30 seconds",
                         slide: str = "10 seconds", delimiter: str = SPACE,
                         value_col: str = "value") -> DataFrame:
-    """Token counts over sliding windows; each line falls in length/slide windows."""
-    words = lines.select(F.window(time_col, length, slide).start.alias("window_start"),
+    """Token counts over sliding windows whose length is a multiple of the slide. Tokens are
+    counted once per slide; only these counts are spread over the windows."""
+    words = lines.select(F.window(time_col, slide).start.alias("at"),
                          F.explode(split_tokens(value_col, delimiter)).alias("word"))
-    return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = words.groupBy("at", "word").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.groupBy(F.window("at", length, slide).start.alias("window_start"), "word")
+            .agg(F.sum("n").alias("count")))
 
 
 def line_tokens(drops: DataFrame) -> DataFrame:
