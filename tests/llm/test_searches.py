@@ -72,7 +72,25 @@ def test_curve_search_recall(spark, monkeypatch):
     monkeypatch.setattr(curve_neighbours, "BLOCK_ROWS", 300)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
-    vectors = np.repeat(centres, 75, axis=0) + rng.normal(scale=0.3, size=(3000, 16))
+    _assert_recall(spark, np.repeat(centres, 75, axis=0) + rng.normal(scale=0.3, size=(3000, 16)))
+
+
+def test_curve_search_recall_where_windows_are_a_small_share_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(curve_neighbours, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(5)
+    _assert_recall(spark, rng.normal(size=(3000, 64)))  # no direction separates these
+    centres = rng.normal(size=(300, 16))
+    clustered = np.repeat(centres, 10, axis=0) + rng.normal(scale=0.02, size=(3000, 16))
+    searched = []
+    along = curve_neighbours._along_curves
+    monkeypatch.setattr(curve_neighbours, "_along_curves",
+                        lambda *args: searched.append(args) or along(*args))
+    _assert_recall(spark, clustered)
+    (_, rows, layout, reach), = searched
+    assert len(layout.bases) * (2 * reach + 1) * 20 < rows / 2
+
+
+def _assert_recall(spark, vectors):
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
                                "vec_id long, embedding array<double>")
     got = curve_neighbours.nearest_by_cosine(df, "vec_id", "embedding",
