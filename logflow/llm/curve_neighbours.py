@@ -176,8 +176,8 @@ def nearest_by_cosine(df: DataFrame, id_column: str, vector_column: str, is_quer
 
     At most ``curves`` curves are used. Equal vectors are searched once, with the k + 1
     smallest ids of each, so copies cost nothing and ties go to the smaller id. Vectors that
-    are null, all zero, or hold null or non-finite components take no part, nor do those whose
-    length is not the most usual one, nor rows with a null id. Ids are numbers.
+    are null, all zero, or hold null or non-finite components take no part, nor do rows with a
+    null id. Vectors meet only those of their own length. Ids are numbers.
     """
     vector = df[vector_column].cast("array<double>")
     valid = df.select(df[id_column].cast("long").alias("id"), vector.alias("vector"),
@@ -193,18 +193,17 @@ def nearest_by_cosine(df: DataFrame, id_column: str, vector_column: str, is_quer
                               F.bool_or("asks").alias("asks"))
         .withColumn("width", F.size("vector")))
 
-    sizes = distinct.groupBy("width").agg(F.count("*"), F.count_if("asks")).orderBy(
-        F.desc("count(1)"), "width").collect()[:1]
-    met, rest = [], []
-    for width, rows, queries in sizes:
+    met, on_curves, all_rows, all_queries = [], [], 0, 0
+    for width, rows, queries in distinct.groupBy("width").agg(
+            F.count("*"), F.count_if("asks")).collect():
         own = distinct.where(F.col("width") == width)
         found = _windows(own, rows, k, curves) if queries and rows > 3 * BLOCK_ROWS else None
         if found:
             met.append(_along_curves(own, rows, *found))
+            on_curves.append(width)
         else:
-            rest.append((width, rows, queries))
-    widths, rows, queries = zip(*rest) if rest else ((), (), ())
-    met.append(_everywhere(distinct.where(F.col("width").isin(*widths)), sum(rows), sum(queries)))
+            all_rows, all_queries = all_rows + rows, all_queries + queries
+    met.append(_everywhere(distinct.where(~F.col("width").isin(on_curves)), all_rows, all_queries))
     schema = T.StructType([T.StructField("twins", T.StringType()),
                            T.StructField("id", T.LongType()),
                            T.StructField("score", T.DoubleType())])

@@ -68,6 +68,18 @@ def test_curve_search_of_few_rows_finds_all_neighbours(spark):
     assert [(q, r, v) for q, r, v, _ in sorted(map(tuple, got.collect()))] == [w[:3] for w in want]
 
 
+def test_curve_search_finds_neighbours_among_vectors_of_each_length(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=(2, 4, 4, 5)[i % 4]).tolist()) for i in range(120)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = curve_neighbours.nearest_by_cosine(df, "vec_id", "embedding", F.col("vec_id") % 7 == 0, 5)
+    want = []
+    for width in (2, 4, 5):
+        want += _brute([row for row in rows if len(row[1]) == width], lambda i: i % 7 == 0, 5,
+                       lambda a, b: float(np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)))
+    assert sorted(row[:3] for row in got.collect()) == sorted(row[:3] for row in want)
+
+
 def test_curve_search_recall(spark, monkeypatch):
     monkeypatch.setattr(curve_neighbours, "BLOCK_ROWS", 300)
     rng = np.random.default_rng(4)
