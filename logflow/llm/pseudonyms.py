@@ -23,10 +23,18 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is replaced; text around it that only marks its kind stays as it is.
 PATTERNS = {
     "mail address": r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*(?=\.[A-Za-z]{2,})",
-    "date": r"(?<![\w.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|"
-            r"\d\d/\d\d/(?:19|20)\d\d)(?![\w-])",
+    "date": r"(?<![\w.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?\.\d\d?\.(?:19|20)\d\d|"
+            r"\d\d?/\d\d?/(?:19|20)\d\d)(?![\w-])",
     "network address": rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
-    "phone number": r"\(\d{3}\) ?\d{3}[ -]\d{4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
+    "phone number": r"\(\d{3}\) ?\d{3}[ -]\d{4}(?!\w)|"
+                    r"(?:(?<![\w-])|(?<=\+1-))\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
+    # +1 stays before a number in groups, which is found as above.
+    "international phone number":
+        r"(?<![\w+])\+(?:3[34](?: ?\(0\))?(?:[ .-]?\d){9}|"
+        r"(?!1\D|3[34])[1-9](?:[ .()/-]{0,2}\d){7,14})(?!\w)",
+    "European phone number":
+        r"(?<![\w.,+-])(?:0[1-9](?:[ .-]\d\d){4}|0[1-9]\d{1,3}[ /-]\d{4,7}|"
+        r"[6-9]\d\d(?:[ -]\d\d){3})(?![\w-])",
     "identity number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card number": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "access key": r"(?<=\bAKIA)[0-9A-Z]{16}\b",
@@ -50,17 +58,34 @@ def _permuted(symbols: str, radixes: str, key: str) -> str:
 
 def _pseudonym(key: str) -> str:
     """SQL for the pseudonym of one found value ``v``, or ``v`` itself if it is not valid."""
-    day = f"datediff(d, {_EPOCH})"
-    date = f"""transform(array(coalesce(try_to_date(v, f), NULL)), d -> date_format(date_add(
-        {_EPOCH}, aggregate({_permuted(f"array({day} div {_DAYS[1]}, {day} % {_DAYS[1]})",
-                                       f"array{_DAYS}", key)}, 0, (a, x) -> a * {_DAYS[1]} + x)),
-        f))[0]"""
+    day = f"datediff(walk.d, {_EPOCH})"
+    moved = f"""date_add({_EPOCH}, aggregate({_permuted(
+        f"array({day} div {_DAYS[1]}, {day} % {_DAYS[1]})", f"array{_DAYS}", key)},
+        0, (a, x) -> a * {_DAYS[1]} + x))"""
+    # A date moves on until it reads like the old one: with a one-digit part or without, and
+    # only as day-first or also as month-first. So different dates stay different.
+    date = f"""aggregate(sequence(1, 100), struct(try_to_date(v, f) AS d, false AS alike),
+        (walk, step) -> if(walk.alike OR walk.d IS NULL, walk, transform(array({moved}), d -> struct(
+            d AS d, (f LIKE '%MM%' OR month(d) < 10 OR day(d) < 10)
+                AND (f NOT LIKE 'd%/%' OR day(d) > 12) AS alike))[0]),
+        walk -> date_format(walk.d, f))"""
+    short = "v RLIKE '^[0-9][./]|[./][0-9][./]'"
+    month_first = f"if({short}, 'M/d/yyyy', 'MM/dd/yyyy')"
+    form = f"""CASE WHEN v LIKE '%-%' THEN 'yyyy-MM-dd'
+        WHEN v LIKE '%.%' THEN if({short}, 'd.M.yyyy', 'dd.MM.yyyy')
+        WHEN try_to_date(v, {month_first}) IS NOT NULL THEN {month_first}
+        ELSE if({short}, 'd/M/yyyy', 'dd/MM/yyyy') END"""
     address = _permuted("transform(split(v, '[.]'), x -> cast(x AS int))",
                         "array(256, 256, 256, 256)", key)
     # Characters: each keeps its class, given by its first member and size. The leading digits
-    # of phone number groups are 2 to 9, a card number keeps its first digit.
+    # of phone number groups are 2 to 9, a card number keeps its first digit, and phone numbers
+    # keep the country code or the digits that mark them.
     classes = """transform(split(v, ''), (c, i) -> CASE
         WHEN card AND (i = 0 OR i = length(v) - 1) THEN struct(c AS low, 1 AS n)
+        WHEN v LIKE '+%' AND (i < 3 OR substr(v, i, 3) = '(0)') THEN struct(c AS low, 1 AS n)
+        WHEN i < 2 AND v RLIKE '^0[1-9]([ .-][0-9]{2}){4}$|^0[1-9][0-9]{1,3}[ /-][0-9]{4,7}$'
+            THEN if(i = 0, struct('0' AS low, 1 AS n), struct('1' AS low, 9 AS n))
+        WHEN i = 0 AND v RLIKE '^[6-9][0-9]{2}([ -][0-9]{2}){3}$' THEN struct('6' AS low, 4 AS n)
         WHEN v LIKE '(%' AND substr(v, i, 1) IN ('(', ' ', ')') AND c BETWEEN '2' AND '9'
             THEN struct('2' AS low, 8 AS n)
         WHEN v LIKE '(%' AND substr(v, i, 1) IN ('(', ' ', ')') AND c BETWEEN '0' AND '1'
@@ -78,9 +103,8 @@ def _pseudonym(key: str) -> str:
     checked = f"""transform(array({characters}), w -> concat(left(w, length(w) - 1),
         pmod(10 - {_luhn("concat(left(w, length(w) - 1), '0')")}, 10)))[0]"""
     return f"""CASE
-        WHEN v RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$|^[0-9]{{2}}[./][0-9]{{2}}[./][0-9]{{4}}$'
-            THEN coalesce(transform(array(CASE WHEN v LIKE '%-%' THEN 'yyyy-MM-dd'
-                 WHEN v LIKE '%.%' THEN 'dd.MM.yyyy' ELSE 'MM/dd/yyyy' END), f -> {date})[0], v)
+        WHEN v RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$|^[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}$'
+            THEN coalesce(transform(array({form}), f -> {date})[0], v)
         WHEN v RLIKE '^[0-9]+([.][0-9]+){{3}}$' THEN array_join({address}, '.')
         WHEN v RLIKE '^[0-9]([ -]?[0-9]){{12,18}}$' THEN
             if({_luhn("v")} = 0, transform(array(true), card -> {checked})[0], v)
