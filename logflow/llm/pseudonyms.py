@@ -57,7 +57,7 @@ def _permuted(symbols: str, radixes: str, key: str) -> str:
 
 
 def _pseudonym(key: str) -> str:
-    """SQL for the pseudonym of one found value ``v``, or ``v`` itself if it is not valid."""
+    """SQL for the pseudonym of one found value ``v``, or null if it is not valid."""
     day = f"datediff(walk.d, {_EPOCH})"
     moved = f"""date_add({_EPOCH}, aggregate({_permuted(
         f"array({day} div {_DAYS[1]}, {day} % {_DAYS[1]})", f"array{_DAYS}", key)},
@@ -104,10 +104,10 @@ def _pseudonym(key: str) -> str:
         pmod(10 - {_luhn("concat(left(w, length(w) - 1), '0')")}, 10)))[0]"""
     return f"""CASE
         WHEN v RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$|^[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}$'
-            THEN coalesce(transform(array({form}), f -> {date})[0], v)
+            THEN transform(array({form}), f -> {date})[0]
         WHEN v RLIKE '^[0-9]+([.][0-9]+){{3}}$' THEN array_join({address}, '.')
         WHEN v RLIKE '^[0-9]([ -]?[0-9]){{12,18}}$' THEN
-            if({_luhn("v")} = 0, transform(array(true), card -> {checked})[0], v)
+            if({_luhn("v")} = 0, transform(array(true), card -> {checked})[0], NULL)
         ELSE transform(array(false), card -> {characters})[0] END"""
 
 
@@ -120,8 +120,8 @@ def _luhn(number: str) -> str:
 
 def pseudonymize(df: DataFrame, text_column: str, key: str,
                  count_column: str | None = None) -> DataFrame:
-    """The table with pseudonyms in place of the values found in its texts, and how many those
-    are in ``count_column`` if one is named. All other columns and rows stay as they are.
+    """The table with pseudonyms in place of the valid values found in its texts, and how many
+    those are in ``count_column`` if one is named. All other columns and rows stay as they are.
 
     A null text stays null, with no values. Texts of any length are searched whole; those
     without a digit or a mark that all the patterns need skip the search. The permutation can
@@ -132,9 +132,11 @@ def pseudonymize(df: DataFrame, text_column: str, key: str,
     pattern = _FOUND.replace("\\", "\\\\").replace("'", "\\'")
     result = F.expr(f"""transform(
         array(if({text} RLIKE '[0-9@=:]|AKIA', regexp_extract_all({text}, '{pattern}', 0), array())),
-        found -> struct(if(size(found) = 0, {text}, array_join(zip_with(
-            split({text}, '{pattern}', -1), transform(found, v -> {_pseudonym(secret)}),
-            (gap, new) -> concat(gap, coalesce(new, ''))), '')) AS text, size(found) AS n))[0]""")
+        found -> transform(array(transform(found, v -> {_pseudonym(secret)})), changed -> struct(
+            if(size(found) = 0, {text}, array_join(zip_with(split({text}, '{pattern}', -1),
+                zip_with(found, changed, (old, new) -> coalesce(new, old)),
+                (gap, value) -> concat(gap, coalesce(value, ''))), '')) AS text,
+            size(filter(changed, new -> new IS NOT NULL)) AS n))[0])[0]""")
     others = [name for name in (text_column, count_column) if name]
     changed = df.withColumns(dict(zip(others, (result["text"], result["n"]))))
     return changed
