@@ -74,14 +74,16 @@ def counter_history(versions: DataFrame) -> DataFrame:
 
 
 def split_row_key(store: str = "store", key: str = "row_key"):
-    """(day, host, course_id) of a counter row key: day is the first 8 characters,
-    course the text after the last '_', host the text between (search store only)."""
+    """(day, host, course_id) of a counter row key: day is the text before the first '_',
+    course the text after the last one, host the text between (search store only). Day is
+    NULL where the key has too few parts for its store."""
     rk = F.col(key)
-    day = F.substring(rk, 1, 8)
+    search = F.col(store) == SEARCH_STORE
     course_text = F.substring_index(rk, "_", -1)
     course = F.when(course_text.rlike(r"^[+-]?[0-9]+\z"), course_text.try_cast("int"))
-    host = F.when(F.col(store) == SEARCH_STORE,
-                  F.regexp_extract(rk, r"(?s)^.{8}_?(.*)_[^_]*\z", 1))
+    day = F.when(F.size(F.split(rk, "_", 3)) >= F.when(search, 3).otherwise(2),
+                 F.substring_index(rk, "_", 1))
+    host = F.when(search, F.regexp_extract(rk, r"(?s)^[^_]*_(.*)_[^_]*\z", 1))
     return day, host, course
 
 

@@ -20,6 +20,7 @@ from ..streaming.progress import record_progress, unseen_messages
 from . import clicks as click_jobs
 
 CELLS = "counter_cells"
+VERSIONS = "counter_versions"
 TOTALS_SCHEMA = T.StructType([
     T.StructField("store", T.StringType()),
     T.StructField("row_key", T.StringType()),
@@ -28,13 +29,13 @@ TOTALS_SCHEMA = T.StructType([
 
 
 def counter_cells_typed(spark: SparkSession, root: str) -> DataFrame:
-    """The counter store's dump as one typed current counter per row key."""
-    return co.typed_counters(read_table(spark, root, CELLS))
+    """Every value written to the counter store as one typed current counter per row key."""
+    return co.typed_counters(read_table(spark, root, VERSIONS))
 
 
 def counter_store_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each stored click counter with the delta batch that it applied."""
-    return co.counter_history(read_table(spark, root, "counter_versions"))
+    return co.counter_history(read_table(spark, root, VERSIONS))
 
 
 def cell_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,7 @@ def counter_lookup(spark: SparkSession, root: str, store: str = co.COURSE_STORE,
     """
     if keys is None:
         keys = co.day_keys(spark, "20260216", "20260303", [145, 1])
-    counters = co.typed_counters(read_table(spark, root, CELLS)).where(F.col("store") == store)
+    counters = co.typed_counters(read_table(spark, root, VERSIONS)).where(F.col("store") == store)
     return co.lookup_counters(keys, counters)
 
 
@@ -69,10 +70,10 @@ def counter_increment(spark: SparkSession, root: str,
     reached the ledger, as after a crash, do not count as applied.
     """
     store_root = store_root or new_run_dir(spark, "counter_increment")
-    cells = read_table(spark, root, CELLS)
+    cells = read_table(spark, root, VERSIONS)
     if cs.current_version(spark, store_root)[0] == 0:
         seeded = co.typed_counters(cells).select("store", "row_key", "click_count")
-        cs.write_version(spark, store_root, seeded, "seed:counter_cells")
+        cs.write_version(spark, store_root, seeded, "seed:counter_versions")
         co.conflicting_counters(cells).write.mode("overwrite").parquet(f"{store_root}/conflicts")
     progress, version = f"{store_root}/progress", cs.current_version(spark, store_root)[0] + 1
     fresh = unseen_messages(spark, click_jobs.weblog_messages(spark, root), progress, version)

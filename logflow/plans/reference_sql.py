@@ -20,7 +20,7 @@ def _fragments() -> list[tuple[list[str], str]]:
     for path in sorted(SQL_DIR.glob("*.fragment.sql")):
         text = path.read_text().strip()
         # Both access-log tables are taken apart alike.
-        for log in ("weblog", "visitor") if "weblog_messages" in text else ("weblog",):
+        for log in ("weblog", "visitor") if path.name.startswith("weblog") else ("weblog",):
             named = text.replace("weblog", log)
             out.append((_CTE_NAME.findall(named), named))
     return out

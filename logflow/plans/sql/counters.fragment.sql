@@ -5,7 +5,7 @@ counter_valid AS (
     CASE WHEN ('0x' || hex(value))::UBIGINT >= 9223372036854775808
          THEN (('0x' || hex(value))::UBIGINT::HUGEINT - 18446744073709551616)::BIGINT
          ELSE ('0x' || hex(value))::UBIGINT::BIGINT END AS v
-  FROM counter_cells
+  FROM counter_versions
   WHERE family = 'info' AND qualifier = 'click_count' AND octet_length(value) = 8
 ),
 counter_current AS (
@@ -17,11 +17,12 @@ counter_current AS (
   HAVING count(DISTINCT c.v) = 1
 ),
 counter_typed AS (
-  SELECT store, row_key, substr(row_key, 1, 8) AS day,
+  SELECT store, row_key, string_split(row_key, '_')[1] AS day,
     CASE WHEN store = 'search_clicks'
-         THEN regexp_extract(row_key, '(?s)^.{8}_?(.*)_[^_]*$', 1) END AS host,
+         THEN array_to_string(string_split(row_key, '_')[2:-2], '_') END AS host,
     CASE WHEN regexp_full_match(regexp_extract(row_key, '[^_]*$'), '[+-]?[0-9]+')
          THEN TRY_CAST(regexp_extract(row_key, '[^_]*$') AS INTEGER) END AS course_id,
     click_count, version
   FROM counter_current
+  WHERE len(string_split(row_key, '_')) >= CASE WHEN store = 'search_clicks' THEN 3 ELSE 2 END
 )

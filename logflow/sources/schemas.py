@@ -53,7 +53,7 @@ OFFSET_STORE_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-# Dump of a wide-column counter store.
+# Dump of a wide-column counter store, and every value written to it with its delta batch.
 COUNTER_CELL_SCHEMA = T.StructType([
     T.StructField("store", T.StringType()),
     T.StructField("row_key", T.StringType()),
@@ -63,6 +63,9 @@ COUNTER_CELL_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
 ])
 
+COUNTER_VERSION_SCHEMA = T.StructType([*COUNTER_CELL_SCHEMA.fields,
+                                       T.StructField("batch_id", T.LongType())])
+
 SCHEMAS = {
     "weblog_messages": MESSAGE_SCHEMA,
     "wordfeed_messages": MESSAGE_SCHEMA,
@@ -73,4 +76,6 @@ SCHEMAS = {
     "blocked_names": BLOCKED_NAME_SCHEMA,
     "offset_store": OFFSET_STORE_SCHEMA,
     "counter_cells": COUNTER_CELL_SCHEMA,
+    "counter_versions": COUNTER_VERSION_SCHEMA,
+    "visitor_messages": MESSAGE_SCHEMA,
 }

@@ -43,10 +43,15 @@ def test_typed_counters_and_conflicts(spark):
         cell("course_clicks", "20260301_9", b"12", 40),          # not 8 bytes: ignored
         cell("course_clicks", "2026031_9", be(3), 40),           # day not 8 digits
         cell("search_clicks", "20260301_a.example_7", be(-2), 5),
+        cell("search_clicks", "20260301_a_b.example_8", be(4), 5),
+        cell("search_clicks", "20260301_7", be(6), 5),           # no host: not a key of this store
+        cell("course_clicks", "20260301", be(6), 5),             # no course
         cell("course_clicks", "20260301_7", b"1.2.3.4", 99, qualifier="last_ip"),
     ], SCHEMAS["counter_cells"])
     typed = {(r.store, r.row_key): r for r in co.typed_counters(cells).collect()}
-    assert set(typed) == {("course_clicks", "20260301_7"), ("search_clicks", "20260301_a.example_7")}
+    assert set(typed) == {("course_clicks", "20260301_7"), ("search_clicks", "20260301_a.example_7"),
+                          ("search_clicks", "20260301_a_b.example_8")}
+    assert typed[("search_clicks", "20260301_a_b.example_8")].host == "a_b.example"
     assert typed[("course_clicks", "20260301_7")].click_count == 9
     assert typed[("course_clicks", "20260301_7")].host is None
     assert typed[("search_clicks", "20260301_a.example_7")].host == "a.example"
@@ -58,6 +63,18 @@ def test_typed_counters_and_conflicts(spark):
     assert lookup == {"20260301_7": 9, "nope": 0}
 
 
+def test_lookup_reads_the_store_of_written_values(spark, scratch):
+    # Made-up counters: one current, one in conflict, others never written.
+    rows = [(*cell("course_clicks", "20260216_145", be(n), n), n) for n in (3, 8)]
+    rows += [(*cell("course_clicks", "20260216_1", be(n), 9), n) for n in (3, 8)]
+    spark.createDataFrame(rows, SCHEMAS["counter_versions"]).write.parquet(
+        f"{scratch}/counter_versions.parquet")
+    found = {r.row_key: r.click_count
+             for r in counter_jobs.counter_lookup(spark, scratch).collect()}
+    assert len(found) == 32
+    assert {key: n for key, n in found.items() if n} == {"20260216_145": 8}
+
+
 def test_cell_put_replaces_lower_versions(spark):
     old = spark.createDataFrame([cell("course_clicks", "20260312_31", b"5", 1)],
                                 SCHEMAS["counter_cells"])
