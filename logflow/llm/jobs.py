@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables: ``(spark, folder)`` to a DataFrame.
 
-The folder holds ``<name>.parquet`` for ``documents`` (doc_id, text, lang), ``embeddings``
-(vec_id, embedding), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role,
-text). Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
+The folder holds ``<name>.parquet`` for ``documents`` (doc_id, text, lang, source), ``labels``
+(doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label),
+``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Tokenizer files are read from the folder in ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from logflow.llm import (
     chat_format,
     curve_neighbours,
     exact_topk,
+    hard_negatives,
     language_id,
     license_scan,
+    mixing,
     packing,
     piece_encoding,
     pseudonyms,
+    ranked_search,
     simhash,
     warc,
 )
@@ -33,6 +36,7 @@ QUERY_STEP = 50
 PSEUDONYM_KEY = "spark.logflow.pseudonymKey"
 MAX_SEQUENCE = 4096
 END_OF_DOCUMENT = 1
+MIX_WEIGHTS = [3, 1, 2]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,15 +47,19 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with components scaled by 256 and rounded down; null where one is not finite."""
+    return _table(spark, folder, "embeddings").withColumn("embedding", F.expr(
+        "if(forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')), "
+        "transform(embedding, x -> floor(256 * double(x))), NULL)"))
+
+
 def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every 50th vector with all others, exactly.
 
     Components are scaled by 256 and rounded down, so scores are whole numbers.
     """
-    vectors = _table(spark, folder, "embeddings").withColumn("embedding", F.expr(
-        "if(forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')), "
-        "transform(embedding, x -> floor(256 * double(x))), NULL)"))
-    return exact_topk.top_inner_products(vectors, "vec_id", "embedding",
+    return exact_topk.top_inner_products(_whole_vectors(spark, folder), "vec_id", "embedding",
                                          F.col("vec_id") % QUERY_STEP == 0, k=5)
 
 
@@ -147,3 +155,28 @@ def packed(documents: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), "doc_id", "text",
+                                        _table(spark, folder, "benchmark"), "item_id", "text")
+
+
+def labelled_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th vector. One label in seven is moved on by one, so that
+    labels do not simply follow the vectors."""
+    vectors = _whole_vectors(spark, folder).withColumn(
+        "label", F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)"))
+    return hard_negatives.mine_negatives(vectors, "vec_id", "embedding", "label",
+                                         F.col("vec_id") % QUERY_STEP == 0)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed to one and a half times their words, sources weighing 3, 1 and 2 in
+    turn. Documents labelled as good are drawn first four times as readily as poor ones."""
+    quality = (_table(spark, folder, "labels").groupBy("doc_id")
+               .agg(F.when(F.max("quality") > 0, 2.0).otherwise(0.5).alias("quality")))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(documents.join(quality, "doc_id", "left"), "doc_id", "text",
+                              "source", F.col("quality"), MIX_WEIGHTS)
