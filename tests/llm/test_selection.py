@@ -127,7 +127,7 @@ def test_walks_end_early_among_clustered_vectors():
 @pytest.fixture()
 def sources(spark):
     # A hot source, small ones, one without words, and one without a name.
-    rows = [(i, "w " * (i % 9), "b") for i in range(600)]
+    rows = [(i, "w " * (i % 9), "b") for i in range(1000)]
     rows += [(1000 + i, "w\tw w " * 20, source) for i in range(20) for source in ("a", "c", None)]
     rows += [(2000, None, "d"), (2001, " ", "d"), (None, "w w", "b"), (5, "w", "b")]
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -144,8 +144,8 @@ def test_mix_meets_its_targets(sources, monkeypatch, bucket):
     monkeypatch.setattr(mixing, "BUCKET_DOCUMENTS", bucket)
     rows = _mix(sources)
     assert len(rows) == sources.count()
-    # "b" weighs 1 and keeps a part; the others weigh 3, 2, 3 and 1 and are full at twice their size.
-    words = sum(i % 9 for i in range(600)) + 3
+    # "b" weighs 1 and comes once and in part; the others weigh 3, 2, 3 and 1 and come twice.
+    words = sum(i % 9 for i in range(1000)) + 3
     sizes = {size: target for _, _, size, target, _ in rows}
     assert sizes == {0: 0, 800: 1600, words: pytest.approx(1.5 * (words + 2400) - 4800)}
     for size, target in sizes.items():
@@ -154,9 +154,9 @@ def test_mix_meets_its_targets(sources, monkeypatch, bucket):
         assert abs(sum(row[4] for row in own) - n * target) < n
         assert all(0 <= row[4] <= 2 * row[1] for row in own)
     hot = [row for row in rows if row[2] == words and row[1]]
-    share = [np.mean([taken > 0 for doc, *_, taken in hot if doc and doc % 2 == odd])
+    share = [np.mean([taken > size for doc, size, *_, taken in hot if doc and doc % 2 == odd])
              for odd in (0, 1)]
-    assert share[0] > share[1] + 0.2  # those of higher quality come first
+    assert share[0] > share[1] + 0.2  # those of higher quality come again first
     assert _mix(sources.repartition(5)) == rows
 
 
