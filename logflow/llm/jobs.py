@@ -177,6 +177,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     turn. Documents labelled as good are drawn first four times as readily as poor ones."""
     quality = (_table(spark, folder, "labels").groupBy("doc_id")
                .agg(F.when(F.max("quality") > 0, 2.0).otherwise(0.5).alias("quality")))
-    documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixing.mix_sources(documents.join(quality, "doc_id", "left"), "doc_id", "text",
-                              "source", F.col("quality"), MIX_WEIGHTS)
+    sizes = _table(spark, folder, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix_sources(sizes.join(quality, "doc_id", "left"), "doc_id", "size", "source",
+                              F.col("quality"), MIX_WEIGHTS)

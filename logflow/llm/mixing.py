@@ -67,7 +67,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float,
         .drop("place", "weight", "most")
 
 
-def mix_sources(documents: DataFrame, id_column: str, text_column: str, source_column: str,
+def mix_sources(documents: DataFrame, id_column: str, size_column: str, source_column: str,
                 quality: Column, weights: list[float], share: float = 1.5,
                 most_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``: the document's words, its
@@ -76,14 +76,14 @@ def mix_sources(documents: DataFrame, id_column: str, text_column: str, source_c
     ``taken`` counts repeats: twice the size means two copies. Where a source's budget ends within
     a document, its first words are taken, so a source's words differ from its target by less than
     one. ``quality`` is a positive weight; null and others count as 1. The same rows and
-    ``seed`` give the same mix. Null texts are empty and give no words; a null source is a
+    ``seed`` give the same mix. A null size is 0; a null source is a
     source. Rows that repeat an id are documents of their own.
     """
     chance = (F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(_HASHES)) + 0.5) / _HASHES
     weight = F.when((quality > 0) & (quality < float("inf")), quality).otherwise(1.0)
     sized = materialize(documents.select(
         F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-        word_count(F.col(text_column)).alias("size"), (-F.log(chance) / weight).alias("key")))
+        F.coalesce(F.col(size_column), F.lit(0)).cast("long").alias("size"), (-F.log(chance) / weight).alias("key")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count("*").alias("documents"))
     source_size = F.col("source_size")

@@ -134,7 +134,8 @@ def sources(spark):
 
 
 def _mix(documents):
-    mixed = mixing.mix_sources(documents, "doc_id", "text", "source",
+    sizes = documents.withColumn("words", mixing.word_count(F.col("text")))
+    mixed = mixing.mix_sources(sizes, "doc_id", "words", "source",
                                F.when(F.col("doc_id") % 2 == 0, 9.0), [3, 1, 2])
     return sorted(map(tuple, mixed.collect()), key=str)
 
