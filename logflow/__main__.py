@@ -35,13 +35,11 @@ def main(argv: list[str] | None = None) -> int:
         if not args.tables:
             parser.error("compact needs the run folder of a streaming job")
         from .streaming.clickstream import compact_counters, compact_hourly
-        from .streaming.progress import compact_progress
         from .streaming.textdrops import compact_seen
         spark = build_session(app_name="logflow-compact", master=args.master)
         compact_counters(spark, args.tables)
         compact_hourly(spark, args.tables)
         compact_seen(spark, args.tables)
-        compact_progress(spark, args.tables)
         return 0
     if args.job not in available or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; try 'list'")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .asof import as_of_join
+
 VALID_VISIT_PATTERN = r"^[^,]*,+[^,]"
 
 
@@ -54,6 +56,17 @@ def flag_visits(visits: DataFrame, blocked: DataFrame) -> DataFrame:
                           F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"))
 
 
+def flag_visits_as_of_arrival(visits: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Every valid record with ``name``, ``blocked`` and ``listed_at``: the latest listing of its
+    name made by the time the record arrived. Only records of names that are listed at some
+    time are sorted by time."""
+    flagged = flag_visits(visits, blocked)
+    never = flagged.where(~F.col("blocked")).withColumn("listed_at", F.lit(None).cast("timestamp"))
+    found = as_of_join(flagged.where(F.col("blocked")).drop("blocked"),
+                       blocked.select("name", "listed_at"), "name", "arrived_at", "listed_at")
+    return never.unionByName(found.withColumn("blocked", F.col("listed_at").isNotNull()))
+
+
 def filter_visits(visits: DataFrame, blocked: DataFrame) -> DataFrame:
     """Valid records whose name is not listed, passed through unchanged."""
     kept = valid_visits(visits).join(listed_names(blocked), ["name"], "left_anti")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.accesslog import referer_host
 from ..session import materialize
 from .clicks import row_key
 
@@ -112,15 +111,13 @@ def counter_deltas(course_daily: DataFrame, search_daily: DataFrame) -> DataFram
 
 
 def click_deltas(clicks: DataFrame) -> DataFrame:
-    """Delta rows for both stores from distinct clicks (key, day, course_id, referer).
+    """Delta rows for both stores from distinct clicks (key, day, course_id, host).
 
     One count per (day, referring host, course) feeds both stores: the course
     store sums it over hosts, the search store keeps the rows with a host, so
     the clicks are read and counted once.
     """
-    per = materialize(clicks.select("topic", "partition", "offset", "day", "course_id",
-                                    referer_host("referer").alias("host"))
-                      .groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("n")))
+    per = materialize(clicks.groupBy("day", "host", "course_id").agg(F.count(F.lit(1)).alias("n")))
     course = per.groupBy("day", "course_id").agg(F.sum("n").alias("delta")).select(
         F.lit(COURSE_STORE).alias("store"), row_key("day", "course_id").alias("row_key"), "delta")
     search = per.where(F.col("host") != "").select(

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import epoch_floor
+from .offset_runs import PARTITION_KEY, offset_runs
 
-PARTITION_KEY = ["topic", "partition"]
 STORE_KEY = ["topic", "group_id", "partition"]
 
 
@@ -183,16 +183,15 @@ def restart_positions(store: DataFrame, messages: DataFrame) -> DataFrame:
     the distinct messages from there on. Topics without messages are left out, as are names
     that no broker accepts.
     """
-    offsets = messages.select(*PARTITION_KEY, "offset").distinct()
+    runs = offset_runs(messages)
     current = current_offsets(store).select("group_id", *PARTITION_KEY, "until_offset")
-    parts = (store.select("group_id", "topic").distinct()
-             .where(F.col("topic").rlike(r"^[A-Za-z0-9._-]*\z"))
-             .join(offsets.select(*PARTITION_KEY).distinct(), "topic")
-             .join(current, ["group_id", *PARTITION_KEY], "left")
-             .select("group_id", *PARTITION_KEY,
-                     F.coalesce("until_offset", F.lit(EARLIEST)).alias("start")))
-    unread = offsets.join(parts, PARTITION_KEY).groupBy("group_id", *PARTITION_KEY, "start").agg(
-        F.count_if((F.col("start") == EARLIEST) | (F.col("offset") >= F.col("start"))).alias("n"))
+    groups = (store.select("group_id", "topic").distinct()
+              .where(F.col("topic").rlike(r"^[A-Za-z0-9._-]*\z")))
+    parts = (groups.join(runs.toDF(*PARTITION_KEY, "first", "end"), "topic")
+             .join(current, ["group_id", *PARTITION_KEY], "left"))
+    start = F.coalesce("until_offset", F.lit(EARLIEST))
+    unread = parts.groupBy("group_id", *PARTITION_KEY, start.alias("start")).agg(
+        F.sum(F.greatest(F.lit(0), F.col("end") - F.greatest("first", start))).alias("n"))
     listed = F.array_sort(F.collect_list(F.struct("partition", "start")))
     named = F.transform(listed, lambda p: F.concat(
         F.lit('"'), p["partition"].cast("string"), F.lit('":'), p["start"].cast("string")))

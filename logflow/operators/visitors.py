@@ -7,7 +7,7 @@ Repeated deliveries of a request change none of the results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.accesslog import referer_host
@@ -76,3 +76,59 @@ def related_courses(clicks: DataFrame, most: int = 10) -> DataFrame:
     return best.join(sessions, "course_id").select(
         "course_id", "rank", "related_id", "shared_sessions",
         (F.col("shared_sessions") / F.col("sessions")).alias("share"))
+
+
+# ------------------------------------------------------------ client profiles
+
+def client_profiles(clicks: DataFrame) -> DataFrame:
+    """Per client address of distinct course clicks: ``clicks``, ``first_seen`` and ``last``,
+    the click with the largest time, ties to the larger topic, partition and offset."""
+    last = F.struct("ts", "topic", "partition", "offset", "course_id")
+    return clicks.groupBy("ip").agg(F.count("*").alias("clicks"), F.min("ts").alias("first_seen"),
+                                    F.max(last).alias("last"))
+
+
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile per client from those of separate sets of clicks."""
+    return profiles.groupBy("ip").agg(F.sum("clicks").alias("clicks"),
+                                      F.min("first_seen").alias("first_seen"),
+                                      F.max("last").alias("last"))
+
+
+# ------------------------------------------------------------ active visitors
+
+WINDOW_MINUTES = 5
+
+
+def minute_of(ts: str) -> Column:
+    """Number of the minute since the epoch."""
+    return F.floor(F.unix_seconds(ts) / 60)
+
+
+def by_window_hour(minutes: DataFrame) -> DataFrame:
+    """``ip`` and ``minute`` with each ``hour`` in which a window that holds the minute starts."""
+    hours = [F.floor((F.col("minute") - back) / 60) for back in (WINDOW_MINUTES - 1, 0)]
+    return minutes.select("ip", "minute", F.explode(F.array_distinct(F.array(*hours))).alias("hour"))
+
+
+def visitors_by_window(minutes: DataFrame) -> DataFrame:
+    """Distinct clients in each window of ``WINDOW_MINUTES`` that starts at a full minute.
+
+    ``minutes`` are distinct rows of ``by_window_hour``, complete for their hours. A request in
+    minute m counts in the windows that start from m - 4 to m. For each client these stretches
+    are joined where they overlap, so that only their ends are counted: +1 where one begins,
+    -1 behind its last window, and a running sum over the hour.
+    """
+    start = F.col("hour") * 60
+    before = F.lag("minute").over(Window.partitionBy("ip", "hour").orderBy("minute"))
+    end = F.least(F.col("minute") + 1, start + 60)
+    begin = F.least(F.greatest(F.col("minute") - (WINDOW_MINUTES - 1), before + 1, start), end)
+    changes = (minutes.select("hour", begin.alias("begin"), end.alias("end")).select(
+        "hour", F.inline(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("n")),
+                                 F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")))))
+        .groupBy("hour", "at").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy("hour").orderBy("at")
+    counts = changes.select("at", F.lead("at").over(order).alias("next"),
+                            F.sum("n").over(order).alias("visitors")).where("visitors > 0")
+    return counts.select(F.explode(F.sequence("at", F.col("next") - 1)).alias("at"), "visitors") \
+        .select(F.timestamp_seconds(F.col("at") * 60).alias("window_start"), "visitors")

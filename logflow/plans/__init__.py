@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MODULES = ("clicks", "counters", "events", "offsets", "words")
+_MODULES = ("clicks", "counters", "events", "offsets", "visitors", "words")
 _HELPERS = {"weblog_messages", "clicks", "requests"}
 
 

@@ -13,7 +13,6 @@ from ..operators import clicks as ck
 from ..operators import counters as co
 from ..session import materialize, new_run_dir
 from ..sinks import counter_store as cs
-from ..sinks.batch_dirs import batch_path
 from ..sources.tables import read_table, stream_table
 from ..streaming import clickstream as stream_jobs
 from ..streaming.progress import record_progress, unseen_messages
@@ -77,11 +76,19 @@ def counter_increment(spark: SparkSession, root: str,
         co.conflicting_counters(cells).write.mode("overwrite").parquet(f"{store_root}/conflicts")
     progress, version = f"{store_root}/progress", cs.current_version(spark, store_root)[0] + 1
     fresh = unseen_messages(spark, click_jobs.weblog_messages(spark, root), progress, version)
-    record_progress(fresh, progress, version)
-    if not spark.read.parquet(batch_path(progress, version)).isEmpty():
-        deltas = co.click_deltas(click_jobs.clicks_of(fresh, ["day", "course_id", "referer"]))
-        totals = cs.read_totals(spark, store_root, TOTALS_SCHEMA)
-        cs.write_version(spark, store_root, co.add_deltas(totals, deltas), f"messages:{version}")
+    click = F.col("reason").isNull() & (F.col("course_id") != 0)
+    verdicts = ck.parse_access_log(fresh).select(
+        *ck.MESSAGE_KEY, *[F.when(click, F.col(c)).alias(c) for c in ("day", "course_id")],
+        F.when(click, al.referer_host("referer")).alias("host")).persist()
+    try:
+        if not verdicts.isEmpty():
+            record_progress(verdicts, progress, version)
+            deltas = co.click_deltas(verdicts.where("day IS NOT NULL").distinct())
+            totals = cs.read_totals(spark, store_root, TOTALS_SCHEMA)
+            cs.write_version(spark, store_root, co.add_deltas(totals, deltas),
+                             f"messages:{version}")
+    finally:
+        verdicts.unpersist()
     return cs.read_totals(spark, store_root, TOTALS_SCHEMA)
 
 

@@ -22,6 +22,12 @@ def blacklist_flag(spark: SparkSession, root: str) -> DataFrame:
     return bl.flag_visits(read_table(spark, root, VISITS), read_table(spark, root, BLOCKED))
 
 
+def visits_blocked_as_of_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid visit record checked against the block list as it stood on arrival."""
+    return bl.flag_visits_as_of_arrival(read_table(spark, root, VISITS),
+                                        read_table(spark, root, BLOCKED))
+
+
 def blacklist_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Visit records too malformed to check against the list."""
     return bl.visit_rejects(read_table(spark, root, VISITS))

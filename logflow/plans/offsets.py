@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import offsets as off
+from ..operators.offset_runs import commit_coverage
 from ..session import new_run_dir
 from ..sources.tables import read_table, stream_table
 from ..streaming import messagecounts as mc
@@ -56,6 +57,12 @@ def offset_commit_audit(spark: SparkSession, root: str) -> DataFrame:
     return off.commit_audit(read_table(spark, root, STORE), _bounds(spark, root))
 
 
+def offset_commit_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which offsets each consumer group committed never, once or several times."""
+    return commit_coverage(read_table(spark, root, STORE),
+                           _all_messages(spark, root, ["topic", "partition", "offset"]))
+
+
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Landed messages delivered more than once, per topic partition."""
     return off.duplicate_deliveries(_all_messages(spark, root, ["topic", "partition", "offset"]))

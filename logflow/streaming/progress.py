@@ -1,10 +1,10 @@
 """Which topic messages a job has consumed, exactly, kept next to its outputs.
 
-Every batch records its messages as bitmaps: one bit per offset, 32,768 offsets to a
-bitmap, per topic partition. A message is new if no earlier batch has its bit, in whatever
-order offsets arrive, so redelivered copies are dropped and nothing else is. A replayed
-batch reads only the records of the batches before it. ``compact_progress`` folds the
-records of committed batches into one table.
+Every batch writes the whole set of consumed offsets as runs per topic partition. Offsets are nearly
+gapless, so the record stays short however many messages it covers, and a batch reads only the
+newest one. A message is new if no run holds its offset, in whatever order offsets arrive, so
+redelivered copies are dropped and nothing else is. A replayed batch reads the record of the batch
+before it and writes its own again.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.offset_runs import merge_runs, offset_runs, outside_runs
 from ..sinks import counter_store as cs
-from ..sinks.batch_dirs import read_batches_before, write_batch
+from ..sinks.batch_dirs import read_batches_before, read_latest_before, write_batch
 from .runner import last_committed_batch
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
-    T.StructField("bucket", T.LongType()),
-    T.StructField("bits", T.BinaryType()),
+    T.StructField("from_offset", T.LongType()),
+    T.StructField("until_offset", T.LongType()),
 ])
 
 
@@ -47,38 +48,24 @@ def records_before(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def compact_records(spark: SparkSession, run: str, table: str, schema: T.StructType,
-                    merge: Callable[[DataFrame], DataFrame]) -> None:
+                    merge: Callable[[DataFrame], DataFrame],
+                    partition_by: list[str] | None = None) -> None:
     """Fold the records of committed batches into one table, combined by ``merge``."""
     committed = last_committed_batch(spark, run)
     if committed > _compacted_through(spark, table):
         rows = merge(records_before(spark, table, schema, committed + 1))
         cs.write_version(spark, f"{table}_compacted", rows.select(*schema.fieldNames()),
-                         f"through:{committed}")
-
-
-def _merged_bits(records: DataFrame) -> DataFrame:
-    return (records.groupBy("topic", "partition", "bucket")
-            .agg(F.bitmap_or_agg("bits").alias("bits")))
+                         f"through:{committed}", partition_by=partition_by)
 
 
 def unseen_messages(spark: SparkSession, batch: DataFrame, progress: str,
                     batch_id: int) -> DataFrame:
     """Messages of ``batch`` that no batch before ``batch_id`` has recorded."""
-    seen = _merged_bits(records_before(spark, progress, PROGRESS_SCHEMA, batch_id))
-    marked = (batch.withColumn("bucket", F.bitmap_bucket_number("offset"))
-              .join(seen, ["topic", "partition", "bucket"], "left"))
-    byte = "conv(hex(substring(bits, cast(bitmap_bit_position(offset) div 8 AS int) + 1, 1)), 16, 10)"
-    known = F.expr(f"getbit(cast({byte} AS int), cast(bitmap_bit_position(offset) % 8 AS int)) = 1")
-    return marked.where(~F.coalesce(known, F.lit(False))).select(*batch.columns)
+    return outside_runs(batch, read_latest_before(spark, progress, PROGRESS_SCHEMA, batch_id))
 
 
 def record_progress(batch: DataFrame, progress: str, batch_id: int) -> None:
-    """Record the messages of ``batch``; call after the outputs are written."""
-    bits = batch.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
-    write_batch(bits, progress, batch_id)
-
-
-def compact_progress(spark: SparkSession, run: str) -> None:
-    """Fold the message records of committed batches of the job in ``run`` into one table."""
-    compact_records(spark, run, f"{run}/progress", PROGRESS_SCHEMA, _merged_bits)
+    """Record the messages of ``batch`` with all earlier ones; call after the outputs are
+    written."""
+    before = read_latest_before(batch.sparkSession, progress, PROGRESS_SCHEMA, batch_id)
+    write_batch(merge_runs(before.unionByName(offset_runs(batch))).coalesce(1), progress, batch_id)

@@ -294,8 +294,8 @@ def test_hours_close_after_the_allowed_lateness(spark, scratch):
 
 def test_counter_increment_adds_each_message_once(spark, scratch):
     land(spark, [("course_clicks", "20260305_145", "info", "click_count",
-                  bytearray((40).to_bytes(8, "big")), 1)], "counter_cells",
-         f"{scratch}/counter_cells.parquet")
+                  bytearray((40).to_bytes(8, "big")), 1, 1)], "counter_versions",
+         f"{scratch}/counter_versions.parquet")
     totals = []
     for offsets_ in ([0, 1], [], [1, 2]):
         land(spark, [weblog_row(0, i, log_line(145)) for i in offsets_], "weblog_messages",
