@@ -29,8 +29,10 @@ MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
 CONTROLS = (*MARKERS, "<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>",
             "<|endoftext|>")
 LEARNED_ROLE = "assistant"
-#: How texts are split before the rank file's merges apply.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How texts are split before the rank file's merges apply. White space comes in bounded runs, as
+#: the tokenizer's search for where a run ends takes stack space for each character.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+         r"\s{1,1000}(?!\S)|\s{1,1000}")
 
 _TAILS = "|".join(re.escape(control[1:]) for control in CONTROLS)
 _PLAIN = re.compile(rf"([<\[])(\\*)(?={_TAILS})")
