@@ -98,10 +98,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(warc.archive_records(_table(spark, folder, "pages"), "page_id", "url",
                                              "html"), path)
     return warc.read_archives(spark, path).select(
-        F.col("record_id").alias("page_id"),
+        warc.page_number("record_id").alias("page_id"),
         F.coalesce(F.length("payload").cast("long"), "payload_length").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
-        "record_type", "refers_to", "target_uri")
+        "record_type", warc.page_number("refers_to").alias("refers_to"), "target_uri")
 
 
 def _secret(spark: SparkSession) -> str:

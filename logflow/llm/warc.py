@@ -1,9 +1,11 @@
 """WARC archives as a Spark data source, with repeated payloads stored once.
 
-Archives are written by tasks as ``.warc.gz`` files, one gzip member per record. A member's
-header carries its own length (a gzip extra field that other readers ignore), so a scan
-inflates just the record's headers, tests the pushed-down predicates on them and seeks past
-payloads that nobody wants.
+Reads ``.warc`` and ``.warc.gz`` files of any origin, each file in one task. A scan parses a record's
+headers first, tests the pushed-down predicates on them and skips payloads that nobody wants.
+
+Tasks write ``.warc.gz`` files, one gzip member per record. A member's header carries its own length
+(a gzip extra field that other readers ignore), so that a scan seeks past payloads without
+inflating them.
 """
 
 from __future__ import annotations
@@ -14,14 +16,14 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
@@ -35,11 +37,14 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-SCHEMA = ("record_id long, record_type string, target_uri string, payload_digest string, "
-          "payload_length long, refers_to long, payload binary")
+SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, "
+          "payload_length long, refers_to string, payload binary")
 MIN_REVISIT_BYTES = 1000
+PAGE_ID = "urn:x-page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "_archives-"
+_OWN_FILE = re.compile(r"[0-9a-f]{32}\.warc\.gz")
+_READ_BYTES = 16 << 10
 _HEADER_COLUMNS = ("record_id", "record_type", "target_uri", "payload_digest", "refers_to")
 _FIXED = struct.Struct("<4sIBBHccHI")  # gzip header with one extra field of four bytes
 
@@ -61,7 +66,7 @@ def _record(row: dict, date: str) -> bytes:
     payload = b"" if revisit else row["payload"]
     digest = base64.b32encode(bytes.fromhex(row["payload_digest"])).decode()
     lines = ["WARC/1.1", f"WARC-Type: {row['record_type']}",
-             f"WARC-Record-ID: <urn:x-page:{row['record_id']}>", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <{row['record_id']}>", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{digest}",
              "Content-Type: application/http; msgtype=response",
              f"Content-Length: {len(http) + len(payload)}"]
@@ -70,24 +75,130 @@ def _record(row: dict, date: str) -> bytes:
         lines.append(f"WARC-Target-URI: {uri}")
     if revisit:
         lines += [f"WARC-Profile: {REVISIT_PROFILE}",
-                  f"WARC-Refers-To: <urn:x-page:{row['refers_to']}>"]
+                  f"WARC-Refers-To: <{row['refers_to']}>"]
     return "\r\n".join([*lines, "", ""]).encode() + http + payload + b"\r\n\r\n"
 
 
-def _number(value: str | None) -> int | None:
-    found = re.search(r"-?\d+", value or "")
-    return int(found[0]) if found else None
-
-
-def _parse_headers(head: bytes) -> dict:
-    """The columns that a record's own headers and its HTTP headers hold."""
-    warc, http, *_ = head.decode("utf-8", "replace").split("\r\n\r\n")
-    named = dict(line.split(": ", 1) for line in warc.split("\r\n")[1:])
-    digest = base64.b32decode(named["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    return {"record_id": _number(named["WARC-Record-ID"]), "record_type": named["WARC-Type"],
-            "target_uri": named.get("WARC-Target-URI"), "payload_digest": digest,
-            "payload_length": _number(http.rpartition("Content-Length: ")[2]),
-            "refers_to": _number(named.get("WARC-Refers-To"))}
+class DamagedArchive(ValueError):
+    """A file that ends within a record or breaks the format."""
+
+
+class _Bytes:
+    """The bytes of an archive in order, inflated where it is gzip."""
+
+    def __init__(self, source, name: str):
+        self._source, self._packed = source, name.endswith(".gz")
+        self._ready, self._raw, self._inflate = b"", b"", None
+
+    def _more(self) -> bool:
+        """Make more bytes ready; false at the end of the file."""
+        while True:
+            self._raw = self._raw or self._source.read(_READ_BYTES)
+            if not self._raw:
+                if self._inflate:
+                    raise DamagedArchive("the file ends within a gzip member")
+                return False
+            if not self._packed:
+                self._ready, self._raw = self._ready + self._raw, b""
+                return True
+            self._inflate = self._inflate or zlib.decompressobj(31)
+            self._ready += self._inflate.decompress(self._raw, _READ_BYTES)
+            if self._inflate.eof:
+                self._raw, self._inflate = self._inflate.unused_data, None
+            else:
+                self._raw = self._inflate.unconsumed_tail
+            if self._ready:
+                return True
+
+    def member_end(self) -> int | None:
+        """Where the next record's gzip member ends, if it says so."""
+        if self._ready or self._inflate or not self._packed:
+            return None
+        at = self._source.tell() - len(self._raw)
+        self._raw += self._source.read(max(0, _FIXED.size - len(self._raw)))
+        if len(self._raw) < _FIXED.size:
+            return None
+        _, *_, first, second, size, length = fields = _FIXED.unpack_from(self._raw)
+        own = fields[0] == b"\x1f\x8b\x08\x04" and (first, second, size) == (b"W", b"L", 4)
+        return at + length if own else None
+
+    def jump(self, end: int) -> None:
+        self._source.seek(end)
+        self._ready, self._raw, self._inflate = b"", b"", None
+
+    def head(self, most: int | None = None) -> bytes:
+        """Bytes up to a blank line, included; all ``most`` bytes if they hold none."""
+        start = 0
+        while (end := self._ready.find(b"\r\n\r\n", start)) < 0 and (
+                most is None or len(self._ready) < most):
+            start = max(0, len(self._ready) - 3)
+            if not self._more():
+                if self._ready.strip():
+                    raise DamagedArchive("the file ends within a record's headers")
+                return b""
+        size = end + 4 if end >= 0 else len(self._ready)
+        return b"".join(self.parts(size if most is None else min(size, most)))
+
+    def parts(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes, in parts."""
+        while size:
+            if not self._ready and not self._more():
+                raise DamagedArchive("the file ends within a record")
+            part, self._ready = self._ready[:size], self._ready[size:]
+            size -= len(part)
+            yield part
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    lines = head.decode("utf-8", "replace").split("\r\n")
+    named = (line.partition(":") for line in lines[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in named}
+
+
+def _sha1(digest: str) -> str | None:
+    """A SHA-1 payload digest as hexadecimal digits, from those or from base 32."""
+    kind, _, value = digest.partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def read_records(source, name: str, wanted: Callable[[dict], bool],
+                 payloads: bool) -> Iterator[tuple]:
+    """The records of an open archive as rows of ``SCHEMA``. Payloads are what follows the HTTP
+    headers, or the whole block of other records; revisit records have none."""
+    data = _Bytes(source, name)
+    while True:
+        end = data.member_end()
+        head = data.head().lstrip()
+        if not head:
+            return
+        named = _fields(head)
+        if not head.startswith(b"WARC/") or not named.get("content-length", "").isdigit():
+            raise DamagedArchive(f"no record where one should start in {name}")
+        left, length = int(named["content-length"]), None
+        if named.get("content-type", "").startswith("application/http"):
+            http = data.head(left)
+            length, left = _fields(http).get("content-length", ""), left - len(http)
+        revisit = named.get("warc-type") == "revisit"
+        row = {"record_id": named.get("warc-record-id", "").strip("<>"),
+               "record_type": named.get("warc-type"), "target_uri": named.get("warc-target-uri"),
+               "payload_digest": _sha1(named.get("warc-payload-digest", "")),
+               "payload_length": (int(length) if length and length.isdigit() else None)
+               if revisit else left,
+               "refers_to": named["warc-refers-to"].strip("<>") if "warc-refers-to" in named else None}
+        keep = wanted(row)
+        payload = b"".join(data.parts(left)) if keep and payloads and not revisit else None
+        if payload is None and end is not None:
+            data.jump(end)
+        else:
+            for _ in data.parts(left if payload is None else 0):
+                pass
+            if b"".join(data.parts(4)) != b"\r\n\r\n":
+                raise DamagedArchive(f"a record of {name} is longer than it says")
+        if keep:
+            yield (*row.values(), payload)
 
 
 @dataclass
@@ -133,37 +244,23 @@ class _Reader(DataSourceReader):
                 yield test
 
     def partitions(self) -> list[InputPartition]:
+        """One for each archive. Of files written here, only those of finished jobs count."""
         store, folder = FileSystem.from_uri(self._path)
-        files = []
+        files, finished = [], []
         for found in store.get_file_info(FileSelector(folder)):
             if found.base_name.startswith(_MANIFEST):
                 with store.open_input_stream(found.path) as source:
-                    files += json.loads(source.read())
-        return [InputPartition(name) for name in files]
+                    finished += json.loads(source.read())
+            elif found.base_name.endswith((".warc", ".warc.gz")):
+                files.append(found.base_name)
+        return [InputPartition(name) for name in files
+                if name in finished or not _OWN_FILE.fullmatch(name)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         store, folder = FileSystem.from_uri(self._path)
         with store.open_input_file(f"{folder}/{partition.value}") as source:
-            at, size = 0, source.size()
-            while at < size:
-                source.seek(at)
-                start = source.read(4096)
-                length = _FIXED.unpack_from(start)[-1]
-                inflate = zlib.decompressobj(-15)
-                packed = start[_FIXED.size:length - 8]
-                head = inflate.decompress(packed, 4096)
-                while head.count(b"\r\n\r\n") < 2:  # a very long address
-                    more = inflate.unconsumed_tail or source.read(4096)
-                    head += inflate.decompress(more, 4096)
-                row = _parse_headers(head)
-                if all(row[column] in values for column, values in self._tests):
-                    payload = None
-                    if self._payloads and row["record_type"] == "response":
-                        source.seek(at + _FIXED.size)
-                        record = zlib.decompress(source.read(length - _FIXED.size - 8), -15)
-                        payload = record[len(record) - 4 - row["payload_length"]:-4]
-                    yield (*row.values(), payload)
-                at += length
+            yield from read_records(source, partition.value, lambda row: all(
+                row[column] in values for column, values in self._tests), self._payloads)
 
 
 class WarcSource(DataSource):
@@ -185,7 +282,7 @@ class WarcSource(DataSource):
 
 def archive_records(pages: DataFrame, id_column: str, url_column: str,
                     html_column: str) -> DataFrame:
-    """The records of ``SCHEMA`` for pages, one each.
+    """The records of ``SCHEMA`` for pages, one each. Their ids are ``PAGE_ID`` and the page's.
 
     Of records with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the one with the
     largest id is the response and the others revisit it. Null html is an empty payload; a
@@ -203,9 +300,9 @@ def archive_records(pages: DataFrame, id_column: str, url_column: str,
             .where("copies > 1").drop("copies"))
     revisits = F.col("record_id") < F.col("kept")  # null, so false, where there is no copy
     return pages.join(kept, "payload_digest", "left").select(
-        "record_id", F.when(revisits, "revisit").otherwise("response").alias("record_type"),
+        F.concat(F.lit(PAGE_ID), "record_id").alias("record_id"), F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         "target_uri", "payload_digest", "payload_length",
-        F.when(revisits, F.col("kept")).alias("refers_to"),
+        F.when(revisits, F.concat(F.lit(PAGE_ID), "kept")).alias("refers_to"),
         F.when(revisits, None).otherwise(F.col("payload")).alias("payload"))
 
 
@@ -216,6 +313,12 @@ def write_archives(records: DataFrame, path: str) -> None:
     records.write.format("warc").mode("append").option("path", path).save()
 
 
+def page_number(record_id: str) -> Column:
+    """The page's id within a record's id; null for records of other origin."""
+    return F.when(F.col(record_id).startswith(PAGE_ID),
+                  F.substring(record_id, len(PAGE_ID) + 1, 20).try_cast("long"))
+
+
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records below ``path``. Filters on header columns are applied while headers are read;
     without ``payloads`` no payload is inflated. Switches on Spark's filter pushdown for
