@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.accesslog import referer_host
 from ..functions.timebuckets import utc_day_string
 from ..session import materialize
+from .asof import as_of_join
 from .click_analytics import SESSION_GAP_SECONDS, session_parts, sessions_from_buckets
 
 LESSON_PREFIX = "/learn/"
@@ -132,3 +133,87 @@ def visitors_by_window(minutes: DataFrame) -> DataFrame:
                             F.sum("n").over(order).alias("visitors")).where("visitors > 0")
     return counts.select(F.explode(F.sequence("at", F.col("next") - 1)).alias("at"), "visitors") \
         .select(F.timestamp_seconds(F.col("at") * 60).alias("window_start"), "visitors")
+
+
+# ------------------------------------------------------------ course audiences
+
+#: Sketches of 2**15 entries are exact up to that many clients, and then off by 0.6% (one sigma).
+SKETCH_BITS = 15
+
+
+def course_audiences(clicks: DataFrame) -> DataFrame:
+    """A theta sketch of the clients per day and course; repeated clicks do not change it."""
+    return clicks.groupBy("day", "course_id").agg(
+        F.theta_sketch_agg("ip", SKETCH_BITS).alias("clients"))
+
+
+def audience_overlap(audiences: DataFrame, with_id: int, without_id: int) -> DataFrame:
+    """For each other course of ``audiences``: its ``clients``, how many of them also saw course
+    ``with_id`` (``both``), and how many of those did not see ``without_id`` (``both_not_c``)."""
+    courses = audiences.groupBy("course_id").agg(
+        F.theta_union_agg("clients", SKETCH_BITS).alias("clients"))
+    one = lambda course: F.max(F.when(F.col("course_id") == course, F.col("clients")))
+    # One row of two sketches of bounded size.
+    asked = courses.where(F.col("course_id").isin(with_id, without_id)).agg(
+        one(with_id).alias("b"), one(without_id).alias("c"))
+    both = F.theta_intersection("clients", "b")
+    return (courses.where(~F.col("course_id").isin(with_id, without_id)).crossJoin(F.broadcast(asked))
+            .select("course_id", F.lit(with_id).alias("with_id"), F.lit(without_id).alias("without_id"),
+                    F.theta_sketch_estimate("clients").alias("clients"),
+                    F.coalesce(F.theta_sketch_estimate(both), F.lit(0)).alias("both"),
+                    F.coalesce(F.theta_sketch_estimate(F.theta_difference(both, "c")),
+                               F.theta_sketch_estimate(both), F.lit(0)).alias("both_not_c")))
+
+
+# ------------------------------------------------------------ finished visits
+
+def visit_parts(requests: DataFrame) -> DataFrame:
+    """Distinct requests summed up per client and half hour, in which no visit can end."""
+    bucket = F.floor(F.unix_seconds("ts") / F.lit(SESSION_GAP_SECONDS)).cast("long")
+    place = F.struct("ts", "topic", "partition", "offset", "url")
+    return requests.groupBy("ip", bucket.alias("bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("clicks"),
+        F.min(place).alias("entry"), F.max(place).alias("exit"))
+
+
+def merge_visit_parts(parts: DataFrame) -> DataFrame:
+    """One part per client and half hour from those of separate sets of requests."""
+    return parts.groupBy("ip", "bucket").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("clicks").alias("clicks"), F.min("entry").alias("entry"), F.max("exit").alias("exit"))
+
+
+def with_visit(parts: DataFrame) -> DataFrame:
+    """Adds the ``visit_start`` and ``visit_end`` of each part's visit."""
+    starts = sessions_from_buckets(parts).select("ip", "bucket",
+                                                 F.col("session_start").alias("visit_start"))
+    visit = Window.partitionBy("ip", "visit_start")
+    return parts.join(starts, ["ip", "bucket"]).withColumn("visit_end", F.max("last_ts").over(visit))
+
+
+def visits_of(parts: DataFrame) -> DataFrame:
+    """Visits from the parts of ``with_visit``, with their first and last page."""
+    return parts.groupBy("ip", "visit_start", "visit_end").agg(
+        F.sum("clicks").alias("requests"), F.min("entry").alias("entry"),
+        F.max("exit").alias("exit")).select(
+        "ip", "visit_start", "visit_end", "requests", F.col("entry.url").alias("entry_url"),
+        F.col("exit.url").alias("exit_url"))
+
+
+# ------------------------------------------------------------ lessons after course pages
+
+def lesson_after_course(requests: DataFrame, within: str = "15 minutes") -> DataFrame:
+    """Each course click with the first lesson its client opens from then on and ``within`` that
+    time; clicks without one are left out.
+
+    ``lesson`` is the lesson request's time, topic, partition, offset and url; the smallest counts.
+    """
+    # Time runs backwards here, so the latest lesson "before" a click is the next one after it.
+    back = (-F.unix_micros("ts")).alias("back")
+    lessons = requests.where(F.col("url").startswith(LESSON_PREFIX)).groupBy("ip", back).agg(
+        F.min(F.struct("ts", "topic", "partition", "offset", "url")).alias("lesson"))
+    clicks = requests.where("course_id != 0").select(
+        "topic", "partition", "offset", "ip", "ts", "course_id", back.alias("_back"))
+    found = as_of_join(clicks, lessons, "ip", "_back", "back")
+    return found.where(F.col("lesson.ts") <= F.col("ts") + F.expr(f"INTERVAL {within}")) \
+        .drop("_back", "back")

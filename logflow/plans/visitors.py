@@ -7,9 +7,12 @@ gives, such as a Kafka subscription.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import clicks as ck
+from ..operators import visitors as vs
 from ..session import new_run_dir
-from ..sources.tables import stream_table
+from ..sources.tables import read_table, spread_input, stream_table
 from ..streaming import visitors as sv
 
 VISITORS = "visitor_messages"
@@ -37,3 +40,43 @@ def active_visitors_by_minute(spark: SparkSession, root: str, run: str | None =
     run = run or new_run_dir(spark, "active_visitors_by_minute")
     sv.run_active_visitors(_messages(spark, root, stream), run)
     return sv.read_active_visitors(spark, run)
+
+
+def finished_visits_stream(spark: SparkSession, root: str, run: str | None = None,
+                           stream: DataFrame | None = None) -> DataFrame:
+    """Each visit reported once, as soon as it is certain to be over."""
+    run = run or new_run_dir(spark, "finished_visits_stream")
+    sv.run_finished_visits(_messages(spark, root, stream), run)
+    return sv.read_finished_visits(spark, run)
+
+
+def _busiest_course(spark: SparkSession, root: str, first_day: str, last_day: str,
+                    other_than: int) -> int:
+    parsed = ck.parse_access_log(spread_input(read_table(spark, root, VISITORS)))
+    row = (ck.course_clicks(parsed).where(F.col("day").between(first_day, last_day))
+           .where(F.col("course_id") != other_than).select(*ck.MESSAGE_KEY, "course_id").distinct()
+           .groupBy("course_id").count().orderBy(F.desc("count"), "course_id").first())
+    return row.course_id if row else 0
+
+
+def course_audience_overlap(spark: SparkSession, root: str, first_day: str = "20260309",
+                            last_day: str = "20260322", with_id: int = 145,
+                            without_id: int | None = None, run: str | None = None) -> DataFrame:
+    """How many clients saw a course and another but not a third, from stored daily summaries.
+
+    Without ``without_id``, the third course is the one with the most clicks besides ``with_id``.
+    """
+    run = run or new_run_dir(spark, "course_audience_overlap")
+    sv.run_course_audiences(stream_table(spark, root, VISITORS), run)
+    if without_id is None:
+        without_id = _busiest_course(spark, root, first_day, last_day, with_id)
+    return vs.audience_overlap(sv.read_course_audiences(spark, run, first_day, last_day), with_id,
+                               without_id)
+
+
+def lesson_after_course_stream(spark: SparkSession, root: str, run: str | None = None,
+                               stream: DataFrame | None = None) -> DataFrame:
+    """Each course click with the first lesson its client opens in the next 15 minutes."""
+    run = run or new_run_dir(spark, "lesson_after_course_stream")
+    sv.run_lessons_after_courses(_messages(spark, root, stream), run)
+    return sv.read_lessons_after_courses(spark, run)

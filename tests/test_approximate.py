@@ -50,6 +50,19 @@ def test_top_courses_approx_bounds(spark, root):
         assert abs(est - counts[(day, course)]) <= 0.001 * totals[day]
 
 
+def test_top_courses_with_far_more_pages_than_counters(spark):
+    from logflow.operators import click_analytics as ca
+    rows = spark.range(200_000).select(  # made up: three heavy pages among 100,000
+        F.lit("20260305").alias("day"), F.expr(
+            "int(CASE WHEN id % 10 = 0 THEN 1 WHEN id % 50 = 1 THEN 2 WHEN id % 95 = 2 THEN 3 "
+            "ELSE 1000 + id % 100000 END)").alias("course_id"))
+    exact = {r.course_id: r["count"] for r in rows.groupBy("course_id").count().collect()}
+    got = {r.course_id: r.click_estimate
+           for r in ca.top_courses_approx(rows.repartition(6), counters=5000).collect()}
+    assert set(got) == {1, 2, 3}
+    assert all(abs(n - exact[course]) <= 200 for course, n in got.items())
+
+
 def test_arrival_delay_quantile_ranks(spark, root):
     requests = click_jobs.requests(spark, root)
     delay = (F.unix_micros("timestamp") - F.unix_micros("ts")) / 1e6

@@ -13,6 +13,8 @@ from logflow.sources.schemas import SCHEMAS
 from logflow.sources.tables import stream_parquet_dir
 from logflow.streaming import visitors as sv
 
+from .conftest import data_root
+
 T0 = dt.datetime(2026, 3, 5, 23, 40)
 
 
@@ -117,3 +119,92 @@ def test_profiles_fold_and_ignore_a_stream_that_starts_afresh(spark, scratch, mo
         assert read(spark, f"{scratch}/table") == profiles(rows)
     version = committed_table.current_version(spark, f"{scratch}/table")
     assert version.number == 5 and version.base > 1
+
+
+def visits(rows, latest):
+    """Visits of on-time requests that are over by ``latest``."""
+    own = {}
+    for topic, partition, offset, arrived, _, line in rows:
+        ip, ts, request, *_ = line.decode().split("\t")
+        ts = dt.datetime.fromisoformat(ts)
+        if arrived - ts <= dt.timedelta(hours=1):
+            own.setdefault(ip, set()).add((ts, topic, partition, offset, request.split()[1]))
+    found = []
+    for ip, requests in own.items():
+        parts = []
+        for request in sorted(requests):
+            if not parts or request[0] - parts[-1][-1][0] > dt.timedelta(minutes=30):
+                parts.append([])
+            parts[-1].append(request)
+        found += [(ip, p[0][0], p[-1][0], len(p), p[0][-1], p[-1][-1]) for p in parts
+                  if latest - p[-1][0] > dt.timedelta(minutes=90)]
+    return sorted(found)
+
+
+def test_visits_are_reported_once_and_stay(spark, scratch):
+    rng = random.Random(4)
+    rows = []
+    for i in range(150):
+        arrived = T0 + dt.timedelta(minutes=3 * i)
+        late = dt.timedelta(minutes=rng.choice([0, 0, 0, 20, 59, 60, 61, 300]))
+        at = arrived - late
+        *head, line = message(i, f"10.0.0.{rng.randint(1, 6)}", at, f"/learn/{i % 4}")
+        rows.append((*head[:3], arrived, None, line))
+    reported = []
+    for first, last in ((0, 60), (55, 100), (95, 150)):  # some messages come again
+        land(spark, rows[first:last], f"{scratch}/in")
+        found = sorted(map(tuple, jobs.finished_visits_stream(
+            spark, "", f"{scratch}/run", stream_parquet_dir(
+                spark, f"{scratch}/in", "visitor_messages", 1)).collect()))
+        assert found == visits(rows[:last], rows[last - 1][3])
+        assert set(reported) <= set(found)
+        reported = found
+    assert sv.read_late_requests(spark, f"{scratch}/run").count() == sum(
+        r[3] - dt.datetime.fromisoformat(r[5].decode().split("\t")[1]) > dt.timedelta(hours=1)
+        for r in rows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_audience_overlap_equals_exact_sets(spark, sf):
+    from logflow.operators import clicks as ck
+    from logflow.sources.tables import read_table
+
+    root = data_root(sf)
+    clicks = ck.course_clicks(ck.parse_access_log(read_table(spark, root, "visitor_messages")))
+    saw, count = {}, {}
+    for row in clicks.where("day BETWEEN '20260309' AND '20260322'").select(
+            *ck.MESSAGE_KEY, "course_id", "ip").distinct().collect():
+        saw.setdefault(row.course_id, set()).add(row.ip)
+        count[row.course_id] = count.get(row.course_id, 0) + 1
+    third = min((-n, course) for course, n in count.items() if course != 145)[1]
+    got = {row.course_id: row for row in jobs.course_audience_overlap(spark, root).collect()}
+    assert set(got) == set(saw) - {145, third}
+    for course, row in got.items():
+        both = saw[course] & saw[145]
+        exact = (len(saw[course]), len(both), len(both - saw[third]))
+        n = len(saw[course] | saw[145] | saw[third])
+        slack = 0 if n <= 2000 else 0.03 * n
+        assert (row.with_id, row.without_id) == (145, third)
+        assert all(abs(a - b) <= slack for a, b in zip((row.clients, row.both, row.both_not_c), exact))
+
+
+def test_lessons_match_in_whatever_order_files_come(spark, scratch):
+    rng = random.Random(5)
+    rows = [message(i, f"10.0.0.{rng.randint(1, 4)}", T0 + dt.timedelta(minutes=rng.randint(0, 200)),
+                    rng.choice(["/class/7.html", "/class/8.html", "/learn/1", "/learn/2", "/x"]))
+            for i in range(160)]
+    asked = [(r[2], *r[5].decode().split("\t")[:1], r[3], r[5].decode().split(" ")[2]) for r in rows]
+    want = {}
+    for offset, ip, at, url in asked:
+        after = [(t, o, u) for o, other, t, u in asked if other == ip and u.startswith("/learn/")
+                 and at <= t <= at + dt.timedelta(minutes=15)]
+        if "/class/" in url and after:
+            want[offset] = (min(after)[0], min(after)[2])
+    rng.shuffle(rows)
+    for first, last in ((0, 60), (50, 110), (100, 160)):
+        land(spark, rows[first:last], f"{scratch}/in")
+        found = jobs.lesson_after_course_stream(
+            spark, "", f"{scratch}/run",
+            stream_parquet_dir(spark, f"{scratch}/in", "visitor_messages", 1))
+        sv.compact_lessons_after_courses(spark, f"{scratch}/run")
+    assert {r.offset: (r.lesson_ts, r.lesson_url) for r in found.collect()} == want
