@@ -158,12 +158,14 @@ def counter_delta_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming counters and archive
 
-def course_clicks_stream(spark: SparkSession, root: str,
-                         run: str | None = None) -> DataFrame:
-    """Flagship: the access-log topics as a stream into durable day-course and
-    day-host-course counters; returns the day-course counters."""
+def course_clicks_stream(spark: SparkSession, root: str, run: str | None = None,
+                         stream: DataFrame | None = None) -> DataFrame:
+    """Flagship: the access-log topics, as a table or any ``stream`` of messages, into durable
+    day-course and day-host-course counters; returns the day-course counters."""
     run = run or new_run_dir(spark, "course_clicks_stream")
-    stream_jobs.run_click_counters(stream_table(spark, root, "weblog_messages"), run)
+    if stream is None:
+        stream = stream_table(spark, root, "weblog_messages")
+    stream_jobs.run_click_counters(stream, run)
     return stream_jobs.course_counters(spark, run)
 
 

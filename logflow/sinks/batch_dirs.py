@@ -50,12 +50,6 @@ def read_batches_before(spark: SparkSession, table: str, schema: T.StructType,
     return read_batches(spark, table, schema).where(F.col("batch_id") < F.lit(batch_id))
 
 
-def latest_batch(df: DataFrame) -> DataFrame:
-    """Rows of the highest ``batch_id`` present (for tables rewritten whole by each batch)."""
-    top = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(F.broadcast(top), "batch_id", "left_semi")
-
-
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches written to ``table`` (folder listing only)."""
     if not _exists(spark, table):
@@ -71,11 +65,17 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
     return ids
 
 
+def _finished(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether the batch was written whole: Spark marks finished folders."""
+    return _exists(spark, f"{batch_path(table, batch_id)}/_SUCCESS")
+
+
 def read_latest_before(spark: SparkSession, table: str, schema: T.StructType,
                        batch_id: int) -> DataFrame:
     """The newest batch below ``batch_id`` of a table whose batches are cumulative
     snapshots; only that one folder is read, however many batches exist."""
-    earlier = [i for i in batch_ids(spark, table) if i < batch_id]
-    if not earlier:
+    earlier = sorted((i for i in batch_ids(spark, table) if i < batch_id), reverse=True)
+    newest = next((i for i in earlier if _finished(spark, table, i)), None)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batch_path(table, max(earlier)))
+    return spark.read.schema(schema).parquet(batch_path(table, newest))

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 def console_preview(stream: DataFrame, rows: int = 10, output_mode: str = "append",
                     processing_time: str | None = "10 seconds") -> StreamingQuery:
-    """Print the first ``rows`` records of every micro-batch."""
+    """Print the first ``rows`` records of every micro-batch; without ``processing_time``, of what
+    is available now."""
     writer = (stream.writeStream.format("console").option("numRows", rows)
               .option("truncate", False).outputMode(output_mode))
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     return writer.start()
 
 

@@ -16,31 +16,33 @@ from pyspark.sql import functions as F
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
+def kafka_options(bootstrap_servers: str, topics: list[str], group_id: str | None = None,
+                  starting_offsets: str | dict = "latest",
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Options of a subscription to ``topics``.
+
+    ``group_id`` names the consumer group. ``starting_offsets`` is ``"earliest"``, ``"latest"``, or
+    positions as JSON or as a ``{topic: {partition: offset}}`` map; it counts only while the
+    query has no checkpoint. ``min_partitions`` sets the read parallelism.
+    """
+    if isinstance(starting_offsets, dict):
+        starting_offsets = json.dumps({t: {str(p): int(o) for p, o in parts.items()}
+                                       for t, parts in starting_offsets.items()})
+    found = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics),
+             "startingOffsets": starting_offsets, "kafka.group.id": group_id,
+             "minPartitions": str(min_partitions) if min_partitions else None}
+    return {name: value for name, value in found.items() if value}
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                  group_id: str | None = None, starting_offsets: str | dict = "latest",
                  min_partitions: int | None = None, options: dict[str, str] | None = None
                  ) -> DataFrame:
-    """Subscribe to ``topics`` as a stream of messages.
-
-    ``group_id`` names the consumer group; ``starting_offsets`` is ``"earliest"``,
-    ``"latest"`` or a ``{topic: {partition: offset}}`` map (used only when the
-    query has no checkpoint yet). ``min_partitions`` sets the read parallelism,
-    replacing receiver thread counts.
-    """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics)))
-    if group_id:
-        reader = reader.option("kafka.group.id", group_id)
-    if isinstance(starting_offsets, dict):
-        starting_offsets = json.dumps(
-            {t: {str(p): int(o) for p, o in parts.items()} for t, parts in starting_offsets.items()})
-    reader = reader.option("startingOffsets", starting_offsets)
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load().select(*MESSAGE_COLUMNS)
+    """Subscribe to ``topics`` as a stream of messages; see ``kafka_options``. ``options`` are
+    passed on to the source as they are."""
+    own = kafka_options(bootstrap_servers, topics, group_id, starting_offsets, min_partitions)
+    return (spark.readStream.format("kafka").options(**own, **(options or {})).load()
+            .select(*MESSAGE_COLUMNS))
 
 
 def only_topics(messages: DataFrame, topics: list[str] | str) -> DataFrame:

@@ -21,8 +21,7 @@ def filter_stream(visits: DataFrame, blocked: DataFrame, run: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(bl.visit_rejects(batch), f"{run}/rejects", batch_id)
-        kept = bl.valid_visits(batch).join(names, "name", "left_anti").select(*batch.columns)
-        write_batch(kept, f"{run}/kept", batch_id)
+        write_batch(batch.transform(bl.blacklist_transform(names)), f"{run}/kept", batch_id)
 
     if processing_time:
         return start_batches(visits, handle, f"{run}/checkpoint", processing_time)

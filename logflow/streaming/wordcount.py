@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.text import SPACE, split_tokens
 from ..functions.timebuckets import epoch_floor
 from ..operators.tokens import batch_word_counts
-from ..sinks.batch_dirs import latest_batch, read_batches, write_batch
+from ..sinks.batch_dirs import read_batches, read_latest_before, write_batch
 from ..sinks.console import show_batch
 from ..sinks.sql_tables import SqlTarget, append_rows, read_upserted, upsert_rows
 from .runner import run_batches
@@ -110,7 +110,8 @@ def running_totals(stream: DataFrame, out: str, checkpoint: str, value_col: str
 
 
 def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
-    return latest_batch(read_batches(spark, out, TOTAL_SCHEMA)).select("word", "total")
+    """The newest totals; only their folder is read."""
+    return read_latest_before(spark, out, TOTAL_SCHEMA, 1 << 62)
 
 
 # ------------------------------------------------------------ custom per-word state
