@@ -133,6 +133,15 @@ def log_relay_to_topic(spark: SparkSession, root: str, topic: str = "relay",
     return td.read_relayed(spark, run)
 
 
+def growing_log_relay(spark: SparkSession, root: str, topic: str = "live",
+                      run: str | None = None) -> DataFrame:
+    """Finished lines of the log files in folder ``root`` relayed to a topic, each once, while
+    the files grow; launch it again with the same ``run`` to go on."""
+    run = run or new_run_dir(spark, "growing_log_relay")
+    td.relay_growing_logs(spark, root, run, topic)
+    return td.read_live_relay(spark, run)
+
+
 # ------------------------------------------------------------ word topics
 
 def topic_receiver_word_count(spark: SparkSession, root: str,

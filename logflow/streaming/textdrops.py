@@ -9,7 +9,7 @@ so should an earlier version arrive after a later one, readers keep the earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from ..functions.timebuckets import epoch_floor
 from ..operators.tokens import earliest_versions
 from ..sinks.batch_dirs import read_batches, write_batch
 from ..sinks.topics import publish_batch
+from ..sources.growing_logs import growing_log_lines
 from .progress import compact_records, records_before
 from .runner import drain, run_batches, start_batches
 from .wordcount import BATCH_COUNT_SCHEMA
@@ -128,3 +129,36 @@ def watch_directory_counts(spark: SparkSession, folder: str, run: str, glob: str
         return start_batches(stream, handle, f"{run}/checkpoint", processing_time)
     drain(stream, handle, f"{run}/checkpoint")
     return None
+
+
+# ------------------------------------------------------------ growing files
+
+LIVE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("range_start", T.LongType()),
+    T.StructField("line_in_range", T.IntegerType()), T.StructField("topic", T.StringType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
+
+
+def relay_growing_logs(spark: SparkSession, folder: str, run: str, topic: str,
+                       format: str = "parquet", options: dict[str, str] | None = None,
+                       processing_time: str | None = None):
+    """Publish each finished line of the log files in ``folder`` as one message while they grow."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.select("path", "range_start", "line_in_range", F.lit(topic).alias("topic"),
+                                F.lit(None).cast("binary").alias("key"), "value")
+        publish_batch(messages, f"{run}/topic", batch_id, format, options)
+
+    return run_batches(growing_log_lines(spark, folder), handle, f"{run}/checkpoint",
+                       processing_time)
+
+
+def read_live_relay(spark: SparkSession, run: str) -> DataFrame:
+    """The landed messages with ``line_no``, their line's place in its file."""
+    rows = read_batches(spark, f"{run}/topic", LIVE_SCHEMA)
+    ranges = rows.groupBy("path", "range_start").agg(F.max("line_in_range").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("range_start")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    placed = ranges.select("path", "range_start", F.coalesce(before, F.lit(0)).alias("before"))
+    return rows.join(placed, ["path", "range_start"]).select(
+        "path", (F.col("before") + F.col("line_in_range")).cast("int").alias("line_no"), "topic",
+        "key", "value")
