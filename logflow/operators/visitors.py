@@ -217,3 +217,66 @@ def lesson_after_course(requests: DataFrame, within: str = "15 minutes") -> Data
     found = as_of_join(clicks, lessons, "ip", "_back", "back")
     return found.where(F.col("lesson.ts") <= F.col("ts") + F.expr(f"INTERVAL {within}")) \
         .drop("_back", "back")
+
+
+# ------------------------------------------------------------ ways through the site
+
+def page_flow(requests: DataFrame) -> DataFrame:
+    """How often clients go from each ``page`` to each ``next_page`` within a visit.
+
+    A page is the url before its first '?'. NULL stands for where visits begin and end. Requests
+    are ordered within half hours of a client only, and these by their first and last pages.
+    """
+    page = F.substring_index("url", "?", 1)
+    bucket = F.floor(F.unix_seconds("ts") / F.lit(SESSION_GAP_SECONDS)).cast("long")
+    opened = materialize(requests.select("topic", "partition", "offset", "ip", "ts",
+                                         page.alias("url"), bucket.alias("bucket")).distinct())
+    place = Window.partitionBy("ip", "bucket").orderBy("ts", "topic", "partition", "offset")
+    within = opened.select(F.col("url").alias("page"), F.lead("url").over(place).alias("next_page"),
+                           F.lead("ts").over(place).alias("then")).where("then IS NOT NULL")
+    order = Window.partitionBy("ip", "visit_start").orderBy("bucket")
+    between = with_visit(materialize(visit_parts(opened))).select(
+        F.lag("exit.url").over(order).alias("before"), F.col("entry.url").alias("entry"),
+        F.col("exit.url").alias("exit"), F.lead("bucket").over(order).isNull().alias("last"))
+    steps = F.array(F.struct(F.col("before").alias("page"), F.col("entry").alias("next_page")),
+                    F.when(F.col("last"), F.struct(F.col("exit").alias("page"),
+                                                   F.lit(None).cast("string").alias("next_page"))))
+    moves = (within.drop("then").unionByName(between.select(F.inline(F.array_compact(steps))))
+             .groupBy("page", "next_page").agg(F.count("*").alias("moves")))
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("page"))
+    return moves.select("page", "next_page", "moves", share.alias("share"))
+
+
+def lesson_credit(requests: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and referring host, the credit for visits that reach a lesson.
+
+    Each such visit hands out 1 in equal parts to the client's visits that started in the ``days``
+    before it, itself included, and they pass it to the host that brought them.
+    ``lesson_visits`` counts the visits that gave the host a part.
+    """
+    span = days * 86_400
+    place = F.struct("ts", "topic", "partition", "offset", "referer")
+    bucket = F.floor(F.unix_seconds("ts") / F.lit(SESSION_GAP_SECONDS)).cast("long")
+    parts = materialize(requests.groupBy("ip", bucket.alias("bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("clicks"),
+        F.min(place).alias("first"),
+        F.max(F.col("url").startswith(LESSON_PREFIX)).alias("lesson")))
+    starts = sessions_from_buckets(parts).select("ip", "bucket", "session_start")
+    visits = materialize(
+        parts.join(starts, ["ip", "bucket"]).groupBy("ip", "session_start")
+        .agg(F.min("first").alias("first"), F.max("lesson").alias("lesson"))
+        .select("ip", F.unix_seconds("session_start").alias("start"), "lesson",
+                utc_day_string("session_start").alias("day"),
+                referer_host("first.referer").alias("host")))
+    recent = Window.partitionBy("ip").orderBy("start").rangeBetween(-span, 0)
+    credited = (visits.withColumn("touches", F.count("*").over(recent)).where("lesson")
+                .select("ip", F.col("start").alias("at"), "day", "touches",
+                        F.floor(F.col("start") / span).alias("period")))
+    # A visit can be a touch of those in its own period and the next.
+    own = F.floor(F.col("start") / span)
+    touches = visits.select("ip", "start", "host", F.explode(F.array(own, own + 1)).alias("period"))
+    hosts = (credited.join(touches, ["ip", "period"])
+             .where((F.col("start") <= F.col("at")) & (F.col("start") >= F.col("at") - span))
+             .groupBy("ip", "at", "day", "touches", "host").agg(F.count("*").alias("n")))
+    return hosts.groupBy("day", "host").agg(F.sum(F.col("n") / F.col("touches")).alias("credit"),
+                                            F.count("*").alias("lesson_visits"))

@@ -37,8 +37,10 @@ def reference_sql(name: str) -> str | None:
     if not path.exists():
         return None
     body = path.read_text().strip()
-    needed = [text for names, text in _fragments()
-              if any(re.search(rf"\b{n}\b", body) for n in names)]
+    needed: list[str] = []
+    for names, text in reversed(_fragments()):  # a fragment may refer to those before it
+        if any(re.search(rf"\b{n}\b", part) for n in names for part in (body, *needed)):
+            needed.insert(0, text)
     if not needed:
         return body
     prefix = "WITH " + ",\n".join(needed)

@@ -80,3 +80,18 @@ def lesson_after_course_stream(spark: SparkSession, root: str, run: str | None =
     run = run or new_run_dir(spark, "lesson_after_course_stream")
     sv.run_lessons_after_courses(_messages(spark, root, stream), run)
     return sv.read_lessons_after_courses(spark, run)
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return ck.accepted(ck.parse_access_log(spread_input(read_table(spark, root, VISITORS))))
+
+
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Where clients go next from each page, including where visits begin and end."""
+    return vs.page_flow(_requests(spark, root))
+
+
+def lesson_credit_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Credit for visits that reach a lesson, shared among the sites that brought the client in the
+    week before."""
+    return vs.lesson_credit(_requests(spark, root))
