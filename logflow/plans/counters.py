@@ -13,6 +13,7 @@ from ..operators import clicks as ck
 from ..operators import counters as co
 from ..session import materialize, new_run_dir
 from ..sinks import counter_store as cs
+from ..sinks.batch_dirs import path_exists
 from ..sources.tables import read_table, stream_table
 from ..streaming import clickstream as stream_jobs
 from ..streaming.progress import record_progress, unseen_messages
@@ -150,7 +151,7 @@ def counter_delta_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch counter deltas of the access log rolled into day-partitioned totals."""
     run = new_run_dir(spark, "counter_delta_compaction")
     clicks = click_jobs.clicks(spark, root, ["day", "course_id", "referer", "timestamp"])
-    click_batch_deltas(clicks).write.partitionBy("day") \
+    click_batch_deltas(clicks).hint("rebalance", "day").write.partitionBy("day") \
         .parquet(f"{run}/deltas")
     deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{run}/deltas")
     return compact_deltas(spark, deltas, f"{run}/store")
@@ -188,9 +189,17 @@ def hourly_course_clicks_watermarked(spark: SparkSession, root: str,
 
 
 def archive_clicks(clicks: DataFrame, path: str) -> None:
-    """Store clicks partitioned by day; a rerun replaces the days it writes."""
-    (clicks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    """Add clicks to the archive, which is partitioned by day. Stored clicks of the same days stay, and
+    those that are stored already are not added again, so a rerun changes nothing."""
+    spark = clicks.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(clicks.schema).parquet(path).select(*clicks.columns)
+        days = [row.day for row in clicks.select("day").distinct().collect()]
+        # Computed before the write, which replaces the days' folders.
+        clicks = materialize(clicks.unionByName(stored.where(F.col("day").isin(days))).distinct())
+    # Few files a day: rows are brought together by day, and large days split again.
+    (clicks.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def click_archive_by_day(spark: SparkSession, root: str) -> DataFrame:

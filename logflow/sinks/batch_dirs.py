@@ -26,7 +26,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int,
     writer.parquet(batch_path(table, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +39,7 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     ``schema`` lists the data columns (without ``batch_id``).
     """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(table)
 
@@ -52,7 +52,7 @@ def read_batches_before(spark: SparkSession, table: str, schema: T.StructType,
 
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches written to ``table`` (folder listing only)."""
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
@@ -67,7 +67,7 @@ def batch_ids(spark: SparkSession, table: str) -> list[int]:
 
 def _finished(spark: SparkSession, table: str, batch_id: int) -> bool:
     """Whether the batch was written whole: Spark marks finished folders."""
-    return _exists(spark, f"{batch_path(table, batch_id)}/_SUCCESS")
+    return path_exists(spark, f"{batch_path(table, batch_id)}/_SUCCESS")
 
 
 def read_latest_before(spark: SparkSession, table: str, schema: T.StructType,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .batch_dirs import _exists
+from .batch_dirs import path_exists
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -28,7 +28,7 @@ LEDGER_SCHEMA = T.StructType([
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/ledger"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 

@@ -102,7 +102,7 @@ def test_compaction_adds_only_later_batches(spark, scratch):
     assert [(r.click_count, r.last_batch_start) for r in again] == [(9, b(20))]
 
 
-def test_archive_rerun_replaces_days(spark, scratch):
+def test_archive_keeps_stored_clicks_and_takes_each_once(spark, scratch):
     clicks = spark.createDataFrame(
         [("weblog", 0, 1, "1.1.1.1", "20260305120000", T0, "20260305", 7, 200, '"-"'),
          ("weblog", 0, 2, "1.1.1.1", "20260306120000", T0, "20260306", 8, 200, '"-"')],
@@ -113,5 +113,8 @@ def test_archive_rerun_replaces_days(spark, scratch):
     counter_jobs.archive_clicks(clicks, path)
     stored = spark.read.schema(clicks.schema).parquet(path)
     assert stored.count() == 2
+    late = clicks.limit(1).withColumn("offset", F.lit(9).cast("long"))
+    counter_jobs.archive_clicks(late, path)  # a late click alone leaves the rest of its day
+    assert sorted(r.offset for r in spark.read.schema(clicks.schema).parquet(path).collect()) == [1, 2, 9]
     assert counter_jobs.today_from_archive(spark, path, "20260306") \
         .agg(F.sum("click_count")).first()[0] == 1
