@@ -10,30 +10,36 @@ from logflow.llm import jobs, language_id, simhash
 from logflow.session import new_run_dir
 
 MIN_LANGUAGE_SCORE = 0.5
-ROW = "_document_row"
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The documents with ``ROW``, their id and a hash of their text: it tells documents apart
-    that share an id or have none. Those without an id sort last."""
-    return docs.withColumn(ROW, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id",
-                                         F.xxhash64("text").alias("version")))
+def _new_column(docs: DataFrame) -> str:
+    """A name that no column of the documents has."""
+    name = "_document"
+    while name in docs.columns:
+        name += "_"
+    return name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is a guess."""
-    docs = _with_row(docs)
-    known = jobs.languages_of(docs, ROW).where(
-        (F.col("language") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select(ROW), ROW, "left_semi").drop(ROW)
+    """Drop documents without letters, and those for which no learned language reaches half of the
+    probability. A text in a language that was not learned mostly stays, under a similar one.
+    Each row is judged where it is read."""
+    whole = _new_column(docs)
+    judged = jobs.languages_of(docs.withColumn(whole, F.struct(*docs.columns)), whole)
+    return judged.where((F.col("language") != language_id.UNKNOWN)
+                        & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(f"{whole}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate component, and one row
     of it if it is repeated."""
-    docs = _with_row(docs)
-    kept = simhash.near_duplicates(docs, ROW, "text").where(F.col(ROW) == F.col("component_id"))
-    return docs.join(kept.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
+    # The id and a hash of the text tell documents apart that share an id or have none. Those
+    # without an id sort last.
+    row = _new_column(docs)
+    docs = docs.withColumn(row, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id",
+                                         F.xxhash64("text").alias("version")))
+    kept = simhash.near_duplicates(docs, row, "text").where(F.col(row) == F.col("component_id"))
+    return docs.join(kept.select(row), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

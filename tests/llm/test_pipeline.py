@@ -31,6 +31,14 @@ def test_documents_without_letters_go_and_the_others_stay(spark, docs):
     assert sorted(row.text for row in kept.collect()) == sorted([FIRST] * 4 + [OTHER, THIRD])
 
 
+def test_columns_of_any_name_stay(spark, docs):
+    extra = docs.withColumns({"_document": docs.doc_id, "language": docs.lang, "id": docs.lang})
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, extra, "")
+        assert kept.columns == extra.columns
+        assert kept.where("NOT _document <=> doc_id OR NOT language <=> lang").isEmpty()
+
+
 def test_stages_take_an_empty_table(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
