@@ -1,14 +1,17 @@
 """Exact search for the largest inner products: ball trees per shard, branch and bound.
 
-Vectors are dealt by a hash to shards of about ``SHARD_ROWS`` rows, queries to blocks of about
-``QUERY_ROWS``, and each task meets one shard with one block. It builds a ball tree over the
-shard and visits leaves in the order of their upper bound, query . centre + |query| * radius,
-while the bound reaches the query's current kth score. Each query first searches one shard;
-the kth score found there goes along to all the others.
+Vectors are dealt to the nearest of up to ``MAX_PIVOTS`` pivots, and those of one pivot by a hash to
+shards of about ``SHARD_ROWS`` rows. Queries are dealt to blocks of about ``QUERY_ROWS``, and each task
+meets one shard with one block. It builds a ball tree over the shard and visits leaves in
+the order of their upper bound, query . centre + |query| * radius, while the bound reaches the
+query's current kth score. Each query first searches one shard; the kth score found there goes
+along to the others, and shards whose own ball cannot reach it are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,57 @@ from logflow.session import materialize
 SHARD_ROWS = 4096
 QUERY_ROWS = 16_384
 LEAF_ROWS = 256
+MAX_PIVOTS = 1024
+
+
+class Shards:
+    """Balls around pivots, each split into as many shards as its vectors fill. Vectors without a
+    pivot of their length share one more ball, which has no bound."""
+
+    def __init__(self, pivots: list[list[float]]):
+        self.pivots = [np.array(pivot, np.float64) for pivot in pivots]
+        self.radii, self.parts = np.full(len(pivots) + 1, np.inf), np.ones(len(pivots) + 1, int)
+
+    def _own(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which pivots have this length, and the pivots."""
+        own = np.array([i for i, pivot in enumerate(self.pivots) if len(pivot) == width], int)
+        return own, np.array([self.pivots[i] for i in own]).reshape(len(own), width)
+
+    def balls(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest pivot of each vector and the distance to it."""
+        own, pivots = self._own(vectors.shape[1])
+        if not len(own):
+            return np.full(len(vectors), len(self.pivots)), np.zeros(len(vectors))
+        near = ((pivots ** 2).sum(axis=1) - 2 * vectors @ pivots.T).argmin(axis=1)
+        return own[near], np.sqrt(((vectors - pivots[near]) ** 2).sum(axis=1))
+
+    def fit(self, sizes: dict[int, tuple[int, float]]) -> None:
+        """Take each ball's number of vectors and largest distance."""
+        self.radii[:-1] = 0
+        for ball, (rows, radius) in sizes.items():
+            self.parts[ball] = -(-rows // SHARD_ROWS)
+            self.radii[ball] = max(self.radii[ball], radius)
+
+    def first(self) -> np.ndarray:
+        """The number of each ball's first shard, and of all shards at the end."""
+        return np.concatenate([[0], np.cumsum(self.parts)])
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """Upper bounds of every query in every ball; -inf in those of other vector lengths."""
+        own, pivots = self._own(queries.shape[1])
+        length = np.sqrt((queries ** 2).sum(axis=1))[:, None]
+        bound = np.full((len(queries), len(self.pivots) + 1), -np.inf)
+        bound[:, own] = queries @ pivots.T + length * self.radii[own]
+        bound[:, own] += 1e-9 * length * (np.sqrt((pivots ** 2).sum(axis=1)) + self.radii[own]) + 1e-6
+        if not len(own):
+            bound[:, -1] = np.inf
+        return bound
+
+
+def _spread(ids: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """A part below ``parts`` for each id, by a multiplicative hash."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(33)) % parts.astype(np.uint64)).astype(np.int64)
 
 
 class BallTree:
@@ -104,16 +158,46 @@ def top_inner_products(df: DataFrame, id_column: str, vector_column: str, is_que
                      F.size(vector).alias("width"), is_query.alias("asks")).where(
         "id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     rows_n, queries_n = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = -(-rows_n // SHARD_ROWS) or 1, -(-queries_n // QUERY_ROWS) or 1
-
-    def part(n: int, seed: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
+    pivots = min(MAX_PIVOTS, -(-rows_n // SHARD_ROWS))
+    shards = Shards([row.vector for row in rows.orderBy(F.xxhash64("id", F.lit(3)), "id")
+                     .limit(pivots).select("vector").collect()])
+    blocks = -(-queries_n // QUERY_ROWS) or 1
+
+    def by_width(found: Callable[[np.ndarray, np.ndarray, pd.DataFrame], dict]):
+        """Applies a function of ids and equally long vectors to batches of rows."""
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, part in batch.groupby("width"):
+                    yield part.assign(**found(part["id"].to_numpy(), np.stack(part["vector"]), part))
+        return run
+
+    row_schema = "id long, vector array<double>, width int"
+    sized = rows.select("id", "vector", "width").mapInPandas(
+        by_width(lambda ids, vectors, _: dict(zip(("ball", "distance"), shards.balls(vectors)))),
+        f"{row_schema}, ball int, distance double")
+    shards.fit({row.ball: (row.n, row.radius) for row in sized.groupBy("ball").agg(
+        F.count("*").alias("n"), F.max("distance").alias("radius")).collect()})
+
+    def shard_of(ids: np.ndarray, balls: np.ndarray) -> np.ndarray:
+        return shards.first()[balls] + _spread(ids, shards.parts[balls])
+
+    vectors = rows.select("id", "vector", "width").mapInPandas(
+        by_width(lambda ids, vectors, _: {"shard": shard_of(ids, shards.balls(vectors)[0])}),
+        f"{row_schema}, shard int").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks)).cast("int")
+    queries = rows.where("asks").dropDuplicates(["id"]).select("id", "vector", "width").mapInPandas(
+        by_width(lambda ids, vectors, _: {"home": shard_of(ids, shards.bounds(vectors).argmax(axis=1))}),
+        f"{row_schema}, home int").withColumn("block", block)
+
+    def reached(ids: np.ndarray, vectors: np.ndarray, part: pd.DataFrame) -> dict:
+        """The other shards in which a query may find a score of at least its floor."""
+        ball = np.repeat(np.arange(len(shards.parts)), shards.parts)
+        reach = (shards.bounds(vectors) >= part["floor"].to_numpy()[:, None]) & (
+            shards.bounds(vectors) > -np.inf)
+        return {"shards": [[shard for shard in np.flatnonzero(own[ball]) if shard != home]
+                           for own, home in zip(reach, part["home"])]}
 
-    vectors = rows.select("id", "vector", "width", part(shards, 1).alias("shard"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    queries = rows.where("asks").dropDuplicates(["id"]).select(
-        "id", "vector", "width", part(blocks, 2).alias("block"), part(shards, 3).alias("home")
-    ).toDF("id", "vector", "width", "block", "home")
     schema = T.StructType([T.StructField("id", T.LongType()),
                            T.StructField("ids", T.ArrayType(T.LongType())),
                            T.StructField("scores", T.ArrayType(T.DoubleType()))])
@@ -137,10 +221,10 @@ def top_inner_products(df: DataFrame, id_column: str, vector_column: str, is_que
         {"shard": F.col("home"), "floor": F.lit(float("-inf"))})))
     floors = at_home.select("id", F.when(F.size("scores") == k, F.element_at("scores", -1))
                             .otherwise(F.lit(float("-inf"))).alias("floor"))
-    elsewhere = searched(
-        queries.join(floors, "id", "left").fillna(float("-inf"), "floor")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .where("shard != home"))
+    asked = queries.join(floors, "id", "left").fillna(float("-inf"), "floor")
+    asked = asked.select("id", "vector", "width", "home", "block", "floor").mapInPandas(
+        by_width(reached), f"{row_schema}, home int, block int, floor double, shards array<int>")
+    elsewhere = searched(asked.withColumn("shard", F.explode("shards")).drop("shards"))
     found = at_home.unionByName(elsewhere).select(
         F.col("id").alias("query_id"), F.inline(F.arrays_zip("ids", "scores")))
     order = Window.partitionBy("query_id").orderBy(F.desc("scores"), "ids")

@@ -49,6 +49,37 @@ def test_ball_tree_bounds_hold_and_prune():
     assert np.isinf(bounds).mean() > 0.5
 
 
+def test_shards_out_of_reach_are_left_out(monkeypatch):
+    monkeypatch.setattr(exact_topk, "SHARD_ROWS", 40)
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(12, 8)) * 20
+    vectors = np.repeat(centres, 60, axis=0) + rng.normal(size=(720, 8))
+    shards = exact_topk.Shards(vectors[::60].tolist())
+    balls, distance = shards.balls(vectors)
+    shards.fit({ball: ((balls == ball).sum(), distance[balls == ball].max()) for ball in range(12)})
+    queries = vectors[::7]
+    scores = queries @ vectors.T
+    kth = np.sort(scores, axis=1)[:, -5]
+    reached = shards.bounds(queries) >= kth[:, None]
+    assert all(reached[query, balls[row]] for query, row in zip(*np.nonzero(scores >= kth[:, None])))
+    assert (reached[:, :-1] * shards.parts[:-1]).sum() < 0.5 * len(queries) * shards.parts[:-1].sum()
+
+
+def test_exact_topk_of_clusters_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(exact_topk, "SHARD_ROWS", 60)
+    rng = np.random.default_rng(10)
+    centres = {4: rng.integers(-90, 90, (6, 4)), 3: rng.integers(-90, 90, (2, 3))}
+    rows = [(i, (centres[4 if i % 9 else 3][i % 2] + rng.integers(-3, 4, 4 if i % 9 else 3)).tolist())
+            for i in range(500)] + [(501, [7]), (504, [5])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    got = exact_topk.top_inner_products(df, "vec_id", "embedding", F.col("vec_id") % 7 == 0, 5)
+    want = []
+    for width in (1, 3, 4):
+        want += _brute([row for row in rows if len(row[1]) == width], lambda i: i % 7 == 0, 5,
+                       lambda a, b: sum(map(int.__mul__, a, b)))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_searches_of_empty_tables_are_empty(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<double>")
     for search in (exact_topk.top_inner_products, curve_neighbours.nearest_by_cosine):
