@@ -36,6 +36,8 @@ QUERY_STEP = 50
 PSEUDONYM_KEY = "spark.logflow.pseudonymKey"
 MAX_SEQUENCE = 4096
 END_OF_DOCUMENT = 1
+#: How much tokens, documents and attention cost count in the choice of a sequence.
+PACK_WEIGHTS = (1.0, 0.1, 0.1)
 MIX_WEIGHTS = [3, 1, 2]
 
 
@@ -149,7 +151,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
     return packing.pack_documents(documents, "doc_id", "text", _tokenizer("word_bpe_49k.json"),
-                                  END_OF_DOCUMENT, packing.Limits(MAX_SEQUENCE))
+                                  END_OF_DOCUMENT, packing.Limits(MAX_SEQUENCE), PACK_WEIGHTS)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

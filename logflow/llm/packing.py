@@ -137,12 +137,8 @@ def pack_lengths(lengths: np.ndarray, capacities: np.ndarray, weights: np.ndarra
             if not len(fits):
                 free, names = np.vstack([free, capacities]), np.append(names, used)
                 fits, used = np.array([len(free) - 1]), used + 1
-            score = np.zeros(len(fits))
-            for weight, left, most, part in zip(weights, free.T, capacities, need):
-                if weight and rule == "dot":
-                    score -= weight * (part / most) * (left[fits] / most)
-                elif weight:
-                    score += weight * ((left[fits] - part) / most) ** 2
+            room, part = free[fits] / capacities, need / capacities
+            score = -(room * part) @ weights if rule == "dot" else (room - part) ** 2 @ weights
             chosen = fits[np.argsort(score, kind="stable")[:end - at]]
             placed = order[at:at + len(chosen)]
             bins[placed], offsets[placed] = names[chosen], capacities[0] - free[chosen, 0]
