@@ -48,3 +48,27 @@ def test_ranges_cut_no_line(tmp_path, monkeypatch, size):
         assert lines == b"one\n\ntwo three\nfour\n"[start:].split(b"\n")[:-1]
     with pytest.raises(ValueError, match="shorter"):
         reader.partitions({"a": 21}, {"a": 20})
+
+
+def test_short_files_share_a_task_and_long_ones_are_divided(tmp_path, monkeypatch):
+    monkeypatch.setattr(growing_logs, "RANGE_BYTES", 1000)
+    monkeypatch.setattr(growing_logs, "OPEN_BYTES", 10)
+    written = {f"{i}.log": b"line %d\n\nlast\n" % i for i in range(200)} | {"long.log": b"a line\n" * 700}
+    for name, content in written.items():
+        (tmp_path / name).write_bytes(content)
+    reader = growing_logs._Reader(str(tmp_path))
+    parts = reader.partitions({}, reader.latestOffset())
+    assert 5 <= len(parts) <= 15
+    found = {}
+    for part in parts:
+        for path, start, number, line in reader.read(part):
+            found.setdefault(path, []).append((start, number, line))
+    assert {path: b"".join(line + b"\n" for _, _, line in sorted(lines))
+            for path, lines in found.items()} == written
+
+
+def test_a_reader_sees_files_grow(tmp_path):
+    reader = growing_logs._Reader(str(tmp_path))
+    for content, end in [(b"one\ntw", 4), (b"one\ntwo", 4), (b"one\ntwo\n", 8), (b"one\ntwo\n", 8)]:
+        (tmp_path / "a.log").write_bytes(content)
+        assert reader.latestOffset() == {"a.log": end}
